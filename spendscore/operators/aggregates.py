@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spendscore.operators.scoring import finite
 
 
-def distinct_count(df: DataFrame, column: Column | str) -> Column:
+def distinct_count(column: Column | str) -> Column:
     """Exact number of distinct values with NULL counted as one value.
 
     ``count(DISTINCT x)`` skips NULL, so one is added when a NULL is present.

@@ -30,7 +30,31 @@ def _feature_vector(df: DataFrame, features: Sequence[str], out: str) -> DataFra
     return VectorAssembler(inputCols=list(features), outputCol=out).transform(df)
 
 
-def kmeans_segments(
+def nearest_centre(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+    """Index of the nearest centre by squared Euclidean distance; NULL if a feature is NULL.
+
+    A plain expression over literal centres, so the assignment stays inside
+    generated code and needs no model object on the executors. Ties go to the
+    lower index.
+    """
+    if not centres:
+        return F.lit(None).cast("int")
+    dists = []
+    for centre in centres:
+        d = None
+        for f, c in zip(features, centre):
+            term = F.pow(F.col(f).cast("double") - F.lit(float(c)), 2)
+            d = term if d is None else d + term
+        dists.append(d)
+    best = F.lit(0)
+    best_d = dists[0]
+    for i, d in enumerate(dists[1:], start=1):
+        best = F.when(d < best_d, F.lit(i)).otherwise(best)
+        best_d = F.least(best_d, d)
+    return F.when(best_d.isNotNull(), best).cast("int")
+
+
+def fit_centres(
     df: DataFrame,
     features: Sequence[str],
     key: str,
@@ -38,34 +62,44 @@ def kmeans_segments(
     seed: int = DEFAULT_SEED,
     max_iter: int = 20,
     tol: float = 1e-4,
-    prediction_col: str = "prediction",
     fit_partitions: int = FIT_PARTITIONS,
-) -> DataFrame:
-    """Append ``prediction_col`` (int, 0..) from a K-Means fit on ``features``.
+) -> list[tuple[float, ...]]:
+    """K-Means centres of the rows of ``df``, sorted ascending (first feature, then the next).
 
-    Every feature must be non-NULL and finite on every row (filter first).
-    Fewer than ``k`` clusters come back when there are fewer distinct points.
-    Ids are numbered by ascending centre. An empty input gets no clusters.
+    Every feature must be non-NULL and finite. Fewer than ``k`` centres come back
+    when there are fewer distinct points; none for an empty input.
     """
     vec_col = "__features"
-    fit_input = (
-        df.select(key, *features)
-        .repartition(fit_partitions, key)
-        .sortWithinPartitions(key)
-    )
+    fit_input = df.select(key, *features).repartition(fit_partitions, key).sortWithinPartitions(key)
     fit_input = _feature_vector(fit_input, features, vec_col)
     if fit_input.isEmpty():
-        return df.withColumn(prediction_col, F.lit(None).cast("int"))
-    model = KMeans(
-        k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol=vec_col, predictionCol="__raw"
-    ).fit(fit_input)
-    centres = [tuple(float(v) for v in c) for c in model.clusterCenters()]
-    order = sorted(range(len(centres)), key=lambda i: centres[i])
-    renumber: Column = F.lit(None).cast("int")
-    for new_id, old_id in enumerate(order):
-        renumber = F.when(F.col("__raw") == old_id, F.lit(new_id)).otherwise(renumber)
-    assigned = model.transform(_feature_vector(df, features, vec_col))
-    return assigned.withColumn(prediction_col, renumber.cast("int")).drop(vec_col, "__raw")
+        return []
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol=vec_col).fit(fit_input)
+    return sorted(tuple(float(v) for v in c) for c in model.clusterCenters())
+
+
+def kmeans_segments(
+    df: DataFrame,
+    features: Sequence[str],
+    key: str,
+    k: int = DEFAULT_K,
+    seed: int = DEFAULT_SEED,
+    max_iter: int = 20,
+    tol: float = 1e-4,
+    prediction_col: str = "prediction",
+    fit_partitions: int = FIT_PARTITIONS,
+) -> DataFrame:
+    """Fit K-Means on the complete rows of ``df`` and append ``prediction_col`` to all rows.
+
+    Complete means every feature non-NULL and not NaN; other rows get NULL.
+    Ids 0.. follow the ascending order of the centres.
+    """
+    cond = None
+    for f in features:
+        ok = F.col(f).isNotNull() & ~F.isnan(F.col(f))
+        cond = ok if cond is None else cond & ok
+    centres = fit_centres(df.filter(cond), features, key, k, seed, max_iter, tol, fit_partitions)
+    return df.withColumn(prediction_col, F.when(cond, nearest_centre(features, centres)))
 
 
 def min_max_features(df: DataFrame, columns: dict[str, str]) -> DataFrame:

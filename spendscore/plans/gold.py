@@ -20,7 +20,7 @@ from spendscore.operators.scoring import ScoreSpec, complete_rows, score_units
 from spendscore.operators.segments import kmeans_segments
 from spendscore.plans.silver import MASTER_COLUMNS, MASTER_CTES_SQL, build_master, master_from_dir
 from spendscore.plans.units import BUDGET, CENSUS, HOSPITAL, KEY, MORTALITY
-from spendscore.session import storage_dir
+from spendscore.session import materialize, storage_dir
 from spendscore.sources.tables import csv_export, table_overwrite, table_scan
 
 SPEC = ScoreSpec()
@@ -47,8 +47,12 @@ def rank_efficiency(scored: DataFrame, rank_col: str = "efficiency_rank") -> Dat
 
 
 def scored_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored units from the raw tables, without ranks (for views that do not need them)."""
-    return score_master(master_from_dir(spark, data_dir))
+    """Scored units from the raw tables, without ranks (for views that do not need them).
+
+    The master is materialised first: the score reads it three times (input
+    bounds, efficiency bounds, rows) and its joins should run once.
+    """
+    return score_master(materialize(master_from_dir(spark, data_dir)))
 
 
 def gold_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +60,14 @@ def gold_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_efficiency(scored_from_dir(spark, data_dir)).select(*GOLD_COLUMNS)
 
 
+def segment_all(scored: DataFrame) -> DataFrame:
+    """All units with a K-Means ``prediction`` fitted on the complete ones (NULL for the rest)."""
+    return kmeans_segments(scored, SEGMENT_FEATURES, key=KEY)
+
+
 def segment(scored: DataFrame) -> DataFrame:
     """Complete units (spend and outcome present) with ``features`` and a K-Means ``prediction``."""
-    complete = complete_rows(scored, SEGMENT_FEATURES)
-    clustered = kmeans_segments(complete, SEGMENT_FEATURES, key=KEY)
+    clustered = kmeans_segments(complete_rows(scored, SEGMENT_FEATURES), SEGMENT_FEATURES, key=KEY)
     return clustered.withColumn("features", F.array(*[F.col(c).cast("double") for c in SEGMENT_FEATURES]))
 
 

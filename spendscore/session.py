@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORAGE_CONF = "spendscore.storage.dir"
 
@@ -74,3 +74,14 @@ def storage_dir(spark: SparkSession) -> str:
     root = os.path.join(checkpoint_dir(spark), "tables")
     spark.conf.set(STORAGE_CONF, root)
     return root
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and continue from the written copy.
+
+    Used where a plan reads the same intermediate several times (global bounds,
+    then the rows themselves): the upstream joins run once, and a lost executor
+    re-reads the checkpoint instead of recomputing the lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
