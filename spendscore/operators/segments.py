@@ -24,6 +24,10 @@ from spendscore.operators.scoring import bounds
 DEFAULT_K = 4
 DEFAULT_SEED = 42
 FIT_PARTITIONS = 16
+# Lloyd rounds run until no centre moves more than the tolerance; the cap only
+# guards against a pathological input. Stopping earlier (MLlib's default is 20
+# rounds) can leave rows nearer another group's mean than their own.
+MAX_ROUNDS = 300
 
 
 def _feature_vector(df: DataFrame, features: Sequence[str], out: str) -> DataFrame:
@@ -60,7 +64,7 @@ def fit_centres(
     key: str,
     k: int = DEFAULT_K,
     seed: int = DEFAULT_SEED,
-    max_iter: int = 20,
+    max_iter: int = MAX_ROUNDS,
     tol: float = 1e-4,
     fit_partitions: int = FIT_PARTITIONS,
 ) -> list[tuple[float, ...]]:
@@ -84,7 +88,7 @@ def kmeans_segments(
     key: str,
     k: int = DEFAULT_K,
     seed: int = DEFAULT_SEED,
-    max_iter: int = 20,
+    max_iter: int = MAX_ROUNDS,
     tol: float = 1e-4,
     prediction_col: str = "prediction",
     fit_partitions: int = FIT_PARTITIONS,
