@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendscore.operators.scoring import finite
 
 
 def distinct_count(column: Column | str) -> Column:
@@ -60,7 +59,7 @@ def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
     maximum lands in the last bin; everything is bin 0 when lo = hi. One row per
     non-empty bin with its bounds and ``n_units``.
     """
-    values = df.select(finite(F.col(column)).alias("__x")).filter(F.col("__x").isNotNull())
+    values = df.select(F.col(column).alias("__x")).filter(F.col("__x").isNotNull())
     lo, hi = values.select(F.min("__x")).scalar(), values.select(F.max("__x")).scalar()
     width = hi - lo
     raw_bin = F.floor(F.try_divide(F.col("__x") - lo, width) * F.lit(float(bins)))

@@ -11,7 +11,7 @@ Bounds are global. They are taken as scalar subqueries over the same input, so
 Spark computes them in one merged aggregate (partial aggregation on every
 partition, one tiny final step) and ships the values to the tasks as literals:
 no join, no ``collect`` per column, and nothing held on the driver. A zero
-range, a NULL value or a NaN value gives a NULL norm.
+range or a NULL value gives a NULL norm.
 """
 
 from __future__ import annotations
@@ -68,21 +68,14 @@ class ScoreSpec:
         )
 
 
-def finite(c: Column | str) -> Column:
-    """The value, or NULL when it is NaN."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.when(~F.isnan(col), col)
-
-
 def bounds(df: DataFrame, column: str) -> tuple[Column, Column]:
-    """Global (min, max) of a column, ignoring NULL and NaN, as scalar-subquery Columns."""
-    value = finite(F.col(column))
-    return df.select(F.min(value)).scalar(), df.select(F.max(value)).scalar()
+    """Global (min, max) of a column, ignoring NULL, as scalar-subquery Columns."""
+    return df.select(F.min(column)).scalar(), df.select(F.max(column)).scalar()
 
 
 def scaled(value: Column, lo: Column, hi: Column) -> Column:
-    """(value - lo) / (hi - lo); NULL for a zero range or a NULL or NaN value."""
-    return F.try_divide(finite(value) - lo, hi - lo)
+    """(value - lo) / (hi - lo); NULL for a zero range or a NULL value."""
+    return F.try_divide(value - lo, hi - lo)
 
 
 def min_max_scale(df: DataFrame, columns: dict[str, str]) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Clusters are fitted with MLlib's distributed K-Means (each iteration broadcasts
 the centres and sums partial statistics per partition). Before fitting, the
-feature rows are hash-partitioned by key into a fixed number of partitions and
-sorted by key, so a seeded fit gives the same centres whatever layout the input
-arrived in. Cluster ids are renumbered by ascending centre (first feature, then
+feature rows are hash-partitioned by key into a configured number of
+partitions and sorted by key, so a seeded fit gives the same centres whatever
+layout the input arrived in. Cluster ids are renumbered by ascending centre (first feature, then
 the next), which makes them stable and meaningful. Only the centres, at most
 ``k`` small vectors, reach the driver.
 """
@@ -23,7 +23,6 @@ from spendscore.operators.scoring import bounds
 # The reference analysis fits four clusters with seed 42.
 DEFAULT_K = 4
 DEFAULT_SEED = 42
-FIT_PARTITIONS = 16
 # Lloyd rounds run until no centre moves more than the tolerance; the cap only
 # guards against a pathological input. Stopping earlier (MLlib's default is 20
 # rounds) can leave rows nearer another group's mean than their own.
@@ -66,14 +65,18 @@ def fit_centres(
     seed: int = DEFAULT_SEED,
     max_iter: int = MAX_ROUNDS,
     tol: float = 1e-4,
-    fit_partitions: int = FIT_PARTITIONS,
+    fit_partitions: int | None = None,
 ) -> list[tuple[float, ...]]:
     """K-Means centres of the rows of ``df``, sorted ascending (first feature, then the next).
 
     Every feature must be non-NULL and finite. Fewer than ``k`` centres come back
-    when there are fewer distinct points; none for an empty input.
+    when there are fewer distinct points; none for an empty input. The rows are
+    laid out in ``fit_partitions`` hash partitions of the key (default: the
+    session's shuffle partitions), sorted by key, so the seeded fit does not
+    depend on how the input was partitioned.
     """
     vec_col = "__features"
+    fit_partitions = fit_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fit_input = df.select(key, *features).repartition(fit_partitions, key).sortWithinPartitions(key)
     fit_input = _feature_vector(fit_input, features, vec_col)
     if fit_input.isEmpty():
@@ -91,7 +94,7 @@ def kmeans_segments(
     max_iter: int = MAX_ROUNDS,
     tol: float = 1e-4,
     prediction_col: str = "prediction",
-    fit_partitions: int = FIT_PARTITIONS,
+    fit_partitions: int | None = None,
 ) -> DataFrame:
     """Fit K-Means on the complete rows of ``df`` and append ``prediction_col`` to all rows.
 

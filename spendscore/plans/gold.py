@@ -50,9 +50,12 @@ def scored_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored units from the raw tables, without ranks (for views that do not need them).
 
     The master is materialised first: the score reads it three times (input
-    bounds, efficiency bounds, rows) and its joins should run once.
+    bounds, efficiency bounds, rows) and its joins should run once. The scores
+    are materialised too, so later global aggregates over them (histogram
+    bounds, cluster fits, rank sampling) plan over stored rows instead of
+    re-deriving the nested bounds.
     """
-    return score_master(materialize(master_from_dir(spark, data_dir)))
+    return materialize(score_master(materialize(master_from_dir(spark, data_dir))))
 
 
 def gold_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +121,7 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = bronze_tables(spark, data_dir, root)
     master = build_master(bronze[BUDGET], bronze[CENSUS], bronze[MORTALITY], bronze[HOSPITAL])
     silver = table_overwrite(master, root, "silver", "county_master")
-    gold = store_gold(rank_efficiency(score_master(silver)), root)
+    gold = store_gold(rank_efficiency(materialize(score_master(silver))), root)
     write_export(gold, root)
     return table_scan(spark, root, "gold", "county_efficiency_export")
 
