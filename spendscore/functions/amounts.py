@@ -20,9 +20,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _without_commas(text: Column | str) -> Column:
+    return F.replace(_col(text).cast("string"), F.lit(","), F.lit(""))
+
+
 def is_grouped_number(text: Column | str) -> Column:
     """True when the text, with commas removed, is one or more ASCII digits (NULL stays NULL)."""
-    return F.regexp_replace(_col(text).cast("string"), ",", "").rlike(_DIGITS)
+    return _without_commas(text).rlike(_DIGITS)
 
 
 def parse_amount(text: Column | str, nil_as_zero: bool = False) -> Column:
@@ -32,7 +36,7 @@ def parse_amount(text: Column | str, nil_as_zero: bool = False) -> Column:
     signs, decimals, fused amounts and NULL give NULL. With ``nil_as_zero`` the
     exact text ``-`` gives 0.0 instead.
     """
-    digits = F.regexp_replace(_col(text).cast("string"), ",", "")
+    digits = _without_commas(text)
     parsed = F.when(digits.rlike(_DIGITS), digits.cast("double"))
     if nil_as_zero:
         parsed = F.when(_col(text) == F.lit("-"), F.lit(0.0)).otherwise(parsed)
@@ -44,7 +48,7 @@ def parse_amount_exact(text: Column | str, nil_as_zero: bool = False) -> Column:
 
     Digit strings too long for a bigint give NULL rather than an error.
     """
-    digits = F.regexp_replace(_col(text).cast("string"), ",", "")
+    digits = _without_commas(text)
     parsed = F.when(digits.rlike(_DIGITS), digits.try_cast("bigint"))
     if nil_as_zero:
         parsed = F.when(_col(text) == F.lit("-"), F.lit(0).cast("bigint")).otherwise(parsed)

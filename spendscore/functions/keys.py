@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space, including tabs and line breaks.
-_EDGE_SPACE = r"^\s+|\s+$"
+# White-space characters stripped from both ends of names and cells.
+WHITE_SPACE = " \t\n\r\f\x0b"
 
 
 def strip_space(text: Column) -> Column:
-    """Remove leading and trailing white space of any kind (``trim`` only drops spaces)."""
-    return F.regexp_replace(text, _EDGE_SPACE, "")
+    """Remove leading and trailing white space of any kind (plain ``trim`` only drops spaces)."""
+    return F.trim(text, F.lit(WHITE_SPACE))
 
 
 def unit_key(name: Column | str, suffix: str = "county") -> Column:
@@ -25,11 +25,16 @@ def unit_key(name: Column | str, suffix: str = "county") -> Column:
 
     Lowercases, strips white space, removes one trailing ``' ' + suffix`` and
     strips again, so ``'  Foo County\\t'``, ``'FOO'`` and ``'foo county'`` all give
-    ``'foo'``. A NULL name gives a NULL key.
+    ``'foo'``. A NULL name gives a NULL key. Plain string functions only (no
+    regular expressions), since this runs on every row of every source.
     """
     col = F.col(name) if isinstance(name, str) else name
     folded = strip_space(F.lower(col))
-    return strip_space(F.regexp_replace(folded, f" {suffix}$", ""))
+    tail = f" {suffix}"
+    cut = F.when(
+        F.endswith(folded, F.lit(tail)), F.substring(folded, F.lit(1), F.length(folded) - F.lit(len(tail)))
+    ).otherwise(folded)
+    return strip_space(cut)
 
 
 def compact_key(key: Column | str) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from spendscore.functions import parse_amount, split_first_space, strip_space
 from spendscore.operators.filters import all_blank, any_cell_contains
 from spendscore.functions.amounts import is_grouped_number
-from spendscore.plans.units import BREAKDOWN, FRAGMENTS
+from spendscore.plans.units import BREAKDOWN, FRAGMENTS, sql_strip
 from spendscore.session import storage_dir
 from spendscore.sources.tables import csv_export, read_table, table_overwrite
 
@@ -223,7 +223,7 @@ def _sql_contains_any(texts) -> str:
 
 
 def _sql_trim(cell: str) -> str:
-    return f"regexp_replace({cell}, '^\\s+|\\s+$', '', 'g')"
+    return sql_strip(cell)
 
 
 def _sql_split(cell: str) -> tuple[str, str]:

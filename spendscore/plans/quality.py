@@ -26,6 +26,7 @@ from spendscore.plans.units import (
     TOTAL_KEYS,
     UNIT_NAME_COLUMNS,
     sql_amount,
+    sql_strip,
     sql_unit_key,
 )
 from spendscore.sources.tables import read_table
@@ -213,7 +214,7 @@ GROUP BY 1, 2 HAVING count(DISTINCT Y2019) >= 2"""
 
 
 def _sql_split(cell: str) -> tuple[str, str]:
-    trimmed = f"regexp_replace({cell}, '^\\s+|\\s+$', '', 'g')"
+    trimmed = sql_strip(cell)
     first = f"regexp_extract({trimmed}, '^(\\S*)', 1)"
     second = f"CASE WHEN regexp_matches({trimmed}, '\\s') THEN regexp_extract({trimmed}, '^\\S*\\s+(.*)$', 1) END"
     return first, second

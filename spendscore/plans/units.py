@@ -50,10 +50,19 @@ BUDGET_AMOUNTS = ("Total_Budget", "Health_Total", "Health_Recurrent", "Health_De
 TOTAL_KEYS = ("total",)
 
 
+_SQL_WHITE_SPACE = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+
+
+def sql_strip(text: str) -> str:
+    """DuckDB text stripping white space from both ends (same characters as ``strip_space``)."""
+    return f"trim({text}, {_SQL_WHITE_SPACE})"
+
+
 def sql_unit_key(name: str) -> str:
     """DuckDB text of the unit key of a name column (same rules as ``unit_key``)."""
-    folded = f"regexp_replace(lower({name}), '^\\s+|\\s+$', '', 'g')"
-    return f"regexp_replace(regexp_replace({folded}, ' county$', ''), '^\\s+|\\s+$', '', 'g')"
+    folded = sql_strip(f"lower({name})")
+    cut = f"CASE WHEN suffix({folded}, ' county') THEN left({folded}, length({folded}) - 7) ELSE {folded} END"
+    return sql_strip(cut)
 
 
 def sql_amount(text: str, nil_as_zero: bool = False, as_type: str = "DOUBLE") -> str:
