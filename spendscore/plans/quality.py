@@ -81,12 +81,35 @@ def summary_stats_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_coverage_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit keys in the budget but not among census population rows, or the reverse."""
     budget = read_table(spark, data_dir, BUDGET).select(unit_key("County").alias(KEY))
+    return key_coverage(budget, _population_keys(spark, data_dir), KEY)
+
+
+def _population_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     census = read_table(spark, data_dir, CENSUS)
-    census = census.filter(
+    return census.filter(
         (F.col("Background_Characteristic") == POPULATION_FILTER["Background_Characteristic"])
         & (F.col("Units") == POPULATION_FILTER["Units"])
     ).select(unit_key("Administrative_Unit").alias(KEY))
-    return key_coverage(budget, census, KEY)
+
+
+def unit_match_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget units that miss the census on the plain key but share its compact key.
+
+    Each row pairs a budget key with a census key that differ only in
+    punctuation or inner spaces (``homa bay`` and ``homabay``); joining on the
+    compact key would bring these units back into the master. Only keys
+    unmatched on the plain key are compared, so the join input is small.
+    """
+    budget = read_table(spark, data_dir, BUDGET).select(unit_key("County").alias(KEY))
+    budget = budget.filter(F.col(KEY).isNotNull() & ~F.col(KEY).isin(*TOTAL_KEYS)).distinct()
+    census = _population_keys(spark, data_dir).filter(F.col(KEY).isNotNull()).distinct()
+    lost_budget = budget.join(census, KEY, "left_anti").select(
+        compact_key(KEY).alias("compact_key"), F.col(KEY).alias("budget_key")
+    )
+    lost_census = census.join(budget, KEY, "left_anti").select(
+        compact_key(KEY).alias("compact_key"), F.col(KEY).alias("census_key")
+    )
+    return lost_budget.join(lost_census, "compact_key", "inner").select("compact_key", "budget_key", "census_key")
 
 
 def unit_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,6 +222,20 @@ SELECT k AS county_clean, 'left_only' AS side FROM l WHERE k NOT IN (SELECT k FR
 UNION ALL
 SELECT k, 'right_only' FROM r WHERE k NOT IN (SELECT k FROM l)"""
 
+UNIT_MATCH_REPAIR_SQL = f"""WITH b AS (
+  SELECT DISTINCT {sql_unit_key('County')} AS k FROM budget_allocation
+  WHERE County IS NOT NULL AND {sql_unit_key('County')} <> 'total'
+),
+c AS (
+  SELECT DISTINCT {sql_unit_key('Administrative_Unit')} AS k FROM census_population
+  WHERE Background_Characteristic = 'Total Population' AND Units = 'Number' AND Administrative_Unit IS NOT NULL
+),
+lb AS (SELECT regexp_replace(k, '[^A-Za-z0-9]', '', 'g') AS compact_key, k AS budget_key FROM b
+       WHERE k NOT IN (SELECT k FROM c)),
+lc AS (SELECT regexp_replace(k, '[^A-Za-z0-9]', '', 'g') AS compact_key, k AS census_key FROM c
+       WHERE k NOT IN (SELECT k FROM b))
+SELECT lb.compact_key, budget_key, census_key FROM lb JOIN lc ON lb.compact_key = lc.compact_key"""
+
 UNIT_NAME_VARIANTS_SQL = f"""WITH names AS (
 {' UNION ALL '.join(f"SELECT {c} AS name FROM {s}" for s, c in UNIT_NAME_COLUMNS.items())}
 ),

@@ -31,6 +31,7 @@ CASES = {
     "summary_stats": (quality.summary_stats_view, quality.SUMMARY_STATS_SQL),
     "key_coverage": (quality.key_coverage_view, quality.KEY_COVERAGE_SQL),
     "unit_name_variants": (quality.unit_name_variants, quality.UNIT_NAME_VARIANTS_SQL),
+    "unit_match_repair": (quality.unit_match_repair, quality.UNIT_MATCH_REPAIR_SQL),
     "indicator_conflicts": (quality.indicator_conflicts, quality.INDICATOR_CONFLICTS_SQL),
     "budget_reconciliation": (quality.budget_reconciliation, quality.BUDGET_RECONCILIATION_SQL),
     "clean_allocation_extract": (extracts.clean_allocation_extract, extracts.CLEAN_ALLOCATION_EXTRACT_SQL),
