@@ -104,3 +104,23 @@ def rank_within(
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``; planned as a per-partition top-k, then a merge."""
     return df.orderBy(*order).limit(k)
+
+
+def ranks_of_rows(
+    df: DataFrame, score: str, key: str, rows: Sequence[tuple[object, float]]
+) -> dict[object, int]:
+    """Global ranks, in (score descending NULL last, key ascending) order, of a few (key, score) rows.
+
+    One aggregate pass with one counter per row: a row's rank is one plus the
+    number of rows ahead of it. Meant for a handful of rows (a bottom-k list),
+    where sorting every row to rank a few would be wasted work.
+    """
+    if not rows:
+        return {}
+    s, k = F.col(score), F.col(key)
+    counters = []
+    for i, (row_key, row_score) in enumerate(rows):
+        ahead = s.isNotNull() & ((s > F.lit(row_score)) | ((s == F.lit(row_score)) & (k < F.lit(row_key))))
+        counters.append(F.count_if(ahead).alias(f"r{i}"))
+    counts = df.agg(*counters).first()
+    return {row_key: int(counts[i]) + 1 for i, (row_key, _) in enumerate(rows)}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendscore.operators.aggregates import histogram, pearson
-from spendscore.operators.ranking import rank_rows, rank_within, top_k
+from spendscore.operators.ranking import rank_rows, rank_within, ranks_of_rows, top_k
 from spendscore.operators.reshape import unpivot
 from spendscore.operators.scoring import complete_rows
 from spendscore.operators.segments import (
@@ -61,10 +61,22 @@ def top_k_efficiency(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Data
 
 
 def bottom_k_efficiency(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """The k units with the lowest efficiency scores (ties by key), with their global rank."""
-    ranked = gold_efficiency(spark, data_dir).filter(F.col("efficiency_score").isNotNull())
-    rows = top_k(ranked, [F.col("efficiency_score").asc(), F.col(KEY).asc()], k)
-    return rows.select(KEY, "efficiency_score", "efficiency_rank", "health_spend_per_capita", "outcome_score")
+    """The k units with the lowest efficiency scores (ties by key), with their global rank.
+
+    The k rows come from a per-partition top-k; their ranks from one counting
+    pass (see ``ranks_of_rows``), so no unit but these k is sorted.
+    """
+    scored = scored_from_dir(spark, data_dir)
+    cols = [KEY, "efficiency_score", "health_spend_per_capita", "outcome_score"]
+    rows = top_k(scored.filter(F.col("efficiency_score").isNotNull()).select(*cols),
+                 [F.col("efficiency_score").asc(), F.col(KEY).asc()], k)
+    bottom = materialize(rows)
+    ranks = ranks_of_rows(scored, "efficiency_score", KEY, [(r[KEY], r.efficiency_score) for r in bottom.collect()])
+    rank = F.lit(None).cast("bigint")
+    for key, value in ranks.items():
+        rank = F.when(F.col(KEY) == F.lit(key), F.lit(value).cast("bigint")).otherwise(rank)
+    return bottom.select(KEY, "efficiency_score", rank.alias("efficiency_rank"), "health_spend_per_capita",
+                         "outcome_score")
 
 
 def best_worst_15(spark: SparkSession, data_dir: str, k: int = BEST_WORST_K) -> DataFrame:

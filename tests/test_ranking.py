@@ -44,3 +44,13 @@ def test_rank_of_empty_and_single_row(spark):
     assert rank_rows(empty, order).collect() == []
     one = spark.createDataFrame([("a", 1.0)], "key string, score double")
     assert [r.rank for r in rank_rows(one, order).collect()] == [1]
+
+
+def test_ranks_of_rows_match_full_ranking(spark):
+    from spendscore.operators.ranking import ranks_of_rows
+
+    df = spark.createDataFrame(_rows(1500, seed=11), "key string, grp int, score double")
+    order = [F.col("score").desc_nulls_last(), F.col("key").asc()]
+    full = {r.key: r.rn for r in df.withColumn("rn", F.row_number().over(Window.orderBy(*order))).collect()}
+    picked = [(r.key, r.score) for r in df.filter(F.col("score").isNotNull()).orderBy("score", "key").limit(12).collect()]
+    assert ranks_of_rows(df, "score", "key", picked) == {k: full[k] for k, _ in picked}
