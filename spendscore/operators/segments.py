@@ -27,6 +27,8 @@ DEFAULT_SEED = 42
 # guards against a pathological input. Stopping earlier (MLlib's default is 20
 # rounds) can leave rows nearer another group's mean than their own.
 MAX_ROUNDS = 300
+# Feature rows per partition of the fit input (two doubles and a key each).
+ROWS_PER_FIT_PARTITION = 1_000_000
 
 
 def _feature_vector(df: DataFrame, features: Sequence[str], out: str) -> DataFrame:
@@ -66,21 +68,28 @@ def fit_centres(
     max_iter: int = MAX_ROUNDS,
     tol: float = 1e-4,
     fit_partitions: int | None = None,
+    rows_per_partition: int = ROWS_PER_FIT_PARTITION,
 ) -> list[tuple[float, ...]]:
     """K-Means centres of the rows of ``df``, sorted ascending (first feature, then the next).
 
     Every feature must be non-NULL and finite. Fewer than ``k`` centres come back
     when there are fewer distinct points; none for an empty input. The rows are
-    laid out in ``fit_partitions`` hash partitions of the key (default: the
-    session's shuffle partitions), sorted by key, so the seeded fit does not
-    depend on how the input was partitioned.
+    laid out by key hash in about one partition per ``rows_per_partition`` rows
+    (at most the session's shuffle partitions unless ``fit_partitions`` is
+    given) and sorted by key, so the seeded fit depends on the data only, not
+    on how the input was partitioned; each round then runs one task per
+    partition of compact two-number rows.
     """
     vec_col = "__features"
-    fit_partitions = fit_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fit_input = df.select(key, *features).repartition(fit_partitions, key).sortWithinPartitions(key)
-    fit_input = _feature_vector(fit_input, features, vec_col)
-    if fit_input.isEmpty():
+    points = df.select(key, *features)
+    n = points.count()
+    if n == 0:
         return []
+    if not fit_partitions:
+        cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        fit_partitions = max(1, min(cap, -(-n // rows_per_partition)))
+    fit_input = points.repartition(fit_partitions, key).sortWithinPartitions(key)
+    fit_input = _feature_vector(fit_input, features, vec_col)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol=vec_col).fit(fit_input)
     return sorted(tuple(float(v) for v in c) for c in model.clusterCenters())
 

@@ -195,10 +195,14 @@ def rank_within_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_scaled_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clusters of complete units on min-max scaled spend per head and outcome score."""
-    seg = _segments(spark, data_dir).select(KEY, *SEGMENT_FEATURES)
+    """Clusters of complete units on min-max scaled spend per head and outcome score.
+
+    The units are those of the gold segments (complete spend and outcome); the
+    unscaled clusters themselves are not needed, so only the scaled fit runs.
+    """
+    complete = complete_rows(scored_from_dir(spark, data_dir), SEGMENT_FEATURES).select(KEY, *SEGMENT_FEATURES)
     scaled = materialize(
-        min_max_features(seg, {"health_spend_per_capita": "scaled_spend", "outcome_score": "scaled_outcome"})
+        min_max_features(complete, {"health_spend_per_capita": "scaled_spend", "outcome_score": "scaled_outcome"})
         .select(KEY, "scaled_spend", "scaled_outcome")
     )
     features = ["scaled_spend", "scaled_outcome"]
