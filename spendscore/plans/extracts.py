@@ -88,17 +88,18 @@ def breakdown_rows(fragments: DataFrame) -> DataFrame:
     """Kept breakdown-page fragments with merged cells split into nine text columns."""
     personnel, operations = split_first_space("c1")
     buildings, equipment = split_first_space("c5")
-    return fragments.filter(breakdown_keep()).select(
-        F.col("c0").alias("County"),
-        personnel.alias("Personnel_Emoluments"),
-        operations.alias("Operations_Maintenance"),
-        strip_space(F.col("c2")).alias("Drugs_Medical_Supplies"),
-        strip_space(F.col("c3")).alias("Training_Expenses"),
-        strip_space(F.col("c4")).alias("Other_Recurrent"),
-        buildings.alias("Buildings"),
-        equipment.alias("Equipment_Furniture"),
-        strip_space(F.col("c6")).alias("Grants_Transfers_Other"),
-    )
+    parts = [
+        F.col("c0"),
+        personnel,
+        operations,
+        strip_space(F.col("c2")),
+        strip_space(F.col("c3")),
+        strip_space(F.col("c4")),
+        buildings,
+        equipment,
+        strip_space(F.col("c6")),
+    ]
+    return fragments.filter(breakdown_keep()).select(*[p.alias(n) for p, n in zip(parts, BREAKDOWN_COLUMNS)])
 
 
 def _store_extract(df: DataFrame, spark: SparkSession, table: str) -> DataFrame:

@@ -28,7 +28,7 @@ SCORE_COLUMNS = SPEC.score_columns
 GOLD_COLUMNS = MASTER_COLUMNS + SCORE_COLUMNS + ["efficiency_rank"]
 SEGMENT_FEATURES = ["health_spend_per_capita", "outcome_score"]
 SEGMENTED_COLUMNS = GOLD_COLUMNS + ["features", "prediction"]
-EXPORT_COLUMNS = GOLD_COLUMNS + ["prediction"]
+EXPORT_COLUMNS = GOLD_COLUMNS[:-1] + ["efficiency_rank", "prediction"]
 
 
 def efficiency_order(score: str = "efficiency_score", key: str = KEY):
@@ -74,11 +74,6 @@ def segment(scored: DataFrame) -> DataFrame:
     return clustered.withColumn("features", F.array(*[F.col(c).cast("double") for c in SEGMENT_FEATURES]))
 
 
-def segments_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clustered complete units from the raw tables, without ranks."""
-    return segment(scored_from_dir(spark, data_dir))
-
-
 def store_gold(ranked: DataFrame, root: str) -> DataFrame:
     """Cluster ranked units and store them as ``gold.county_efficiency`` (replacing it)."""
     segmented = segment(ranked).select(*SEGMENTED_COLUMNS)
@@ -93,7 +88,7 @@ def gold_segmented(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_rows(gold: DataFrame) -> DataFrame:
     """Gold rows without the vector, re-ranked among themselves (int rank)."""
     ranked = rank_rows(gold.drop("efficiency_rank", "features"), efficiency_order(), "efficiency_rank")
-    return ranked.select(*GOLD_COLUMNS[:-1], F.col("efficiency_rank").cast("int"), "prediction")
+    return ranked.select(*[F.col(c).cast("int") if c == "efficiency_rank" else F.col(c) for c in EXPORT_COLUMNS])
 
 
 def write_export(gold: DataFrame, root: str) -> DataFrame:

@@ -31,10 +31,6 @@ from spendscore.plans.units import (
 )
 from spendscore.sources.tables import read_table
 
-# Sources in report order; each names units in one column.
-UNIT_SOURCES = list(UNIT_NAME_COLUMNS)
-
-
 def distinct_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw names and distinct unit keys per source (NULL counted as one value)."""
     rows = []

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from spendscore.plans import bronze, gold
 from spendscore.plans.units import RAW_TABLES

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
 
 from spendscore.operators.segments import classify_quadrants, kmeans_segments, label_segments, nearest_centre
 
