@@ -10,10 +10,20 @@ makes the result independent of row order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscore.functions import parse_amount, per_capita, period_mean, rate_per_base, share_of_total, unit_key
+from spendscore.functions import (
+    compact_key,
+    parse_amount,
+    per_capita,
+    period_mean,
+    rate_per_base,
+    share_of_total,
+    unit_key,
+)
 from spendscore.operators.joins import join_optional, join_required
 from spendscore.operators.reshape import pivot_indicators
 from spendscore.plans.units import (
@@ -33,6 +43,9 @@ from spendscore.plans.units import (
 from spendscore.session import storage_dir
 from spendscore.sources.tables import read_table, table_overwrite
 
+# Derives a unit's join key from its name column.
+KeyFn = Callable[[Column | str], Column]
+
 MASTER_COLUMNS = [
     KEY,
     "County",
@@ -55,14 +68,19 @@ MASTER_COLUMNS = [
 ]
 
 
-def parse_budget(budget: DataFrame) -> DataFrame:
+def compact_unit_key(name: Column | str) -> Column:
+    """Unit key with everything but ASCII letters and digits removed (``homa bay`` -> ``homabay``)."""
+    return compact_key(unit_key(name))
+
+
+def parse_budget(budget: DataFrame, key: KeyFn = unit_key) -> DataFrame:
     """Allocation table to one row per unit key with parsed amounts and the health share.
 
     County is the largest raw name of the key; each amount the largest parsed
     value; health_share = Health_Total / Total_Budget (NULL on a zero total).
     """
     keyed = budget.select(
-        unit_key("County").alias(KEY),
+        key("County").alias(KEY),
         F.col("County"),
         *[parse_amount(c).alias(c) for c in BUDGET_AMOUNTS],
     ).filter(F.col(KEY).isNotNull())
@@ -70,28 +88,28 @@ def parse_budget(budget: DataFrame) -> DataFrame:
     return per_unit.withColumn("health_share", share_of_total("Health_Total", "Total_Budget"))
 
 
-def unit_population(census: DataFrame) -> DataFrame:
+def unit_population(census: DataFrame, key: KeyFn = unit_key) -> DataFrame:
     """Census to one row per unit key: the largest non-NULL total population (bigint)."""
     rows = census.filter(
         (F.col("Background_Characteristic") == POPULATION_FILTER["Background_Characteristic"])
         & (F.col("Units") == POPULATION_FILTER["Units"])
         & F.col("Administrative_Unit").isNotNull()
     )
-    return rows.groupBy(unit_key("Administrative_Unit").alias(KEY)).agg(
+    return rows.groupBy(key("Administrative_Unit").alias(KEY)).agg(
         F.max(F.col("Y2019").cast("bigint")).alias("population_2019")
     )
 
 
-def mortality_rates(mortality: DataFrame) -> DataFrame:
+def mortality_rates(mortality: DataFrame, key: KeyFn = unit_key) -> DataFrame:
     """Long mortality table to one row per unit key with the four 2019 rates."""
-    keyed = mortality.filter(F.col("County").isNotNull()).withColumn(KEY, unit_key("County"))
+    keyed = mortality.filter(F.col("County").isNotNull()).withColumn(KEY, key("County"))
     return pivot_indicators(keyed, [KEY], "Indicator", F.col("Y2019").cast("double"), MORTALITY_COLUMNS)
 
 
-def hospital_means(hospital: DataFrame) -> DataFrame:
+def hospital_means(hospital: DataFrame, key: KeyFn = unit_key) -> DataFrame:
     """Hospital outcomes to one row per unit key: mean yearly count over 2018-2020 per indicator."""
     keyed = hospital.filter(F.col("Administrative_Unit").isNotNull()).select(
-        unit_key("Administrative_Unit").alias(KEY),
+        key("Administrative_Unit").alias(KEY),
         F.col("Indicator"),
         period_mean(["Y2018", "Y2019", "Y2020"]).alias("__mean"),
     )
@@ -100,18 +118,23 @@ def hospital_means(hospital: DataFrame) -> DataFrame:
 
 
 def build_master(
-    budget: DataFrame, census: DataFrame, mortality: DataFrame, hospital: DataFrame
+    budget: DataFrame,
+    census: DataFrame,
+    mortality: DataFrame,
+    hospital: DataFrame,
+    key: KeyFn = unit_key,
 ) -> DataFrame:
     """Join the per-unit tables into the 18-column master.
 
     Units are those with both a budget row and a census population row; total
-    rows are excluded. Mortality and hospital values are optional.
+    rows are excluded. Mortality and hospital values are optional. ``key``
+    derives the join key from a name (``unit_key`` or ``compact_unit_key``).
     """
-    budget_units = parse_budget(budget.filter(~unit_key("County").isin(*TOTAL_KEYS)))
-    population = unit_population(census).select(KEY, F.col("population_2019").cast("double"))
+    budget_units = parse_budget(budget.filter(~key("County").isin(*TOTAL_KEYS)), key)
+    population = unit_population(census, key).select(KEY, F.col("population_2019").cast("double"))
     joined = join_optional(
         join_required(budget_units, population, [KEY]),
-        [mortality_rates(mortality), hospital_means(hospital)],
+        [mortality_rates(mortality, key), hospital_means(hospital, key)],
         [KEY],
     )
     derived = joined.withColumns(
@@ -123,16 +146,28 @@ def build_master(
     return derived.select(*MASTER_COLUMNS)
 
 
-def master_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+def master_from_dir(spark: SparkSession, data_dir: str, key: KeyFn = unit_key) -> DataFrame:
     """The silver master computed from the raw tables of ``data_dir`` (lazy, not stored)."""
     return build_master(
         read_table(spark, data_dir, BUDGET),
         read_table(spark, data_dir, CENSUS),
         read_table(spark, data_dir, MORTALITY),
         read_table(spark, data_dir, HOSPITAL),
+        key,
     )
 
 
+def silver_master_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master with units matched on compact keys (letters and digits only).
+
+    Spellings that differ only in punctuation or inner spaces (a curly
+    apostrophe, a slash, ``Homa Bay`` against ``Homabay``) then name the same
+    unit, so units the plain key loses come back. ``county_clean`` holds the
+    compact key.
+    """
+    return master_from_dir(spark, data_dir, compact_unit_key)
+
+
 def silver_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the silver master, store it as ``silver.county_master`` (replacing it) and return it."""
     return table_overwrite(master_from_dir(spark, data_dir), storage_dir(spark), "silver", "county_master")
@@ -169,9 +204,16 @@ def hospital_period_means(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their own names).
 
-_BUDGET_KEYED_SQL = f"""
+
+def sql_compact_unit_key(name: str) -> str:
+    """DuckDB text of ``compact_unit_key``."""
+    return f"regexp_replace({sql_unit_key(name)}, '[^A-Za-z0-9]', '', 'g')"
+
+
+def _budget_sql(key) -> str:
+    return f"""
 budget_keyed AS (
-  SELECT {sql_unit_key('County')} AS county_clean, County,
+  SELECT {key('County')} AS county_clean, County,
          {sql_amount('Total_Budget')} AS Total_Budget,
          {sql_amount('Health_Total')} AS Health_Total,
          {sql_amount('Health_Recurrent')} AS Health_Recurrent,
@@ -186,28 +228,36 @@ budget_units AS (
   FROM budget_keyed GROUP BY county_clean
 )"""
 
-_POPULATION_SQL = f"""
+
+def _population_sql(key) -> str:
+    return f"""
 population AS (
-  SELECT {sql_unit_key('Administrative_Unit')} AS county_clean, CAST(max(Y2019) AS BIGINT) AS population_2019
+  SELECT {key('Administrative_Unit')} AS county_clean, CAST(max(Y2019) AS BIGINT) AS population_2019
   FROM census_population
   WHERE Background_Characteristic = 'Total Population' AND Units = 'Number' AND Administrative_Unit IS NOT NULL
   GROUP BY 1
 )"""
 
-_MORTALITY_SQL = f"""
+
+def _mortality_sql(key) -> str:
+    return f"""
 mortality AS (
-  SELECT {sql_unit_key('County')} AS county_clean,
+  SELECT {key('County')} AS county_clean,
     max(CASE WHEN Indicator = 'Infant Mortality Rate (Per 1,000 Live Births)' THEN Y2019 END) AS infant_mortality_rate,
     max(CASE WHEN Indicator = 'Under 5 Mortality Rate (Per 1,000 Live Births)' THEN Y2019 END) AS under_5_mortality_rate,
-    max(CASE WHEN Indicator = 'Maternal Mortality Rate (Per 100,000 Live Births)' THEN Y2019 END) AS maternal_mortality_rate,
-    max(CASE WHEN Indicator = 'Crude Death Rate (Per 1,000 Population)' THEN Y2019 END) AS crude_death_rate_per_1_000_population
+    max(CASE WHEN Indicator = 'Maternal Mortality Rate (Per 100,000 Live Births)' THEN Y2019 END)
+      AS maternal_mortality_rate,
+    max(CASE WHEN Indicator = 'Crude Death Rate (Per 1,000 Population)' THEN Y2019 END)
+      AS crude_death_rate_per_1_000_population
   FROM mortality_indicators WHERE County IS NOT NULL AND Indicator IS NOT NULL
   GROUP BY 1
 )"""
 
-_HOSPITAL_SQL = f"""
+
+def _hospital_sql(key) -> str:
+    return f"""
 hospital_rows AS (
-  SELECT {sql_unit_key('Administrative_Unit')} AS county_clean, Indicator,
+  SELECT {key('Administrative_Unit')} AS county_clean, Indicator,
          (CAST(Y2018 AS DOUBLE) + CAST(Y2019 AS DOUBLE) + CAST(Y2020 AS DOUBLE)) / 3.0 AS m
   FROM hospital_outcomes WHERE Administrative_Unit IS NOT NULL
 ),
@@ -220,10 +270,13 @@ hospital AS (
   FROM hospital_rows GROUP BY county_clean
 )"""
 
-MASTER_CTES_SQL = f"""{_BUDGET_KEYED_SQL},
-{_POPULATION_SQL},
-{_MORTALITY_SQL},
-{_HOSPITAL_SQL},
+
+def master_ctes_sql(key=sql_unit_key) -> str:
+    """CTEs ending in ``master``: the 18-column silver master keyed by ``key``."""
+    return f"""{_budget_sql(key)},
+{_population_sql(key)},
+{_mortality_sql(key)},
+{_hospital_sql(key)},
 master AS (
   SELECT b.county_clean, b.County, b.Total_Budget, b.Health_Total, b.Health_Recurrent, b.Health_Development,
          b.health_share, CAST(p.population_2019 AS DOUBLE) AS population_2019,
@@ -240,15 +293,20 @@ master AS (
   WHERE b.county_clean <> 'total'
 )"""
 
+
+MASTER_CTES_SQL = master_ctes_sql()
+
 SILVER_MASTER_SQL = f"WITH {MASTER_CTES_SQL}\nSELECT * FROM master"
 
-BUDGET_PARSED_SQL = f"WITH {_BUDGET_KEYED_SQL}\nSELECT * FROM budget_units"
+SILVER_MASTER_COMPACT_SQL = f"WITH {master_ctes_sql(sql_compact_unit_key)}\nSELECT * FROM master"
+
+BUDGET_PARSED_SQL = f"WITH {_budget_sql(sql_unit_key)}\nSELECT * FROM budget_units"
 
-POPULATION_BY_UNIT_SQL = f"WITH {_POPULATION_SQL}\nSELECT * FROM population"
+POPULATION_BY_UNIT_SQL = f"WITH {_population_sql(sql_unit_key)}\nSELECT * FROM population"
 
-MORTALITY_WIDE_SQL = f"""WITH {_MORTALITY_SQL}
+MORTALITY_WIDE_SQL = f"""WITH {_mortality_sql(sql_unit_key)}
 SELECT county_clean, infant_mortality_rate, under_5_mortality_rate, maternal_mortality_rate,
        crude_death_rate_per_1_000_population FROM mortality"""
 
-HOSPITAL_PERIOD_MEANS_SQL = f"""WITH {_HOSPITAL_SQL}
+HOSPITAL_PERIOD_MEANS_SQL = f"""WITH {_hospital_sql(sql_unit_key)}
 SELECT county_clean, live_births, still_births, neonatal_deaths, maternal_deaths FROM hospital"""

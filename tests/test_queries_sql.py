@@ -10,6 +10,7 @@ from spendscore.plans import extracts, gold, national, quality, reports, silver
 
 CASES = {
     "silver_master": (silver.master_from_dir, silver.SILVER_MASTER_SQL),
+    "silver_master_compact": (silver.silver_master_compact, silver.SILVER_MASTER_COMPACT_SQL),
     "budget_parsed": (silver.budget_parsed, silver.BUDGET_PARSED_SQL),
     "population_by_unit": (silver.population_by_unit, silver.POPULATION_BY_UNIT_SQL),
     "mortality_wide": (silver.mortality_wide, silver.MORTALITY_WIDE_SQL),
