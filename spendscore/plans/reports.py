@@ -46,9 +46,9 @@ def _with_place(rows: DataFrame, order, place_col: str = "place") -> DataFrame:
 
 
 def _scored_ranked_top(scored: DataFrame, k: int) -> DataFrame:
-    """The first k rows in rank order; their efficiency_rank is their place."""
+    """The first k rows in rank order (NULL scores last); their efficiency_rank is their place."""
     order = efficiency_order()
-    first = top_k(scored.filter(F.col("efficiency_score").isNotNull()), order, k)
+    first = top_k(scored, order, k)
     return _with_place(first, order, "efficiency_rank").withColumn(
         "efficiency_rank", F.col("efficiency_rank").cast("bigint")
     )
@@ -56,7 +56,8 @@ def _scored_ranked_top(scored: DataFrame, k: int) -> DataFrame:
 
 def top_k_efficiency(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """The k units with the highest efficiency scores (ties by key)."""
-    rows = _scored_ranked_top(scored_from_dir(spark, data_dir), k)
+    scored = scored_from_dir(spark, data_dir).filter(F.col("efficiency_score").isNotNull())
+    rows = _scored_ranked_top(scored, k)
     return rows.select(KEY, "efficiency_score", "efficiency_rank", "health_spend_per_capita", "outcome_score")
 
 

@@ -68,3 +68,29 @@ def test_weights_and_offset_change_the_score(spark):
     heavy = {r.county_clean: r.outcome_score for r in score_units(df, ScoreSpec(weights=(2.0, 1.0, 1.0))).collect()}
     assert base["b"] == pytest.approx((1.0 + 0.0 + 1.0) / 3)
     assert heavy["b"] == pytest.approx((2.0 + 0.0 + 1.0) / 4)
+
+
+def test_preview_keeps_units_without_scores(spark, tmp_path):
+    from spendscore.plans import reports
+
+    # Invented tables: twelve units, only two with mortality rates, so most scores are NULL.
+    d = str(tmp_path)
+    units = [f"Unit {i:02d}" for i in range(12)]
+    spark.createDataFrame([(u, "1,000", f"{100 + i}", "60", "40") for i, u in enumerate(units)],
+                          "County string, Total_Budget string, Health_Total string, Health_Recurrent string, "
+                          "Health_Development string").write.parquet(f"{d}/budget_allocation.parquet")
+    spark.createDataFrame([(u, "Total Population", "Number", 1000 + i) for i, u in enumerate(units)],
+                          "Administrative_Unit string, Background_Characteristic string, Units string, Y2019 long"
+                          ).write.parquet(f"{d}/census_population.parquet")
+    rates = [(u, ind, v) for u, base in ((units[0], 10.0), (units[1], 20.0))
+             for ind, v in (("Infant Mortality Rate (Per 1,000 Live Births)", base),
+                            ("Under 5 Mortality Rate (Per 1,000 Live Births)", base * 2),
+                            ("Maternal Mortality Rate (Per 100,000 Live Births)", base * 30))]
+    spark.createDataFrame(rates, "County string, Indicator string, Y2019 double").write.parquet(
+        f"{d}/mortality_indicators.parquet")
+    spark.createDataFrame([], "Administrative_Unit string, Indicator string, Units string, Y2016 long, Y2017 long, "
+                              "Y2018 long, Y2019 long, Y2020 long").write.parquet(f"{d}/hospital_outcomes.parquet")
+    rows = reports.preview_rows(spark, d).collect()
+    assert len(rows) == 10
+    assert sorted(r.efficiency_rank for r in rows) == list(range(1, 11))
+    assert len(reports.top_k_efficiency(spark, d).collect()) == 2
