@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spendscore.operators.scoring import bounds
 
-# The reference analysis fits four clusters with seed 42.
+# Number of clusters and random seed of the segmentation.
 DEFAULT_K = 4
 DEFAULT_SEED = 42
 # Lloyd rounds run until no centre moves more than the tolerance; the cap only

@@ -214,7 +214,7 @@ def breakdown_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Result SQL (DuckDB): the same results stated in SQL, which the tests compare with the jobs.
 
 
 def _sql_contains_any(texts) -> str:

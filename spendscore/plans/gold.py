@@ -122,7 +122,7 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Result SQL (DuckDB): the same results stated in SQL, which the tests compare with the jobs.
 
 SCORED_CTES_SQL = f"""{MASTER_CTES_SQL},
 input_bounds AS (

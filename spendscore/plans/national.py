@@ -46,7 +46,7 @@ def national_expenditure_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Result SQL (DuckDB): the same results stated in SQL, which the tests compare with the jobs.
 
 FACILITY_SLICE_2019_SQL = """SELECT KEPH_Level AS keph_level, Ownership AS ownership, CAST(Y2019 AS BIGINT) AS count_2019
 FROM health_facilities"""

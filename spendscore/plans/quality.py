@@ -190,7 +190,7 @@ def budget_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Result SQL (DuckDB): the same results stated in SQL, which the tests compare with the jobs.
 
 DISTINCT_KEY_COUNTS_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{s}' AS source_table,

@@ -227,7 +227,7 @@ def quadrant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Result SQL (DuckDB): the same results stated in SQL, which the tests compare with the jobs.
 
 TOP_K_EFFICIENCY_SQL = f"""WITH {SCORED_CTES_SQL}
 SELECT county_clean, efficiency_score, efficiency_rank, health_spend_per_capita, outcome_score

@@ -202,7 +202,8 @@ def hospital_period_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their own names).
+# Result SQL (DuckDB, tables registered as views under their own names): the same
+# results stated in SQL, which the tests compare with the jobs.
 
 
 def sql_compact_unit_key(name: str) -> str:

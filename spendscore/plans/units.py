@@ -1,4 +1,4 @@
-"""Names of the raw tables and columns, and SQL fragments shared by the reference queries."""
+"""Names of the raw tables and columns, and SQL fragments shared by the result SQL of the jobs."""
 
 from __future__ import annotations
 

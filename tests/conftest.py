@@ -66,7 +66,7 @@ def odd_dir() -> str:
 
 
 def run_duckdb(data_dir: str, sql: str):
-    """Run reference SQL with every raw table registered as a view under its name."""
+    """Run result SQL with every raw table registered as a view under its name."""
     con = duckdb.connect()
     for t in RAW_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")

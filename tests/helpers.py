@@ -28,4 +28,4 @@ def assert_same_rows(spark_rows, ref_rows):
         only_a = list((a - b).elements())[:5]
         only_b = list((b - a).elements())[:5]
         raise AssertionError(f"rows differ: {sum(a.values())} vs {sum(b.values())}\n"
-                             f"only in Spark: {only_a}\nonly in reference: {only_b}")
+                             f"only in Spark: {only_a}\nonly in the SQL result: {only_b}")

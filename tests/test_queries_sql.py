@@ -1,4 +1,4 @@
-"""Each job against its reference SQL (DuckDB) on the small and the odd tables."""
+"""Each job against its result SQL (DuckDB) on the small and the odd tables."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_reference_sql(spark, small_dir, odd_dir, name, which):
+def test_matches_result_sql(spark, small_dir, odd_dir, name, which):
     data_dir = small_dir if which == "small" else odd_dir
     fn, sql = CASES[name]
     df = fn(spark, data_dir)

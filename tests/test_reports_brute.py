@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute-force computations in Python."""
+"""Queries without result SQL, checked against brute-force computations in Python."""
 
 from __future__ import annotations
 
