@@ -34,7 +34,7 @@ def bronze_tables(spark: SparkSession, data_dir: str, root: str) -> dict[str, Da
     for source in RAW_TABLES:
         raw = read_table(spark, data_dir, source)
         prepared[source] = raw if source in KEEP_NAMES else normalize_column_names(raw)
-    ensure_namespace(spark, "bronze")
+    ensure_namespace(spark, "bronze", root)
     return {s: table_overwrite(df, root, "bronze", bronze_name(s)) for s, df in prepared.items()}
 
 

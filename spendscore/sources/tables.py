@@ -47,9 +47,10 @@ def layer_path(root: str, layer: str, table: str) -> str:
     return os.path.join(root, layer, table)
 
 
-def ensure_namespace(spark: SparkSession, layer: str) -> None:
-    """Create the catalog namespace of a layer if it is absent."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{layer}`")
+def ensure_namespace(spark: SparkSession, layer: str, root: str | None = None) -> None:
+    """Create the catalog namespace of a layer if it is absent, located under ``root`` when given."""
+    location = f" LOCATION '{os.path.join(root, layer)}'" if root else ""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{layer}`{location}")
 
 
 def table_overwrite(
@@ -63,7 +64,7 @@ def table_overwrite(
     spark = df.sparkSession
     path = layer_path(root, layer, table)
     df.write.mode("overwrite").format(fmt).save(path)
-    ensure_namespace(spark, layer)
+    ensure_namespace(spark, layer, root)
     name = f"`{layer}`.`{table}`"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {fmt} LOCATION '{path}'")
     spark.catalog.refreshTable(f"{layer}.{table}")

@@ -28,6 +28,7 @@ def test_unit_key_folds_case_padding_tab_and_suffix(spark):
 
 
 def test_compact_key_joins_spelling_variants(spark):
+    # Invented unit names spelled two ways each.
     pairs = [("Red Bay", "Redbay"), ("East/Vale", "East Vale"), ("Ol’dan", "Oldan")]
     df = spark.createDataFrame(pairs, "a string, b string")
     rows = df.select(compact_key(unit_key("a")).alias("a"), compact_key(unit_key("b")).alias("b")).collect()
@@ -35,6 +36,7 @@ def test_compact_key_joins_spelling_variants(spark):
 
 
 def test_parse_amount(spark):
+    # Made-up cells, including a deliberately misread digit ("1,2O0,000") and fused amounts.
     values = ["12,345,678,901", "-", "1,000 2,000", None, "", "1.5", "-5", "1,2O0,000", "007"]
     got = [r[0] for r in _one_col(spark, values).select(parse_amount("v")).collect()]
     assert got == [12345678901.0, None, None, None, None, None, None, None, 7.0]
