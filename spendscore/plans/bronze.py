@@ -7,6 +7,7 @@ mortality tables keep theirs. A rerun replaces every table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from spendscore.sources.tables import ensure_namespace, read_table, table_overwr
 
 # Sources whose column names are stored as they are.
 KEEP_NAMES = (BUDGET, MORTALITY)
+# Bronze tables written at the same time.
+PARALLEL_WRITES = 4
 
 
 def bronze_name(source: str) -> str:
@@ -35,7 +38,11 @@ def bronze_tables(spark: SparkSession, data_dir: str, root: str) -> dict[str, Da
         raw = read_table(spark, data_dir, source)
         prepared[source] = raw if source in KEEP_NAMES else normalize_column_names(raw)
     ensure_namespace(spark, "bronze", root)
-    return {s: table_overwrite(df, root, "bronze", bronze_name(s)) for s, df in prepared.items()}
+    # The eight writes are independent Spark jobs; submitting them together lets
+    # small tables write while large ones still occupy the cluster.
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        futures = {s: pool.submit(table_overwrite, df, root, "bronze", bronze_name(s)) for s, df in prepared.items()}
+        return {s: f.result() for s, f in futures.items()}
 
 
 def bronze_report(stored: dict[str, DataFrame]) -> DataFrame:
