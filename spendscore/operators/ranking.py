@@ -21,6 +21,8 @@ from spendscore.session import checkpoint_dir
 _POS = "__pos"
 _PART = "__part"
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
+# Largest per-(partition, group) summary that is broadcast to every task.
+BROADCAST_SUMMARY_ROWS = 100_000
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -76,9 +78,9 @@ def rank_within(
 
     Meant for a bounded number of groups that may each hold a large share of
     the rows (clusters, segments): one group spreads over many partitions. The
-    broadcast summary has at most one row per (partition, group) boundary.
-    For many small groups, ``row_number().over(Window.partitionBy(...))`` is the
-    better plan.
+    summary has one row per (partition, group) pair present; it is broadcast
+    when small and shuffle-joined otherwise. For many small groups,
+    ``row_number().over(Window.partitionBy(...))`` is the better plan.
     """
     full = [F.col(g).asc_nulls_last() for g in groups] + list(order)
     laid = _laid_out(df, full, partitions)
@@ -96,7 +98,10 @@ def rank_within(
     cond = _part_of(laid[_POS]) == summary["__s_part"]
     for g in groups:
         cond = cond & laid[g].eqNullSafe(summary[f"__s_{g}"])
-    joined = laid.join(F.broadcast(summary), cond)
+    # The summary has at most partitions + groups - 1 rows; broadcast it only
+    # when that count is small, else join it by shuffle.
+    small = summary.count() <= BROADCAST_SUMMARY_ROWS
+    joined = laid.join(F.broadcast(summary) if small else summary, cond)
     rank = F.col("__before") + (F.col(_POS) - F.col("__first")) + F.lit(1)
     return joined.select(*df.columns, rank.cast("bigint").alias(rank_col))
 

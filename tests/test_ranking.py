@@ -54,3 +54,14 @@ def test_ranks_of_rows_match_full_ranking(spark):
     full = {r.key: r.rn for r in df.withColumn("rn", F.row_number().over(Window.orderBy(*order))).collect()}
     picked = [(r.key, r.score) for r in df.filter(F.col("score").isNotNull()).orderBy("score", "key").limit(12).collect()]
     assert ranks_of_rows(df, "score", "key", picked) == {k: full[k] for k, _ in picked}
+
+
+def test_rank_within_without_broadcast(spark, monkeypatch):
+    from spendscore.operators import ranking
+
+    monkeypatch.setattr(ranking, "BROADCAST_SUMMARY_ROWS", 0)
+    df = spark.createDataFrame(_rows(800, seed=5), "key string, grp int, score double")
+    order = [F.col("score").desc_nulls_last(), F.col("key").asc()]
+    got = {r.key: r.rank for r in rank_within(df, ["grp"], order, "rank", partitions=4).collect()}
+    w = Window.partitionBy("grp").orderBy(*order)
+    assert got == {r.key: r.rn for r in df.withColumn("rn", F.row_number().over(w)).collect()}
