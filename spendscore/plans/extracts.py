@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscore.functions import parse_amount, split_first_space, strip_space
 from spendscore.operators.filters import all_blank, any_cell_contains
+from spendscore.operators.ranking import rank_within
 from spendscore.functions.amounts import is_grouped_number
 from spendscore.plans.units import BREAKDOWN, FRAGMENTS, sql_strip
 from spendscore.session import storage_dir
@@ -149,7 +150,7 @@ def fragment_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_overwrite(rows, storage_dir(spark), "extracts", "quarantined_fragments")
 
 
-def page_extractions(fragments: DataFrame) -> DataFrame:
+def page_extractions(fragments: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per extraction of a page that was extracted more than once.
 
     The k-th occurrence of a (source_file, page_no, line_no), by extraction time
@@ -158,9 +159,18 @@ def page_extractions(fragments: DataFrame) -> DataFrame:
     (XOR of per-line hashes). The extraction to trust is the most complete one,
     and among equally complete ones the latest, since a re-extraction is
     usually made to replace a faulty one.
+
+    A line copied many times must not land in one task, so occurrences are
+    numbered with the range-partitioned ``rank_within`` (one line's copies
+    spread over several partitions) rather than a window per line. Page-level
+    figures (extraction count, whether all copies agree, the trusted one) are
+    grouped aggregates, combined map-side before the shuffle, and joined back
+    on the page.
     """
-    line = Window.partitionBy(*PAGE, "line_no").orderBy("extracted_at", "fragment_id")
-    numbered = fragments.withColumn("extraction", F.row_number().over(line))
+    order = [F.col("extracted_at").asc(), F.col("fragment_id").asc()]
+    numbered = rank_within(fragments, [*PAGE, "line_no"], order, "extraction", partitions).withColumn(
+        "extraction", F.col("extraction").cast("int")
+    )
     line_hash = F.xxhash64(F.col("line_no"), *[F.col(c) for c in CELLS])
     per_extraction = numbered.groupBy(*PAGE, "extraction").agg(
         F.count(F.lit(1)).alias("n_fragments"),
@@ -170,19 +180,17 @@ def page_extractions(fragments: DataFrame) -> DataFrame:
         F.max("extracted_at").alias("extracted_to"),
         F.bit_xor(line_hash).alias("content_hash"),
     )
-    page = Window.partitionBy(*PAGE)
-    choice = Window.partitionBy(*PAGE).orderBy(F.col("n_fragments").desc(), F.col("extracted_to").desc(),
-                                               F.col("extraction").desc())
-    out = per_extraction.withColumns(
-        {
-            "n_extractions": F.max("extraction").over(page),
-            "same_content": F.min("content_hash").over(page) == F.max("content_hash").over(page),
-            "trusted": F.row_number().over(choice) == 1,
-        }
-    )
-    return out.filter(F.col("n_extractions") >= 2).select(
-        *PAGE, "extraction", "n_extractions", "n_fragments", "first_fragment_id", "last_fragment_id",
-        "extracted_from", "extracted_to", "content_hash", "same_content", "trusted",
+    # The trusted extraction is the largest (n_fragments, extracted_to, extraction).
+    pages = per_extraction.groupBy(*PAGE).agg(
+        F.max("extraction").alias("n_extractions"),
+        (F.min("content_hash") == F.max("content_hash")).alias("same_content"),
+        F.max(F.struct("n_fragments", "extracted_to", "extraction"))["extraction"].alias("__trusted"),
+    ).filter(F.col("n_extractions") >= 2)
+    out = per_extraction.join(pages, PAGE).withColumn("trusted", F.col("extraction") == F.col("__trusted"))
+    return out.select(
+        *PAGE, "extraction", "n_extractions", "n_fragments",
+        "first_fragment_id", "last_fragment_id", "extracted_from", "extracted_to", "content_hash",
+        "same_content", "trusted",
     )
 
 
