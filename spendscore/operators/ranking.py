@@ -1,4 +1,4 @@
-"""Distributed row numbering: global ranks and ranks within a few large groups.
+"""Distributed row numbering: global ranks and ranks within groups, large ones included.
 
 ``row_number()`` over an unpartitioned window sends every row to one task. Here
 the rows are range-partitioned on the full sort order instead (Spark samples
@@ -16,13 +16,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendscore.session import checkpoint_dir
+from spendscore.session import checkpoint_dir, materialize
 
 _POS = "__pos"
 _PART = "__part"
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 # Largest per-(partition, group) summary that is broadcast to every task.
 BROADCAST_SUMMARY_ROWS = 100_000
+# Groups above this many rows are numbered across partitions, not in one task.
+HOT_GROUP_ROWS = 1_000_000
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -106,6 +108,43 @@ def rank_within(
     return joined.select(*df.columns, rank.cast("bigint").alias(rank_col))
 
 
+def number_within(
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column],
+    rank_col: str = "rank",
+    hot_rows: int = HOT_GROUP_ROWS,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Append ``rank_col`` = 1.. within each group of ``groups`` in ``order``, for groups of any size.
+
+    Same result as ``row_number().over(Window.partitionBy(*groups).orderBy(*order))``.
+    Group sizes are counted first (combined map-side, so a huge group costs one
+    row per partition). Groups of at most ``hot_rows`` rows keep the window
+    partitioned by group, where a task holds whole small groups; the few larger
+    ones, which a window would put in one task, go through ``rank_within`` and
+    spread over range partitions. The list of large groups is at most
+    ``rows / hot_rows`` long; it is broadcast when small and shuffle-joined otherwise.
+    """
+    sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("__group_rows"))
+    hot = materialize(sizes.filter(F.col("__group_rows") > hot_rows).select(*groups))
+    window = Window.partitionBy(*groups).orderBy(*order)
+    n_hot = hot.count()
+    if n_hot == 0:
+        return df.withColumn(rank_col, F.row_number().over(window).cast("bigint"))
+    marks = hot.select(*[F.col(g).alias(f"__h_{g}") for g in groups], F.lit(True).alias("__hot"))
+    cond = None
+    for g in groups:
+        eq = df[g].eqNullSafe(marks[f"__h_{g}"])
+        cond = eq if cond is None else cond & eq
+    tagged = df.join(F.broadcast(marks) if n_hot <= BROADCAST_SUMMARY_ROWS else marks, cond, "left")
+    cold = tagged.filter(F.col("__hot").isNull()).select(*df.columns)
+    warm = tagged.filter(F.col("__hot")).select(*df.columns)
+    return cold.withColumn(rank_col, F.row_number().over(window).cast("bigint")).unionByName(
+        rank_within(warm, groups, order, rank_col, partitions)
+    )
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``; planned as a per-partition top-k, then a merge."""
     return df.orderBy(*order).limit(k)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spendscore.functions import parse_amount, split_first_space, strip_space
 from spendscore.operators.filters import all_blank, any_cell_contains
-from spendscore.operators.ranking import rank_within
+from spendscore.operators.ranking import HOT_GROUP_ROWS, number_within
 from spendscore.functions.amounts import is_grouped_number
 from spendscore.plans.units import BREAKDOWN, FRAGMENTS, sql_strip
 from spendscore.session import storage_dir
@@ -150,7 +150,9 @@ def fragment_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_overwrite(rows, storage_dir(spark), "extracts", "quarantined_fragments")
 
 
-def page_extractions(fragments: DataFrame, partitions: int | None = None) -> DataFrame:
+def page_extractions(
+    fragments: DataFrame, hot_rows: int = HOT_GROUP_ROWS, partitions: int | None = None
+) -> DataFrame:
     """One row per extraction of a page that was extracted more than once.
 
     The k-th occurrence of a (source_file, page_no, line_no), by extraction time
@@ -161,16 +163,15 @@ def page_extractions(fragments: DataFrame, partitions: int | None = None) -> Dat
     usually made to replace a faulty one.
 
     A line copied many times must not land in one task, so occurrences are
-    numbered with the range-partitioned ``rank_within`` (one line's copies
-    spread over several partitions) rather than a window per line. Page-level
+    numbered with ``number_within``: a window per line for ordinary lines, and
+    range partitions for lines with more than ``hot_rows`` copies. Page-level
     figures (extraction count, whether all copies agree, the trusted one) are
     grouped aggregates, combined map-side before the shuffle, and joined back
     on the page.
     """
     order = [F.col("extracted_at").asc(), F.col("fragment_id").asc()]
-    numbered = rank_within(fragments, [*PAGE, "line_no"], order, "extraction", partitions).withColumn(
-        "extraction", F.col("extraction").cast("int")
-    )
+    numbered = number_within(fragments, [*PAGE, "line_no"], order, "extraction", hot_rows, partitions)
+    numbered = numbered.withColumn("extraction", F.col("extraction").cast("int"))
     line_hash = F.xxhash64(F.col("line_no"), *[F.col(c) for c in CELLS])
     per_extraction = numbered.groupBy(*PAGE, "extraction").agg(
         F.count(F.lit(1)).alias("n_fragments"),

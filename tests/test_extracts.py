@@ -104,7 +104,7 @@ def test_repeated_pages_hot_line_spread_over_partitions(spark):
              _frag(402, "two.pdf", 1, 1, ["Gamma", "9"], later=1),
              _frag(500, "once.pdf", 1, 1, ["Eps", "5"])]
     frags = spark.createDataFrame(rows, SCHEMA)
-    got = page_extractions(frags, partitions=6)
+    got = page_extractions(frags, hot_rows=10, partitions=6)
     assert dict(got.dtypes)["extraction"] == "int" and dict(got.dtypes)["n_extractions"] == "int"
     got_rows = sorted(tuple(r) for r in got.select(
         "source_file", "page_no", "extraction", "n_extractions", "n_fragments", "trusted").collect())

@@ -65,3 +65,39 @@ def test_rank_within_without_broadcast(spark, monkeypatch):
     got = {r.key: r.rank for r in rank_within(df, ["grp"], order, "rank", partitions=4).collect()}
     w = Window.partitionBy("grp").orderBy(*order)
     assert got == {r.key: r.rn for r in df.withColumn("rn", F.row_number().over(w)).collect()}
+
+
+def _mixed_groups(seed=13):
+    """Two large groups (one with a NULL key), many small ones, tied and NULL scores."""
+    rnd = random.Random(seed)
+    out = []
+    for i in range(900):
+        grp = None if i < 300 else (7 if i < 600 else i % 97)
+        score = None if i % 13 == 0 else float(rnd.choice([1, 2, 2, 5]))
+        out.append((f"k{i:05d}", grp, score))
+    rnd.shuffle(out)
+    return out
+
+
+def test_number_within_matches_row_number_with_hot_groups(spark):
+    from spendscore.operators.ranking import number_within
+
+    df = spark.createDataFrame(_mixed_groups(), "key string, grp int, score double").repartition(4)
+    order = [F.col("score").desc_nulls_last(), F.col("key").asc()]
+    w = Window.partitionBy("grp").orderBy(*order)
+    want = {r.key: r.rn for r in df.withColumn("rn", F.row_number().over(w)).collect()}
+    for hot_rows in (50, 10_000):  # both large groups split off, then none
+        got = number_within(df, ["grp"], order, "rank", hot_rows=hot_rows, partitions=5)
+        assert dict(got.dtypes)["rank"] == "bigint"
+        assert {r.key: r.rank for r in got.collect()} == want
+
+
+def test_number_within_hot_list_shuffle_joined(spark, monkeypatch):
+    from spendscore.operators import ranking
+
+    monkeypatch.setattr(ranking, "BROADCAST_SUMMARY_ROWS", 0)
+    df = spark.createDataFrame(_mixed_groups(seed=2), "key string, grp int, score double")
+    order = [F.col("score").desc_nulls_last(), F.col("key").asc()]
+    w = Window.partitionBy("grp").orderBy(*order)
+    got = {r.key: r.rank for r in ranking.number_within(df, ["grp"], order, "rank", hot_rows=50).collect()}
+    assert got == {r.key: r.rn for r in df.withColumn("rn", F.row_number().over(w)).collect()}
