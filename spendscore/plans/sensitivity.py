@@ -6,11 +6,12 @@ they are computed once; every unit row is then expanded into one row per
 scenario with a generator (no join), the per-scenario efficiency bounds come
 from one grouped aggregate (one row per scenario, broadcast back), and the
 ranks of all scenarios come from one distributed ranking over (scenario, score).
+Each row's base-scenario rank is a grouped aggregate joined back by unit key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscore.operators.ranking import rank_within
@@ -81,8 +82,12 @@ def efficiency_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
         "outcome_score", "efficiency_score",
     )
     ranked = rank_within(scores, ["scenario"], efficiency_order(), "efficiency_rank")
-    per_unit = Window.partitionBy(KEY)
-    base_rank = F.max(F.when(F.col("scenario") == F.lit(BASE), F.col("efficiency_rank"))).over(per_unit)
-    return ranked.withColumn("base_rank", base_rank).withColumn(
+    # The base rank is an aggregate joined back rather than a window per unit,
+    # so a unit key repeated many times is split by the join, not held by one task.
+    base = ranked.filter(F.col("scenario") == F.lit(BASE)).groupBy(F.col(KEY).alias("__b_key")).agg(
+        F.max("efficiency_rank").alias("base_rank")
+    )
+    joined = ranked.join(base, ranked[KEY].eqNullSafe(base["__b_key"]), "left")
+    return joined.select(*ranked.columns, "base_rank").withColumn(
         "rank_change", F.col("base_rank") - F.col("efficiency_rank")
     )

@@ -45,9 +45,14 @@ def test_sensitivity_base_matches_gold(spark, data_dir):
     rows = sensitivity.efficiency_sensitivity(spark, data_dir).collect()
     base = {r.county_clean: r.efficiency_rank for r in rows if r.scenario == "base"}
     assert base == gold_ranks
+    base_max = defaultdict(int)
+    for r in rows:
+        if r.scenario == "base":
+            base_max[r.county_clean] = max(base_max[r.county_clean], r.efficiency_rank)
     per_scenario = defaultdict(list)
     for r in rows:
         per_scenario[r.scenario].append(r)
+        assert r.base_rank == base_max[r.county_clean]
         assert r.rank_change == r.base_rank - r.efficiency_rank
     assert set(per_scenario) == {s[0] for s in sensitivity.SCENARIOS}
     for scenario_rows in per_scenario.values():
