@@ -23,7 +23,7 @@ from spendscore.operators.filters import all_blank, any_cell_contains
 from spendscore.operators.ranking import HOT_GROUP_ROWS, number_within
 from spendscore.functions.amounts import is_grouped_number
 from spendscore.plans.units import BREAKDOWN, FRAGMENTS, sql_strip
-from spendscore.session import storage_dir
+from spendscore.session import materialize, storage_dir
 from spendscore.sources.tables import csv_export, read_table, table_overwrite
 
 PAGE = ["source_file", "page_no"]
@@ -173,14 +173,16 @@ def page_extractions(
     numbered = number_within(fragments, [*PAGE, "line_no"], order, "extraction", hot_rows, partitions)
     numbered = numbered.withColumn("extraction", F.col("extraction").cast("int"))
     line_hash = F.xxhash64(F.col("line_no"), *[F.col(c) for c in CELLS])
-    per_extraction = numbered.groupBy(*PAGE, "extraction").agg(
+    # Read twice below (page figures, then the rows), so written once: the
+    # fragments are scanned, shuffled and numbered a single time.
+    per_extraction = materialize(numbered.groupBy(*PAGE, "extraction").agg(
         F.count(F.lit(1)).alias("n_fragments"),
         F.min("fragment_id").alias("first_fragment_id"),
         F.max("fragment_id").alias("last_fragment_id"),
         F.min("extracted_at").alias("extracted_from"),
         F.max("extracted_at").alias("extracted_to"),
         F.bit_xor(line_hash).alias("content_hash"),
-    )
+    ))
     # The trusted extraction is the largest (n_fragments, extracted_to, extraction).
     pages = per_extraction.groupBy(*PAGE).agg(
         F.max("extraction").alias("n_extractions"),
