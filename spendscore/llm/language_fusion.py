@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscore.llm.textscan import LETTER, chunks, classes, code_points
+from spendscore.llm.textscan import LETTER, chunks, classes, code_points, in_small_batches
 from spendscore.session import materialize
 from spendscore.sources.tables import read_table
 
@@ -103,7 +103,7 @@ def host_priors(scored: DataFrame, languages: int) -> DataFrame:
         total = F.aggregate("mass", F.lit(0.0), lambda a, x: a + x)
         return F.zip_with("mass", parent, lambda own, above: (own + SMOOTHING * above) / (total + SMOOTHING))
 
-    hosts = summed(scored.filter("mass is not null"), "suffix", "host")
+    hosts = materialize(summed(scored.filter("mass is not null"), "suffix", "host"))
     suffixes = summed(hosts, "suffix")
     corpus = summed(suffixes).first()
     mass = np.array([x or 0.0 for x in corpus["mass"]]) + 1
@@ -126,7 +126,7 @@ def identify_language(
         return df.select(*columns, F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability"), F.lit(False).alias("accepted"))
     probabilities = F.pandas_udf(model.probabilities, "array<double>")
     keys = [F.coalesce(suffix, F.lit("")).alias("suffix"), F.coalesce(host, F.lit("")).alias("host")]
-    scored = df.select(*keys, probabilities(text).alias("mass"))
+    scored = in_small_batches(df).select(*keys, probabilities(text).alias("mass"))
     priors = materialize(host_priors(scored, len(model.languages)))
     small = priors.count() <= BROADCAST_HOSTS
     languages = F.array(*[F.lit(x) for x in model.languages])

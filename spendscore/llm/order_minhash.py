@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscore.llm.components import components
-from spendscore.llm.textscan import chunks, code_points, mix, run_hashes, spaced_words
+from spendscore.llm.textscan import chunks, code_points, in_small_batches, mix, run_hashes, spaced_words, values
 from spendscore.session import materialize
 from spendscore.sources.tables import read_table
 
@@ -82,15 +82,15 @@ def sketch(kmers: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     odd = np.random.default_rng(3).integers(1, 1 << 62, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     top = np.uint64(0xFFFFFFFFFFFFFFFF)
     for s, factor in enumerate(odd):
-        values = kmers * factor
-        values ^= values >> np.uint64(32)
-        values *= np.uint64(0xBF58476D1CE4E5B9)
+        drawn = kmers * factor
+        drawn ^= drawn >> np.uint64(32)
+        drawn *= np.uint64(0xBF58476D1CE4E5B9)
         places = []
         for _ in range(SAMPLED):
-            least = np.minimum.reduceat(values, begins)
-            at = np.flatnonzero(values == least[text])
+            least = np.minimum.reduceat(drawn, begins)
+            at = np.flatnonzero(drawn == least[text])
             at = at[np.concatenate([[True], text[at][1:] != text[at][:-1]])]  # short texts run out of values
-            values[at] = top
+            drawn[at] = top
             places.append(at)
         ordered = np.sort(np.stack(places, axis=1), axis=1)
         code = np.full(len(full), s, dtype=np.uint64)
@@ -133,7 +133,7 @@ def _features(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, part in chunks(batch.column(1).to_pylist()):
+            for first, part in chunks(values(batch.column(1))):
                 keys, signatures = sketch(*labelled_kmers(part))
                 columns = [
                     batch.column(0).slice(first, len(part)),
@@ -143,7 +143,7 @@ def _features(texts: DataFrame) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "keys", "signature"])
 
-    return texts.mapInArrow(run, "id long, digest binary, keys array<long>, signature binary")
+    return in_small_batches(texts).mapInArrow(run, "id long, digest binary, keys array<long>, signature binary")
 
 
 def _candidates(members: DataFrame) -> DataFrame:
@@ -219,7 +219,7 @@ def _verified(links: DataFrame, texts: DataFrame) -> DataFrame:
 
     def kmers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, part in chunks(batch.column(1).to_pylist()):
+            for first, part in chunks(values(batch.column(1))):
                 hashes, cuts = labelled_kmers(part)
                 short = (hashes >> np.uint64(32)).astype(np.uint32)
                 rows = [np.unique(short[i:j], return_index=True) for i, j in zip(cuts[:-1], cuts[1:], strict=True)]

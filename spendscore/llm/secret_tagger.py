@@ -16,14 +16,14 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscore.llm.textscan import LETTER, NUMBER, SPACE, chunks, classes, code_points, run_hashes
+from spendscore.llm.textscan import LETTER, NUMBER, SPACE, chunks, classes, code_points, in_small_batches, run_hashes, values
 from spendscore.sources.tables import read_table
 
 ASSIGN = re.compile(
@@ -239,7 +239,7 @@ def fit_secret_model(df: DataFrame, text_col: str, rows: int = TRAINING_ROWS) ->
     return SecretModel().fit(picked)
 
 
-def secret_spans(model: SecretModel, texts: list[str | None]) -> Iterator[list[tuple[int, int, int]]]:
+def secret_spans(model: SecretModel, texts: Iterable[str | None]) -> Iterator[list[tuple[int, int, int]]]:
     """Start, kind and end of all secrets in each text; the model's are those that no pattern's find overlaps."""
     for _, run in chunks(texts):
         for text, tagged in zip(run, model.spans(run), strict=True):
@@ -264,7 +264,7 @@ def scan_secrets(df: DataFrame, id_col: str, text_col: str, model: SecretModel)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(secret_spans(model, batch.column(1).to_pylist()))
+            found = list(secret_spans(model, values(batch.column(1))))
             base = [[span for span in spans if span[1] < 3] for spans in found]
             counts = [pa.array([sum(span[1] == kind for span in spans) for spans in base], pa.int64()) for kind in range(3)]
             digests = pa.array([hashlib.sha256(_written(spans).encode()).hexdigest() for spans in base], pa.string())
@@ -272,7 +272,7 @@ def scan_secrets(df: DataFrame, id_col: str, text_col: str, model: SecretModel)
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"])
 
     schema = f"doc_id {dict(df.dtypes)[id_col]}, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
-    return df.select(id_col, text_col).mapInArrow(run, schema)
+    return in_small_batches(df).select(id_col, text_col).mapInArrow(run, schema)
 
 
 def mask_secrets(df: DataFrame, text_col: str, model: SecretModel) -> DataFrame:
@@ -280,7 +280,7 @@ def mask_secrets(df: DataFrame, text_col: str, model: SecretModel) -> DataFrame:
 
     def masked(texts):
         out = []
-        for text, spans in zip(texts, secret_spans(model, list(texts)), strict=True):
+        for text, spans in zip(texts, secret_spans(model, texts), strict=True):
             done, parts = 0, []
             for start, _, end in spans:
                 if end > done:
@@ -289,7 +289,7 @@ def mask_secrets(df: DataFrame, text_col: str, model: SecretModel) -> DataFrame:
             out.append("".join([*parts, text[done:]]) if spans else text)
         return type(texts)(out, index=texts.index, dtype=object)
 
-    return df.withColumn(text_col, F.pandas_udf(masked, "string")(F.col(text_col)))
+    return in_small_batches(df).withColumn(text_col, F.pandas_udf(masked, "string")(F.col(text_col)))
 
 
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:

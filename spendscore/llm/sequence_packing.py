@@ -30,14 +30,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendscore.llm.bpe import VOCABULARY_FILE, read_ranks
-from spendscore.llm.textscan import bpe_words, chunks, code_points, run_hashes
+from spendscore.llm.textscan import bpe_words, chunks, code_points, in_small_batches, run_hashes, values
 from spendscore.session import materialize
 from spendscore.sources.tables import read_table
 
 SEQUENCE_LENGTH = 1024
 END_ID = 2
 #: Most words whose ids a task remembers; beyond it, it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 #: The split pattern of the byte-level vocabularies as the tokenizer library writes it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -186,8 +186,8 @@ def document_pieces(df: DataFrame, id_col: str, text_col: str, vocabulary: str,
         encoder, part = WordEncoder(vocabulary), TaskContext.get().partitionId()
         seen: dict[int, int] = defaultdict(int)
         for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for first, run in chunks(texts):
+            ids = batch.column(0).to_pylist()
+            for first, run in chunks(values(batch.column(1))):
                 rows = []
                 for doc, tokens in zip(ids[first:], encoder.encode(run), strict=False):
                     tokens = np.append(tokens, np.uint32(END_ID)).astype("<u4")
@@ -201,7 +201,7 @@ def document_pieces(df: DataFrame, id_col: str, text_col: str, vocabulary: str,
     id_type = dict(df.dtypes)[id_col]
     types = [pa.string() if id_type == "string" else pa.int64(), pa.int32(), *[pa.int64()] * 5]
     schema = f"doc_id {'string' if id_type == 'string' else 'long'}, piece int, " + ", ".join(f"{n} long" for n in names[2:])
-    return df.select(id_col, text_col).mapInArrow(run, schema)
+    return in_small_batches(df).select(id_col, text_col).mapInArrow(run, schema)
 
 
 def pack_documents(

@@ -12,6 +12,8 @@ import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
 #: The code points with the Unicode property White_Space.
@@ -20,7 +22,25 @@ WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 #: About how many characters are scanned at once.
-CHUNK = 1_000_000
+CHUNK = 250_000
+#: Rows with whole texts that go to a Python worker at once.
+BATCH_ROWS = 500
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, whose texts reach Python workers in small batches from now on.
+
+    Spark's usual batch of 10,000 rows is too large for rows with whole texts; this
+    lowers the session's setting, and leaves it where it is lower already.
+    """
+    name, conf = "spark.sql.execution.arrow.maxRecordsPerBatch", df.sparkSession.conf
+    conf.set(name, str(min(BATCH_ROWS, int(conf.get(name)))))
+    return df
+
+
+def values(column: pa.Array) -> Iterator[str | None]:
+    """The values of an Arrow column one by one, so that only the texts at hand are copied."""
+    return (value.as_py() for value in column)
 
 
 def chunks(texts: Iterable[str | None], size: int = CHUNK) -> Iterator[tuple[int, list[str]]]:
@@ -70,7 +90,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of every run ``values[start:end]``; equal runs have equal hashes wherever they lie."""
-    powers, inverses = _powers(max(20, int(len(values)).bit_length()))
+    powers, inverses = _powers(max(18, int(len(values)).bit_length()))
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum((values.astype(np.uint64) + np.uint64(1)) * powers[: len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverses[starts])
