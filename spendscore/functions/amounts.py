@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from spendscore.functions.keys import strip_space
 
-_DIGITS = "^[0-9]+$"
+# \z is the very end; $ would also match before a final line break.
+_DIGITS = r"\A[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -37,6 +37,12 @@ def unit_key(name: Column | str, suffix: str = "county") -> Column:
     return strip_space(cut)
 
 
+def letters_key(key: Column | str) -> Column:
+    """The key with every character that is not a letter or digit of any script removed."""
+    col = F.col(key) if isinstance(key, str) else key
+    return F.regexp_replace(col, r"[^\p{L}\p{N}]", "")
+
+
 def compact_key(key: Column | str) -> Column:
     """The key with every character that is not an ASCII letter or digit removed."""
     col = F.col(key) if isinstance(key, str) else key

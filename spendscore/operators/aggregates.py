@@ -20,7 +20,7 @@ def distinct_count(column: Column | str) -> Column:
     ``count(DISTINCT x)`` skips NULL, so one is added when a NULL is present.
     """
     c = F.col(column) if isinstance(column, str) else column
-    return F.count_distinct(c) + F.max(F.when(c.isNull(), 1).otherwise(0))
+    return F.count_distinct(c) + F.coalesce(F.max(F.when(c.isNull(), 1).otherwise(0)), F.lit(0))
 
 
 def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

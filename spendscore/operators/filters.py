@@ -75,11 +75,10 @@ def rename_columns(df: DataFrame, mapping: dict[str, str], strict: bool = False)
     return df.withColumnsRenamed(mapping)
 
 
-def union_by_position(frames: Sequence[DataFrame], width: int | None = None) -> DataFrame:
+def union_by_position(frames: Sequence[DataFrame]) -> DataFrame:
     """Append frames by column position, padding narrower frames with NULL columns."""
-    width = width or max(len(f.columns) for f in frames)
-    names = [f"c{i}" for i in range(width)]
-    padded = [assign_column_names(f.select(*f.columns[:width]), names) for f in frames]
+    names = [f"c{i}" for i in range(max(len(f.columns) for f in frames))]
+    padded = [assign_column_names(f, names) for f in frames]
     return reduce(lambda a, b: a.unionByName(b), padded)
 
 

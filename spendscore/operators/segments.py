@@ -27,8 +27,8 @@ DEFAULT_SEED = 42
 # guards against a pathological input. Stopping earlier (MLlib's default is 20
 # rounds) can leave rows nearer another group's mean than their own.
 MAX_ROUNDS = 300
-# Feature rows per partition of the fit input (two doubles and a key each).
-ROWS_PER_FIT_PARTITION = 1_000_000
+# Partitions of the fit input, by key hash. Seeded starts depend on the layout, so it is the same for any session and size.
+FIT_PARTITIONS = 8
 
 
 def _feature_vector(df: DataFrame, features: Sequence[str], out: str) -> DataFrame:
@@ -67,30 +67,24 @@ def fit_centres(
     seed: int = DEFAULT_SEED,
     max_iter: int = MAX_ROUNDS,
     tol: float = 1e-4,
-    fit_partitions: int | None = None,
-    rows_per_partition: int = ROWS_PER_FIT_PARTITION,
 ) -> list[tuple[float, ...]]:
     """K-Means centres of the rows of ``df``, sorted ascending (first feature, then the next).
 
     Every feature must be non-NULL and finite. Fewer than ``k`` centres come back
     when there are fewer distinct points; none for an empty input. The rows are
-    laid out by key hash in about one partition per ``rows_per_partition`` rows
-    (at most the session's shuffle partitions unless ``fit_partitions`` is
-    given) and sorted by key, so the seeded fit depends on the data only, not
-    on how the input was partitioned; each round then runs one task per
-    partition of compact two-number rows.
+    laid out by key hash in a fixed number of partitions and sorted by key, so the
+    seeded fit depends on the data only. A fit that is unfinished after
+    ``max_iter`` rounds is an error.
     """
     vec_col = "__features"
     points = df.select(key, *features)
-    n = points.count()
-    if n == 0:
+    if points.isEmpty():
         return []
-    if not fit_partitions:
-        cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        fit_partitions = max(1, min(cap, -(-n // rows_per_partition)))
-    fit_input = points.repartition(fit_partitions, key).sortWithinPartitions(key)
+    fit_input = points.repartition(FIT_PARTITIONS, key).sortWithinPartitions(key)
     fit_input = _feature_vector(fit_input, features, vec_col)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol=vec_col).fit(fit_input)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"K-Means had not converged after {max_iter} rounds")
     return sorted(tuple(float(v) for v in c) for c in model.clusterCenters())
 
 
@@ -103,7 +97,6 @@ def kmeans_segments(
     max_iter: int = MAX_ROUNDS,
     tol: float = 1e-4,
     prediction_col: str = "prediction",
-    fit_partitions: int | None = None,
 ) -> DataFrame:
     """Fit K-Means on the complete rows of ``df`` and append ``prediction_col`` to all rows.
 
@@ -114,7 +107,7 @@ def kmeans_segments(
     for f in features:
         ok = F.col(f).isNotNull() & ~F.isnan(F.col(f))
         cond = ok if cond is None else cond & ok
-    centres = fit_centres(df.filter(cond), features, key, k, seed, max_iter, tol, fit_partitions)
+    centres = fit_centres(df.filter(cond), features, key, k, seed, max_iter, tol)
     return df.withColumn(prediction_col, F.when(cond, nearest_centre(features, centres)))
 
 

@@ -15,12 +15,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendscore.functions import parse_amount, split_first_space, strip_space
 from spendscore.operators.filters import all_blank, any_cell_contains
-from spendscore.operators.ranking import HOT_GROUP_ROWS, number_within
 from spendscore.functions.amounts import is_grouped_number
 from spendscore.plans.units import BREAKDOWN, FRAGMENTS, sql_strip
 from spendscore.session import materialize, storage_dir
@@ -150,31 +149,21 @@ def fragment_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_overwrite(rows, storage_dir(spark), "extracts", "quarantined_fragments")
 
 
-def page_extractions(
-    fragments: DataFrame, hot_rows: int = HOT_GROUP_ROWS, partitions: int | None = None
-) -> DataFrame:
+def page_extractions(fragments: DataFrame) -> DataFrame:
     """One row per extraction of a page that was extracted more than once.
 
-    The k-th occurrence of a (source_file, page_no, line_no), by extraction time
-    then id, belongs to the page's k-th extraction. Each extraction gets its
-    fragment count, id and time span, and an order-independent content hash
-    (XOR of per-line hashes). The extraction to trust is the most complete one,
-    and among equally complete ones the latest, since a re-extraction is
-    usually made to replace a faulty one.
-
-    A line copied many times must not land in one task, so occurrences are
-    numbered with ``number_within``: a window per line for ordinary lines, and
-    range partitions for lines with more than ``hot_rows`` copies. Page-level
-    figures (extraction count, whether all copies agree, the trusted one) are
-    grouped aggregates, combined map-side before the shuffle, and joined back
-    on the page.
+    Within a page, in order of extraction time and then id, a new extraction
+    starts where the line number stops rising. Each extraction gets its fragment
+    count, id and time span, and an order-independent content hash (XOR of
+    per-line hashes). The extraction to trust is the most complete one, and
+    among equally complete ones the latest, since a re-extraction is usually
+    made to replace a faulty one.
     """
-    order = [F.col("extracted_at").asc(), F.col("fragment_id").asc()]
-    numbered = number_within(fragments, [*PAGE, "line_no"], order, "extraction", hot_rows, partitions)
-    numbered = numbered.withColumn("extraction", F.col("extraction").cast("int"))
+    in_time = Window.partitionBy(*PAGE).orderBy("extracted_at", "fragment_id")
+    starts = F.coalesce(F.col("line_no") <= F.lag("line_no").over(in_time), F.lit(True)).cast("int")
+    numbered = fragments.withColumn("starts", starts).withColumn("extraction", F.sum("starts").over(in_time).cast("int"))
     line_hash = F.xxhash64(F.col("line_no"), *[F.col(c) for c in CELLS])
-    # Read twice below (page figures, then the rows), so written once: the
-    # fragments are scanned, shuffled and numbered a single time.
+    # Read twice below (page figures, then the rows), so written once.
     per_extraction = materialize(numbered.groupBy(*PAGE, "extraction").agg(
         F.count(F.lit(1)).alias("n_fragments"),
         F.min("fragment_id").alias("first_fragment_id"),

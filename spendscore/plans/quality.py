@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscore.functions import compact_key, parse_amount_exact, split_first_space, unit_key
+from spendscore.functions import compact_key, letters_key, parse_amount_exact, split_first_space, unit_key
 from spendscore.operators.aggregates import distinct_count, null_profile, summary_stats
 from spendscore.operators.joins import key_coverage
 from spendscore.plans.silver import MASTER_COLUMNS, MASTER_CTES_SQL, master_from_dir
@@ -29,6 +29,7 @@ from spendscore.plans.units import (
     sql_strip,
     sql_unit_key,
 )
+from spendscore.session import materialize
 from spendscore.sources.tables import read_table
 
 def distinct_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,13 +100,13 @@ def unit_match_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     budget = read_table(spark, data_dir, BUDGET).select(unit_key("County").alias(KEY))
     budget = budget.filter(F.col(KEY).isNotNull() & ~F.col(KEY).isin(*TOTAL_KEYS)).distinct()
     census = _population_keys(spark, data_dir).filter(F.col(KEY).isNotNull()).distinct()
-    lost_budget = budget.join(census, KEY, "left_anti").select(
-        compact_key(KEY).alias("compact_key"), F.col(KEY).alias("budget_key")
-    )
-    lost_census = census.join(budget, KEY, "left_anti").select(
-        compact_key(KEY).alias("compact_key"), F.col(KEY).alias("census_key")
-    )
-    return lost_budget.join(lost_census, "compact_key", "inner").select("compact_key", "budget_key", "census_key")
+    # One full join gives the keys that either side lacks in the other.
+    sides = budget.withColumn("in_budget", F.lit(True)).join(census.withColumn("in_census", F.lit(True)), KEY, "full")
+    lost = materialize(sides.filter("in_budget is null or in_census is null"))
+    lost = lost.select(letters_key(KEY).alias("compact_key"), KEY, "in_budget").filter("compact_key <> ''")
+    lost_budget = lost.filter("in_budget").select("compact_key", F.col(KEY).alias("budget_key"))
+    lost_census = lost.filter("in_budget is null").select("compact_key", F.col(KEY).alias("census_key"))
+    return lost_budget.join(lost_census, "compact_key").select("compact_key", "budget_key", "census_key")
 
 
 def unit_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,11 +227,11 @@ c AS (
   SELECT DISTINCT {sql_unit_key('Administrative_Unit')} AS k FROM census_population
   WHERE Background_Characteristic = 'Total Population' AND Units = 'Number' AND Administrative_Unit IS NOT NULL
 ),
-lb AS (SELECT regexp_replace(k, '[^A-Za-z0-9]', '', 'g') AS compact_key, k AS budget_key FROM b
+lb AS (SELECT regexp_replace(k, '[^\\p{{L}}\\p{{N}}]', '', 'g') AS compact_key, k AS budget_key FROM b
        WHERE k NOT IN (SELECT k FROM c)),
-lc AS (SELECT regexp_replace(k, '[^A-Za-z0-9]', '', 'g') AS compact_key, k AS census_key FROM c
+lc AS (SELECT regexp_replace(k, '[^\\p{{L}}\\p{{N}}]', '', 'g') AS compact_key, k AS census_key FROM c
        WHERE k NOT IN (SELECT k FROM b))
-SELECT lb.compact_key, budget_key, census_key FROM lb JOIN lc ON lb.compact_key = lc.compact_key"""
+SELECT lb.compact_key, budget_key, census_key FROM lb JOIN lc ON lb.compact_key = lc.compact_key WHERE lb.compact_key <> ''"""
 
 UNIT_NAME_VARIANTS_SQL = f"""WITH names AS (
 {' UNION ALL '.join(f"SELECT {c} AS name FROM {s}" for s, c in UNIT_NAME_COLUMNS.items())}

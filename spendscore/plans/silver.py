@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscore.functions import (
-    compact_key,
+    letters_key,
     parse_amount,
     per_capita,
     period_mean,
@@ -24,6 +24,7 @@ from spendscore.functions import (
     share_of_total,
     unit_key,
 )
+from spendscore.operators.aggregates import null_profile
 from spendscore.operators.joins import join_optional, join_required
 from spendscore.operators.reshape import pivot_indicators
 from spendscore.plans.units import (
@@ -70,7 +71,7 @@ MASTER_COLUMNS = [
 
 def compact_unit_key(name: Column | str) -> Column:
     """Unit key with everything but ASCII letters and digits removed (``homa bay`` -> ``homabay``)."""
-    return compact_key(unit_key(name))
+    return letters_key(unit_key(name))
 
 
 def parse_budget(budget: DataFrame, key: KeyFn = unit_key) -> DataFrame:
@@ -169,8 +170,15 @@ def silver_master_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the silver master, store it as ``silver.county_master`` (replacing it) and return it."""
-    return table_overwrite(master_from_dir(spark, data_dir), storage_dir(spark), "silver", "county_master")
+    """Build the silver master, store it as ``silver.county_master`` (replacing it) and return it.
+
+    The number of NULLs in each of its columns is stored beside it, as
+    ``silver.county_master_nulls``.
+    """
+    root = storage_dir(spark)
+    master = table_overwrite(master_from_dir(spark, data_dir), root, "silver", "county_master")
+    table_overwrite(null_profile(master), root, "silver", "county_master_nulls")
+    return master
 
 
 def budget_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +216,7 @@ def hospital_period_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_compact_unit_key(name: str) -> str:
     """DuckDB text of ``compact_unit_key``."""
-    return f"regexp_replace({sql_unit_key(name)}, '[^A-Za-z0-9]', '', 'g')"
+    return f"regexp_replace({sql_unit_key(name)}, '[^\\p{{L}}\\p{{N}}]', '', 'g')"
 
 
 def _budget_sql(key) -> str:

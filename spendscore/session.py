@@ -73,7 +73,9 @@ def storage_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(STORAGE_CONF, None)
     if configured:
         return configured
-    root = os.path.join(checkpoint_dir(spark), "tables")
+    # Spark puts a session's checkpoints in a folder of their own; tables outlive the session.
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    root = os.path.join(shared or checkpoint_dir(spark), "tables")
     spark.conf.set(STORAGE_CONF, root)
     return root
 

@@ -11,6 +11,7 @@ readers that run during the write can see a partial table.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -66,7 +67,9 @@ def table_overwrite(
     df.write.mode("overwrite").format(fmt).save(path)
     ensure_namespace(spark, layer, root)
     name = f"`{layer}`.`{table}`"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {fmt} LOCATION '{path}'")
+    # The entry is made anew: an old one would keep its columns and folder. Dropping it leaves the files.
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
     spark.catalog.refreshTable(f"{layer}.{table}")
     return spark.read.format(fmt).load(path)
 
@@ -76,7 +79,13 @@ def table_scan(spark: SparkSession, root: str, layer: str, table: str, fmt: str
     return spark.read.format(fmt).load(layer_path(root, layer, table))
 
 
-def csv_export(df: DataFrame, path: str) -> None:
-    """Write a headed CSV without the vector or nested columns, replacing ``path``."""
-    flat = [f.name for f in df.schema.fields if not isinstance(f.dataType, _NESTED)]
-    df.select(*flat).write.mode("overwrite").option("header", "true").csv(path)
+def csv_export(df: DataFrame, path: str, without: Sequence[str] = ()) -> None:
+    """Write a headed CSV, replacing ``path``, without the columns named in ``without``.
+
+    Any other vector or nested column is an error, since text can't hold it.
+    """
+    flat = df.drop(*without)
+    nested = [f.name for f in flat.schema.fields if isinstance(f.dataType, _NESTED)]
+    if nested:
+        raise ValueError(f"a CSV can't hold these columns: {nested}")
+    flat.write.mode("overwrite").option("header", "true").csv(path)

@@ -17,7 +17,8 @@ rows of pages not (yet) known to be breakdown pages.
 Exactly-once: the file source records which files each batch read, and the
 Parquet file sink commits each batch id once in its metadata log, so a job
 stopped at any point and started again with the same checkpoint resumes
-without losing or repeating a fragment.
+without losing or repeating a fragment. Fragments delivered again in new files are
+known by their id, which the stream keeps as state.
 """
 
 from __future__ import annotations
@@ -51,7 +52,8 @@ def read_fragment_stream(
     ``source`` is a folder that new files land in, or a single file, which is
     watched through its folder with a file-name filter.
     """
-    reader = spark.readStream.schema(schema)
+    # By default a file much older than the newest one seen would be passed over.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if os.path.isfile(source):
@@ -63,8 +65,7 @@ def read_fragment_stream(
 def sink_rows(fragments: DataFrame) -> DataFrame:
     """Per fragment: a ``row`` when it passes the allocation filters, a ``mark`` on a breakdown header.
 
-    A fragment that is neither produces nothing. Stateless, so every
-    micro-batch is independent and the stream keeps no state.
+    A fragment that is neither produces nothing.
     """
     keep = allocation_keep()
     mark = F.col("c1") == F.lit(BREAKDOWN_MARK)
@@ -89,6 +90,7 @@ def start_allocation_stream(
     """
     schema = schema or fragment_schema(spark, source)
     stream = sink_rows(read_fragment_stream(spark, source, schema, max_files_per_trigger))
+    stream = stream.dropDuplicates(["fragment_id"])
     writer = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", os.path.join(out_dir, CHECKPOINT))
@@ -113,7 +115,8 @@ def allocation_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stream_dir(spark: SparkSession, source: str) -> str:
     """Stable output folder of the stream over ``source``: reruns resume instead of restarting."""
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    full = source if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(full.encode()).hexdigest()[:12]
     return os.path.join(storage_dir(spark), "streams", f"allocation_extract_{tag}")
 
 

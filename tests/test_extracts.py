@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from spendscore.functions import parse_amount
 from spendscore.plans.extracts import (
     allocation_rows,
     breakdown_rows,
@@ -81,35 +81,16 @@ def test_repeated_pages(spark):
     assert {r.n_fragments for r in rows} == {7, 1}
 
 
-def _brute_force_extractions(fragments):
-    """The same figures from per-line and per-page windows, for small inputs."""
-    line = Window.partitionBy("source_file", "page_no", "line_no").orderBy("extracted_at", "fragment_id")
-    numbered = fragments.withColumn("extraction", F.row_number().over(line))
-    per = numbered.groupBy("source_file", "page_no", "extraction").agg(
-        F.count(F.lit(1)).alias("n_fragments"), F.max("extracted_at").alias("extracted_to"))
-    page = Window.partitionBy("source_file", "page_no")
-    choice = page.orderBy(F.col("n_fragments").desc(), F.col("extracted_to").desc(), F.col("extraction").desc())
-    out = per.withColumns({"n_extractions": F.max("extraction").over(page),
-                           "trusted": F.row_number().over(choice) == 1})
-    return sorted(tuple(r) for r in out.filter("n_extractions >= 2").select(
-        "source_file", "page_no", "extraction", "n_extractions", "n_fragments", "trusted").collect())
-
-
-def test_repeated_pages_hot_line_spread_over_partitions(spark):
-    # Invented rows: one line copied 60 times (a hot group of copies), another
-    # page extracted twice with differing content, and a page seen once.
-    rows = [_frag(100 + i, "hot.pdf", 3, 1, ["Alpha", "1,000"], later=i) for i in range(60)]
-    rows += [_frag(300 + i, "hot.pdf", 3, 2 + i, ["Beta", str(i)]) for i in range(5)]
-    rows += [_frag(400, "two.pdf", 1, 1, ["Gamma", "1"]), _frag(401, "two.pdf", 1, 2, ["Delta", "2"]),
-             _frag(402, "two.pdf", 1, 1, ["Gamma", "9"], later=1),
-             _frag(500, "once.pdf", 1, 1, ["Eps", "5"])]
-    frags = spark.createDataFrame(rows, SCHEMA)
-    got = page_extractions(frags, hot_rows=10, partitions=6)
-    assert dict(got.dtypes)["extraction"] == "int" and dict(got.dtypes)["n_extractions"] == "int"
-    got_rows = sorted(tuple(r) for r in got.select(
-        "source_file", "page_no", "extraction", "n_extractions", "n_fragments", "trusted").collect())
-    assert got_rows == _brute_force_extractions(frags)
-    hot = [r for r in got_rows if r[0] == "hot.pdf"]
-    assert len(hot) == 60 and [r for r in hot if r[5]] == [("hot.pdf", 3, 1, 60, 6, True)]
-    same = {(r.source_file, r.same_content) for r in got.collect()}
-    assert same == {("hot.pdf", False), ("two.pdf", False)}
+def test_complete_second_extraction_is_trusted(spark):
+    # Invented rows: a first run that missed two of five lines, and a full one three days later.
+    rows = [_frag(100 + i, "a.pdf", 3, line, ["Alpha", str(line)]) for i, line in enumerate((1, 3, 5))]
+    rows += [_frag(200 + i, "a.pdf", 3, i + 1, ["Alpha", str(i + 1)], later=3) for i in range(5)]
+    rows += [_frag(300, "once.pdf", 1, 1, ["Beta", "5"])]
+    got = page_extractions(spark.createDataFrame(rows, SCHEMA)).orderBy("extraction").collect()
+    assert [(r.source_file, r.extraction, r.n_fragments, r.trusted) for r in got] == [
+        ("a.pdf", 1, 3, False), ("a.pdf", 2, 5, True)]
+
+
+def test_amounts_with_line_breaks_are_no_numbers(spark):
+    df = spark.createDataFrame([("123\n",), ("1,000\r\n",), ("1,000",)], "t string")
+    assert [r[0] for r in df.select(parse_amount("t")).collect()] == [None, None, 1000.0]

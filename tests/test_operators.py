@@ -27,7 +27,9 @@ def test_csv_round_trip_drops_vectors(spark):
     # Invented amounts with quoted commas, written to a path with spaces and parentheses.
     folder = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out (v1), final")
     df = spark.createDataFrame([("a", "1,000", [1.0, 2.0]), ("b", None, [3.0, 4.0])], "k string, amt string, f array<double>")
-    csv_export(df, folder)
+    with pytest.raises(ValueError):
+        csv_export(df, folder)
+    csv_export(df, folder, without=["f"])
     back = csv_scan(spark, folder, schema="k string, amt string")
     assert sorted(tuple(r) for r in back.collect()) == [("a", "1,000"), ("b", None)]
     inferred = csv_scan(spark, folder)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 
+from spendscore.operators.aggregates import distinct_count
 from spendscore.plans import bronze, gold
 from spendscore.plans.units import RAW_TABLES
 from spendscore.session import storage_dir
@@ -80,3 +82,16 @@ def test_bronze_collision_fails(spark, tmp_path):
     with pytest.raises(ValueError):
         from spendscore.operators.filters import normalize_column_names
         normalize_column_names(bad)
+
+
+def test_table_entry_follows_schema_and_folder(spark):
+    first, second = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="tables-")
+    table_overwrite(spark.createDataFrame([(1,)], "a int"), first, "scratch", "t")
+    table_overwrite(spark.createDataFrame([(1, 2)], "a int, b int"), first, "scratch", "t")
+    assert spark.table("scratch.t").columns == ["a", "b"]
+    table_overwrite(spark.createDataFrame([(7, 8)], "a int, b int"), second, "scratch", "t")
+    assert [tuple(r) for r in spark.table("scratch.t").collect()] == [(7, 8)]
+
+
+def test_counts_of_an_empty_source_are_zero(spark):
+    assert spark.createDataFrame([], "a string").agg(distinct_count("a")).first()[0] == 0

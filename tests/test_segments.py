@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 
 from spendscore.operators.segments import classify_quadrants, kmeans_segments, label_segments, nearest_centre
 
@@ -64,6 +65,26 @@ def test_nearest_centre_ties_go_to_lower_index(spark):
     assert df.select(nearest_centre(["x", "y"], [(0.0, 0.0), (10.0, 0.0)])).first()[0] == 0
 
 
+def test_groups_do_not_depend_on_the_session(spark):
+    rnd = random.Random(9)
+    rows = [(f"u{i}", rnd.gauss(3000, 900), rnd.random()) for i in range(300)]
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in (1, 4, 8):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            df = spark.createDataFrame(rows, "key string, spend double, outcome double").repartition(partitions)
+            found.append(sorted((r.key, r.prediction) for r in kmeans_segments(df, ["spend", "outcome"], key="key").collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] == found[2]
+
+
+def test_unfinished_fit_is_an_error(spark):
+    df = spark.createDataFrame(_blobs(), "key string, x double, y double, blob int")
+    with pytest.raises(RuntimeError):
+        kmeans_segments(df, ["x", "y"], key="key", k=4, max_iter=1)
+
+
 def test_quadrants_and_labels(spark):
     rows = [("a", 1.0, 0.9, 0), ("b", 1.0, 0.1, 0), ("c", 9.0, 0.9, 1), ("d", 9.0, 0.1, 1)]
     df = spark.createDataFrame(rows, "key string, spend double, outcome double, seg int")

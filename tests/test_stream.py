@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -54,3 +56,21 @@ def test_stream_equals_batch_cleanup_across_restarts(spark, small_dir):
     assert_same_rows([tuple(r) for r in allocation_table(spark, out_dir).collect()], expected)
     ids = spark.read.parquet(os.path.join(out_dir, "sink")).groupBy("fragment_id").count()
     assert ids.filter(F.col("count") > 1).count() == 0
+
+
+def test_late_and_repeated_files(spark, small_dir):
+    fragments = spark.read.parquet(os.path.join(small_dir, "budget_fragments.parquet"))
+    expected = [tuple(r) for r in allocation_rows(with_page_kind(fragments).filter(~F.col("is_breakdown"))).collect()]
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    landing, out_dir = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    os.makedirs(landing)
+    staged = _split_into_files(spark, fragments, os.path.join(scratch, "staged"), 2)
+    month = 30 * 24 * 3600
+    # A fresh file, then one with an old time stamp, then the first one's rows again under a new name.
+    for n, (folder, age) in enumerate([(staged[0], 0), (staged[1], month), (staged[0], 0)]):
+        part = next(f for f in os.listdir(folder) if f.endswith(".parquet"))
+        target = os.path.join(landing, f"{n}.parquet")
+        shutil.copy(os.path.join(folder, part), target)
+        os.utime(target, (time.time() - age,) * 2)
+        start_allocation_stream(spark, landing, out_dir, schema=fragments.schema).awaitTermination()
+    assert_same_rows([tuple(r) for r in allocation_table(spark, out_dir).collect()], expected)
