@@ -27,7 +27,7 @@ from spendscore.session import checkpoint_dir
 from spendscore.sources.tables import read_table
 
 LINE = "\r\n"
-#: About how many payload bytes go into one archive.
+#: About how many bytes go into one archive at most.
 ARCHIVE_BYTES = 32_000_000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -37,15 +37,10 @@ def payload_digest(payload: Column) -> Column:
     """The bare upper-case base32 SHA-1 of a text's UTF-8 bytes."""
     digits = F.sha1(payload)
 
-    def four(i: Column) -> Column:  # five hexadecimal digits are four of base32
-        number = F.conv(F.substring(digits, i * 5 + 1, F.lit(5)), 16, 10).cast("int")
-        signs = [
-            F.substring(F.lit(BASE32), F.shiftright(number, shift).bitwiseAND(F.lit(31)) + 1, F.lit(1))
-            for shift in (15, 10, 5, 0)
-        ]
-        return F.concat(*signs)
+    def eight(i: int) -> Column:  # ten hexadecimal digits are eight of base 32, which conv writes as 0 to 9 and A to V
+        return F.lpad(F.conv(F.substring(digits, 10 * i + 1, 10), 16, 32), 8, "0")
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(7)), four), "")
+    return F.translate(F.concat(*[eight(i) for i in range(4)]), "0123456789ABCDEFGHIJKLMNOPQRSTUV", BASE32)
 
 
 def resolve_revisits(records: DataFrame, id_col: str, digest_col: str) -> DataFrame:
@@ -72,7 +67,7 @@ def write_archives(pages: DataFrame, id_col: str, uri_col: str, payload_col: str
     """
     payload = F.coalesce(F.col(payload_col), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(uri_col).alias("uri"), payload.alias("payload"))
-    size = rows.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
+    average = rows.agg(F.avg(F.octet_length("payload"))).first()[0] or 0
     rows = resolve_revisits(rows.withColumn("digest", payload_digest(F.col("payload"))), "id", "digest")
     urn = {c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">")) for c in ("id", "refers_to")}
     # A line break in an address would start a new header.
@@ -87,8 +82,8 @@ def write_archives(pages: DataFrame, id_col: str, uri_col: str, payload_col: str
         F.col("refers_to").isNull(),
         _record("response", shared, F.octet_length("payload").cast("string"), F.col("payload")),
     ).otherwise(_record("revisit", revisit, F.lit("0"), F.lit("")))
-    records = rows.select(record.alias("value")).repartition(size // ARCHIVE_BYTES + 1)
-    records.write.option("lineSep", LINE * 2).option("compression", "gzip").text(path)
+    writer = rows.select(record.alias("value")).write.option("maxRecordsPerFile", int(ARCHIVE_BYTES / (average + 500)) + 1)
+    writer.option("lineSep", LINE * 2).option("compression", "gzip").text(path)
 
 
 def _number(urn: str | None) -> int | None:
