@@ -53,18 +53,21 @@ class LiteralMap:
     """
 
     def __init__(self, entries: dict[str, object], value_type: str):
+        codes = {key: xxhash.xxh64_intdigest(key.encode(), seed=42) for key in entries}
         bits = max(4, len(entries).bit_length() + 1)
-        self.slots, self.groups = 1 << bits, 1 << (bits - 2)
+        while True:  # until the bits in use tell all keys apart
+            self.slots, self.groups = 1 << bits, 1 << (bits - 2)
+            spots = {key: (code >> 40 & self.groups - 1, code & self.slots - 1) for key, code in codes.items()}
+            if len(set(spots.values())) == len(spots):
+                break
+            bits += 1
         grouped: dict[int, list] = defaultdict(list)
-        for key in entries:
-            code = xxhash.xxh64_intdigest(key.encode(), seed=42)
-            grouped[code >> 40 & self.groups - 1].append((code & self.slots - 1, key))
+        for key, (group, place) in spots.items():
+            grouped[group].append((place, key))
         keys: list = [""] * self.slots
         values: list = [None] * self.slots
         taken, shifts = bytearray(self.slots), [0] * self.groups
         for group, members in sorted(grouped.items(), key=lambda item: -len(item[1])):
-            if len({place for place, _ in members}) < len(members):
-                raise ValueError("two keys share all hash bits that tell slots apart")
             shift = 0
             while any(taken[(place + shift) % self.slots] for place, _ in members):
                 shift += 1
