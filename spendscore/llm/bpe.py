@@ -1,16 +1,14 @@
-"""Byte-level BPE encoding and decoding with Spark's higher-order functions.
-
-A text is cut into words by the vocabulary's split pattern. A word becomes an
-array of byte pieces, and a fold merges the adjacent pair of lowest rank until
-no adjacent pair is in the vocabulary; the pieces left are the tokens. Pieces
-are written as hexadecimal text, two digits a byte, so that any bytes can be
-keys of the rank map, which the plan holds as a literal of bounded size.
-Decoding looks up the bytes of every id and concatenates them.
-
-Common words are folded once: a first pass over a share of the texts finds
-them, and their ids travel in a second literal of bounded size. Every other
-word is folded where it stands. Both ways give the same ids, so the share and
-the size of that literal change the speed only.
+"""Byte-level BPE encoding and decoding of whole texts.
+
+A text is cut into words by the vocabulary's split pattern. A word starts as an
+array of single bytes, and ranked merges are folded over it: the adjacent pair
+of lowest rank becomes one piece until no adjacent pair is in the vocabulary.
+The pieces left are the tokens. Every task folds each distinct word once and
+remembers its ids. The rank map travels with the plan; its size is that of the
+vocabulary, whatever the corpus holds.
+
+Decoding looks up the bytes of every id and concatenates them, in Spark
+expressions alone.
 """
 
 from __future__ import annotations
@@ -18,25 +16,20 @@ from __future__ import annotations
 import base64
 import json
 import os
-from collections import defaultdict
+from collections.abc import Callable
+from heapq import heapify, heappop, heappush
 
-import xxhash
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendscore.llm.textscan import bpe_words, chunks, code_points, in_small_batches, run_hashes, values
 from spendscore.sources.tables import read_table
 
-#: The split pattern of the byte-level vocabularies. Java's \s knows ASCII only, so white space is written out.
-_SPACE = r"\s\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
-SPLIT_PATTERN = (
-    r" ?\p{L}++|'(?:[stmd]|re|ve|ll)| ?\p{N}++"
-    rf"| ?[^{_SPACE}\p{{L}}\p{{N}}]++|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
-)
-#: Most words kept in the literal of common words, their longest length, and the share of texts that names them.
-COMMON_WORDS = 200_000
-COMMON_WORD_CHARS = 32
-COMMON_SHARE = 0.05
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+#: Most words whose ids a task remembers; beyond it, it starts afresh.
+REMEMBERED_WORDS = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -45,121 +38,79 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
-class LiteralMap:
-    """A map of bounded size held in the plan as flat literal arrays, read by hash.
-
-    Every key has a slot of its own: keys fall into groups by the high bits of
-    their hash, and each group has a shift that moves its keys to free slots.
-    """
-
-    def __init__(self, entries: dict[str, object], value_type: str):
-        codes = {key: xxhash.xxh64_intdigest(key.encode(), seed=42) for key in entries}
-        bits = max(4, len(entries).bit_length() + 1)
-        while True:  # until the bits in use tell all keys apart
-            self.slots, self.groups = 1 << bits, 1 << (bits - 2)
-            spots = {key: (code >> 40 & self.groups - 1, code & self.slots - 1) for key, code in codes.items()}
-            if len(set(spots.values())) == len(spots):
-                break
-            bits += 1
-        grouped: dict[int, list] = defaultdict(list)
-        for key, (group, place) in spots.items():
-            grouped[group].append((place, key))
-        keys: list = [""] * self.slots
-        values: list = [None] * self.slots
-        taken, shifts = bytearray(self.slots), [0] * self.groups
-        for group, members in sorted(grouped.items(), key=lambda item: -len(item[1])):
-            shift = 0
-            while any(taken[(place + shift) % self.slots] for place, _ in members):
-                shift += 1
-            shifts[group] = shift
-            for place, key in members:
-                slot = (place + shift) % self.slots
-                taken[slot], keys[slot], values[slot] = 1, key, entries[key]
-        self.keys = F.from_json(F.lit(json.dumps(keys)), "array<string>")
-        self.values = F.from_json(F.lit(json.dumps(values)), f"array<{value_type}>")
-        self.shifts = F.from_json(F.lit(json.dumps(shifts)), "array<int>")
-
-    def __getitem__(self, key: Column) -> Column:
-        def at(slot: Column) -> Column:
-            return F.when(F.get(self.keys, slot) == key, F.get(self.values, slot))
-
-        code = F.xxhash64(key)
-        shift = F.get(self.shifts, F.shiftright(code, 40).bitwiseAND(F.lit(self.groups - 1)).cast("int"))
-        return _bind((code + shift).bitwiseAND(F.lit(self.slots - 1)).cast("int"), at)
-
-
-def _bind(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` worked out once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
-def words_of(text: Column) -> Column:
-    """The words of a text in order; together they are the whole text. NULL counts as empty."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0))
-
-
-def fold_word(word: Column, ranks: LiteralMap) -> Column:
-    """The ids of one word: ranked merges folded over its array of bytes."""
-    none = F.array().cast("array<int>")
-
-    def rank_at(parts: Column, i: Column) -> Column:
-        """The rank of the pair that starts at place ``i`` (from 0), alone in an array; empty past the ends."""
-        return F.when(
-            (i >= 0) & (i < F.size(parts) - 1), F.array(ranks[F.concat(F.get(parts, i), F.get(parts, i + 1))])
-        ).otherwise(none)
-
-    def merge(state: Column, _: Column) -> Column:
-        parts, pairs = state["parts"], state["pairs"]
-
-        def at(i: Column) -> Column:  # i: place, from 1, of the leftmost pair of lowest rank
-            merged = F.array(F.concat(F.get(parts, i - 1), F.get(parts, i)))
-            joined = F.concat(F.slice(parts, 1, i - 1), merged, F.slice(parts, i + 2, F.size(parts)))
-            return _bind(
-                joined,
-                lambda p: F.struct(
-                    p.alias("parts"),
-                    F.concat(
-                        F.slice(pairs, 1, F.greatest(i - 2, F.lit(0))),
-                        rank_at(p, i - 2),
-                        rank_at(p, i - 1),
-                        F.slice(pairs, i + 2, F.size(pairs)),
-                    ).alias("pairs"),
-                ),
-            )
-
-        return _bind(
-            F.array_min(pairs),
-            lambda low: F.when(low.isNull(), state).otherwise(_bind(F.array_position(pairs, low).cast("int"), at)),
-        )
-
-    def fold(digits: Column) -> Column:
-        length = (F.length(digits) / 2).cast("int")
-        start = F.struct(
-            F.transform(F.sequence(F.lit(1), length), lambda i: F.substring(digits, i * 2 - 1, F.lit(2))).alias("parts"),
-            F.transform(
-                F.slice(F.sequence(F.lit(1), length), F.lit(1), length - 1),
-                lambda i: ranks[F.substring(digits, i * 2 - 1, F.lit(4))],
-            ).alias("pairs"),
-        )
-        pieces = F.aggregate(F.sequence(F.lit(1), length), start, merge, lambda state: state["parts"])
-        whole = _bind(ranks[digits], lambda rank: F.when(rank.isNotNull(), F.array(rank)))
-        return F.coalesce(whole, F.transform(pieces, lambda piece: ranks[piece]))
-
-    return _bind(F.hex(F.encode(word, "UTF-8")), fold)
-
-
-def _rank_map(ranks: dict[bytes, int]) -> LiteralMap:
-    return LiteralMap({piece.hex().upper(): rank for piece, rank in ranks.items()}, "int")
-
-
-def common_words(texts: DataFrame, text_col: str, ranks: LiteralMap, share: float = COMMON_SHARE) -> LiteralMap:
-    """The ids of at most ``COMMON_WORDS`` words that a share of the texts repeats."""
-    word = F.explode(F.array_distinct(words_of(F.col(text_col)))).alias("word")
-    counts = texts.sample(share, seed=7).select(word).groupBy("word").count()
-    counts = counts.filter((F.col("count") > 1) & (F.length("word") <= COMMON_WORD_CHARS))
-    kept = counts.orderBy(F.desc("count"), "word").limit(COMMON_WORDS)
-    rows = kept.select("word", fold_word(F.col("word"), ranks).alias("ids")).collect()
-    return LiteralMap({row.word: row.ids for row in rows}, "array<int>")
+def fold_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids of one word: ranked merges folded over its bytes, the leftmost first among equal ranks."""
+    if word in ranks:
+        return [ranks[word]]
+    size = len(word)
+    ends = [*range(1, size + 1), size + 1]  # where the piece that starts here ends; past the word: none starts here
+    begins = list(range(-1, size))  # where the piece that ends here starts
+    pairs = [(ranks[word[i : i + 2]], i, i + 2) for i in range(size - 1) if word[i : i + 2] in ranks]
+    heapify(pairs)
+    while pairs:
+        _, start, end = heappop(pairs)
+        middle = ends[start]
+        if middle >= end or ends[middle] != end:
+            continue  # one of the two has been merged with another piece
+        ends[start], ends[middle], begins[end] = end, size + 1, start
+        for a, b in ((begins[start], end), (start, ends[end])):
+            if a >= 0 and b <= size and word[a:b] in ranks:
+                heappush(pairs, (ranks[word[a:b]], a, b))
+    ids, start = [], 0
+    while start < size:
+        ids.append(ranks[word[start : ends[start]]])
+        start = ends[start]
+    return ids
+
+
+class WordEncoder:
+    """Token ids of whole texts; ``encode_word`` is asked once for each distinct word."""
+
+    def __init__(self, encode_word: Callable[[str], list[int]]):
+        self.encode_word = encode_word
+        self._forget()
+
+    def _forget(self) -> None:
+        self.place: dict[int, int] = {}
+        self.ids = np.zeros(1 << 16, dtype=np.uint32)
+        self.starts = np.zeros(1 << 16, dtype=np.int64)
+        self.filled = 0
+
+    def _remember(self, codes: list[int], words: list[str]) -> None:
+        found = [self.encode_word(word) for word in words]
+        known, ids = len(self.place), [i for word in found for i in word]
+        while self.filled + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        while known + len(words) >= len(self.starts):
+            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
+        self.ids[self.filled : self.filled + len(ids)] = ids
+        self.starts[known + 1 : known + 1 + len(words)] = self.filled + np.cumsum([len(word) for word in found])
+        self.filled += len(ids)
+        self.place.update(zip(codes, range(known, known + len(codes)), strict=True))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of every text."""
+        points, bounds = code_points(texts)
+        if not len(points):
+            return [np.zeros(0, dtype=np.uint32) for _ in texts]
+        starts = bpe_words(points, bounds)
+        ends = np.append(starts[1:], len(points))
+        codes, first, which = np.unique(run_hashes(points, starts, ends), return_index=True, return_inverse=True)
+        if len(self.place) > REMEMBERED_WORDS:
+            self._forget()
+        codes = codes.tolist()
+        new = [i for i, code in enumerate(codes) if code not in self.place]
+        if new:
+            joined = "".join(texts)
+            spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
+            self._remember([codes[i] for i in new], [joined[a:b] for a, b in spans])
+        place = np.fromiter(map(self.place.__getitem__, codes), dtype=np.int64, count=len(codes))[which]
+        begin = self.starts[place]
+        count = self.starts[place + 1] - begin
+        total = np.concatenate([[0], np.cumsum(count)])
+        ids = self.ids[np.repeat(begin - total[:-1], count) + np.arange(total[-1])]
+        cuts = total[np.searchsorted(starts, bounds)]
+        return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
 def encode(df: DataFrame, text_col: str, ranks: dict[bytes, int], ids_col: str = "ids") -> DataFrame:
@@ -169,10 +120,15 @@ def encode(df: DataFrame, text_col: str, ranks: dict[bytes, int], ids_col: str =
     are ordinary text. Other columns stay as they are, but one named ``ids_col``
     is replaced.
     """
-    rank_map = _rank_map(ranks)
-    common = common_words(df.select(text_col), text_col, rank_map)
-    ids = F.transform(words_of(F.col(text_col)), lambda w: F.coalesce(common[w], fold_word(w, rank_map)))
-    return df.withColumn(ids_col, F.flatten(ids))
+    encoder = WordEncoder(lambda word: fold_word(word.encode(), ranks))
+
+    def ids_of(texts: pa.Array) -> pa.Array:
+        found = [ids for _, run in chunks(values(texts)) for ids in encoder.encode(run)]
+        bounds = np.cumsum([0, *map(len, found)])
+        ids = np.concatenate([np.zeros(0, dtype=np.int32), *found]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
+
+    return in_small_batches(df).withColumn(ids_col, F.arrow_udf(ids_of, "array<int>")(F.col(text_col)))
 
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:

@@ -29,69 +29,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendscore.llm.bpe import VOCABULARY_FILE, read_ranks
-from spendscore.llm.textscan import bpe_words, chunks, code_points, in_small_batches, run_hashes, values
+from spendscore.llm.bpe import VOCABULARY_FILE, WordEncoder, read_ranks
+from spendscore.llm.textscan import chunks, in_small_batches, values
 from spendscore.session import materialize
 from spendscore.sources.tables import read_table
 
 SEQUENCE_LENGTH = 1024
 END_ID = 2
-#: Most words whose ids a task remembers; beyond it, it starts afresh.
-REMEMBERED_WORDS = 300_000
 #: The split pattern of the byte-level vocabularies as the tokenizer library writes it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordEncoder:
-    """Token ids of whole texts, each distinct word being encoded once."""
-
-    def __init__(self, vocabulary: str):
-        ranks = read_ranks(vocabulary)
-        self.encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._forget()
-
-    def _forget(self) -> None:
-        self.place: dict[int, int] = {}
-        self.ids = np.zeros(1 << 16, dtype=np.uint32)
-        self.starts = np.zeros(1 << 16, dtype=np.int64)
-        self.filled = 0
-
-    def _remember(self, codes: list[int], words: list[str]) -> None:
-        found = [self.encoding.encode_ordinary(word) for word in words]
-        known, ids = len(self.place), [i for word in found for i in word]
-        while self.filled + len(ids) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while known + len(words) >= len(self.starts):
-            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-        self.ids[self.filled : self.filled + len(ids)] = ids
-        self.starts[known + 1 : known + 1 + len(words)] = self.filled + np.cumsum([len(word) for word in found])
-        self.filled += len(ids)
-        self.place.update(zip(codes, range(known, known + len(codes)), strict=True))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of every text."""
-        points, bounds = code_points(texts)
-        if not len(points):
-            return [np.zeros(0, dtype=np.uint32) for _ in texts]
-        starts = bpe_words(points, bounds)
-        ends = np.append(starts[1:], len(points))
-        codes, first, which = np.unique(run_hashes(points, starts, ends), return_index=True, return_inverse=True)
-        if len(self.place) > REMEMBERED_WORDS:
-            self._forget()
-        codes = codes.tolist()
-        new = [i for i, code in enumerate(codes) if code not in self.place]
-        if new:
-            joined = "".join(texts)
-            spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
-            self._remember([codes[i] for i in new], [joined[a:b] for a, b in spans])
-        place = np.fromiter(map(self.place.__getitem__, codes), dtype=np.int64, count=len(codes))[which]
-        begin = self.starts[place]
-        count = self.starts[place + 1] - begin
-        total = np.concatenate([[0], np.cumsum(count)])
-        ids = self.ids[np.repeat(begin - total[:-1], count) + np.arange(total[-1])]
-        cuts = total[np.searchsorted(starts, bounds)]
-        return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
     """Start and length of a document's pieces: whole sequences, but the first may be shorter."""
@@ -183,7 +131,8 @@ def document_pieces(df: DataFrame, id_col: str, text_col: str, vocabulary: str,
     """Every document's pieces, numbered within their length by each task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(vocabulary), TaskContext.get().partitionId()
+        library = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=read_ranks(vocabulary), special_tokens={})
+        encoder, part = WordEncoder(library.encode_ordinary), TaskContext.get().partitionId()
         seen: dict[int, int] = defaultdict(int)
         for batch in batches:
             ids = batch.column(0).to_pylist()
