@@ -24,6 +24,7 @@ RAW_TABLES = [
     "health_facilities",
     "health_professionals",
     "national_expenditure",
+    "unit_regions",
 ]
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import run_duckdb
 from helpers import assert_same_rows
-from spendscore.plans import extracts, gold, national, quality, reports, silver
+from spendscore.plans import extracts, gold, national, quality, regions, reports, silver
 
 CASES = {
     "silver_master": (silver.master_from_dir, silver.SILVER_MASTER_SQL),
@@ -42,6 +42,9 @@ CASES = {
     "facility_slice_2019": (national.facility_slice_2019, national.FACILITY_SLICE_2019_SQL),
     "professionals_period_mean": (national.professionals_period_mean, national.PROFESSIONALS_PERIOD_MEAN_SQL),
     "national_expenditure_long": (national.national_expenditure_long, national.NATIONAL_EXPENDITURE_LONG_SQL),
+    "facility_ownership_mix": (national.facility_ownership_mix, national.FACILITY_OWNERSHIP_MIX_SQL),
+    "expenditure_shares": (national.expenditure_shares, national.EXPENDITURE_SHARES_SQL),
+    "efficiency_by_region": (regions.efficiency_by_region, regions.EFFICIENCY_BY_REGION_SQL),
 }
 
 
