@@ -7,12 +7,14 @@ in edit distance, not just in vocabulary. Texts that agree on any of several
 sketches are candidates.
 
 A bucket of candidates may be large. Its members are compared by short
-signatures, in tiles of bounded size, and only the links of a maximum spanning
-forest go on: if two texts are joined by similar pairs, they are joined by links
-of the forest that are at least as similar. Those links are verified by an
-alignment of the k-mers inside the band that the similarity allows, and the
-connected components of the verified links are the classes. Equal texts are one
-node all along.
+signatures, in tiles of bounded size, and the links of a maximum spanning forest
+go on first. They are verified by an alignment of the k-mers inside the band that
+the similarity allows, and the connected components of the verified links are the
+first classes. Signatures only estimate the similarity, so a link that fails may
+have taken the place of a true one. Where a tree of the forest still spans several
+classes, all pairs of its texts between different classes are therefore compared
+by their k-mers, and those that align join their classes. Equal texts are one node
+all along.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscore.llm.components import components
@@ -41,6 +43,9 @@ SIGNATURE = 128
 MARGIN = 0.12
 #: Most members of a bucket that are compared in one tile.
 TILE = 2048
+#: The same where whole k-mer sequences are compared, and most bytes of such sequences.
+POOL = 1024
+POOL_BYTES = 32 << 20
 #: Most ids that are sent to every task to pick out rows; more are joined by shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -112,17 +117,23 @@ def _resemblance(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     return ((one == many) & (many != 0)).sum(axis=1) / np.maximum(filled, 1)
 
 
-def spanning_links(signatures: np.ndarray, least: float) -> list[tuple[int, int]]:
-    """The links of a maximum spanning forest over all pairs that resemble each other by ``least``."""
+def spanning_links(signatures: np.ndarray, least: float) -> list[tuple[int, int, int]]:
+    """The links of a maximum spanning forest over all pairs that resemble each other by ``least``.
+
+    Each is the place of a text in the tree, that of the text it adds, and the
+    tree's number. Links of a tree follow each other.
+    """
     left = np.arange(1, len(signatures))
-    best, nearest, at, links = np.full(len(left), -1.0), np.zeros(len(left), dtype=np.int64), 0, []
+    best, nearest, at, tree, links = np.full(len(left), -1.0), np.zeros(len(left), dtype=np.int64), 0, 0, []
     while len(left):
         now = _resemblance(signatures[at], signatures[left])
         nearer = now > best
         best[nearer], nearest[nearer] = now[nearer], at
         k = int(best.argmax())
         if best[k] >= least:
-            links.append((int(nearest[k]), int(left[k])))
+            links.append((int(nearest[k]), int(left[k]), tree))
+        else:
+            tree += 1
         at = int(left[k])
         left, best, nearest = np.delete(left, k), np.delete(best, k), np.delete(nearest, k)
     return links
@@ -146,8 +157,24 @@ def _features(texts: DataFrame) -> DataFrame:
     return in_small_batches(texts).mapInArrow(run, "id long, digest binary, keys array<long>, signature binary")
 
 
+def _pools(ids: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """For each link of a forest, a number that stands for the set of texts in its tree; 0 for a tree of two."""
+    first = np.concatenate([[True], found[1:, 2] != found[:-1, 2]])
+    hashes = mix(ids.astype(np.uint64))
+    added = hashes[found[:, 1]] + np.where(first, hashes[found[:, 0]], np.uint64(0))
+    starts = np.flatnonzero(first)
+    links = np.diff(np.append(starts, len(found)))
+    return np.repeat(np.where(links > 1, np.add.reduceat(added, starts), np.uint64(0)), links).view(np.int64)
+
+
+def _tiles(node: Column, parts: Column) -> Column:
+    """The tiles that a node belongs to when a group is cut into ``parts`` and every two parts meet in one."""
+    own = F.pmod(F.xxhash64(node), parts).cast("int")
+    return F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.struct(F.least(own, other), F.greatest(own, other)))
+
+
 def _candidates(members: DataFrame) -> DataFrame:
-    """Links (a, b) within each group of (key, tile), whose rows come one after the other."""
+    """Links (a, b) within each group of (key, tile), whose rows come one after the other, and the pool of their tree."""
 
     def links(ids: np.ndarray, groups: np.ndarray, signatures: np.ndarray) -> pd.DataFrame:
         cuts = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1], [True]]))
@@ -156,15 +183,16 @@ def _candidates(members: DataFrame) -> DataFrame:
         filled = ((signatures[pairs] | signatures[pairs + 1]) != 0).sum(axis=1)
         same = ((signatures[pairs] == signatures[pairs + 1]) & (signatures[pairs] != 0)).sum(axis=1)
         pairs = pairs[same >= (LEAST_SIMILARITY - MARGIN) * filled]
-        a, b = [ids[pairs]], [ids[pairs + 1]]
+        a, b, pools = [ids[pairs]], [ids[pairs + 1]], [np.zeros(len(pairs), dtype=np.int64)]
         for start, n in zip(cuts[:-1][size > 2].tolist(), size[size > 2].tolist(), strict=True):
             found = spanning_links(signatures[start : start + n], LEAST_SIMILARITY - MARGIN)
             if found:
-                i, j = np.array(found).T + start
-                a.append(ids[i])
-                b.append(ids[j])
+                own, forest = ids[start : start + n], np.array(found)
+                a.append(own[forest[:, 0]])
+                b.append(own[forest[:, 1]])
+                pools.append(_pools(own, forest))
         a, b = np.concatenate(a), np.concatenate(b)
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "pool": np.concatenate(pools)}).drop_duplicates()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -185,7 +213,7 @@ def _candidates(members: DataFrame) -> DataFrame:
         return links(rows["id"].to_numpy(), rows["tile"].to_numpy(), signatures)
 
     laid = members.repartition("tile").sortWithinPartitions("tile", "id")
-    return laid.mapInPandas(run, "a long, b long").distinct()
+    return laid.mapInPandas(run, "a long, b long, pool long").distinct()
 
 
 def alignment_similarity(a: np.ndarray, b: np.ndarray, least: float = LEAST_SIMILARITY) -> float:
@@ -214,8 +242,29 @@ def alignment_similarity(a: np.ndarray, b: np.ndarray, least: float = LEAST_SIMI
     return aligned / max(total - aligned, 1)
 
 
-def _verified(links: DataFrame, texts: DataFrame) -> DataFrame:
-    """The links (a, b) whose texts align by the least similarity."""
+def joining_links(sequences: list[np.ndarray], classes: np.ndarray) -> list[tuple[int, int]]:
+    """Links of aligned sequences that join all classes with such a pair between them."""
+    root = np.unique(classes, return_inverse=True)[1]
+    lengths = np.array([len(x) for x in sequences])
+    starts = np.cumsum(lengths) - lengths
+    codes = np.unique(np.concatenate(sequences), return_inverse=True)[1]
+    held, links = np.zeros(codes.max() + 1, dtype=np.uint8), []
+    # Of two texts in different classes, one at least is outside the largest.
+    for i in np.flatnonzero(root != np.bincount(root).argmax()).tolist():
+        own = codes[starts[i] : starts[i] + lengths[i]]
+        held[own] = 1
+        common = np.add.reduceat(held[codes], starts, dtype=np.int64)
+        held[own] = 0
+        enough = common >= LEAST_SIMILARITY * (lengths + lengths[i]) / (1 + LEAST_SIMILARITY) - 1e-9
+        for j in np.flatnonzero(enough & (root != root[i])).tolist():
+            if root[j] != root[i] and alignment_similarity(sequences[i], sequences[j]) >= LEAST_SIMILARITY:
+                links.append((i, j))
+                root[root == root[j]] = root[i]
+    return links
+
+
+def _sequences(links: DataFrame, texts: DataFrame) -> DataFrame:
+    """The k-mers (id, kmers) of all texts that have a link."""
 
     def kmers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -226,17 +275,43 @@ def _verified(links: DataFrame, texts: DataFrame) -> DataFrame:
                 columns = [short[i:j][np.sort(at)].tobytes() for (_, at), i, j in zip(rows, cuts[:-1], cuts[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)), pa.array(columns, pa.binary())], ["id", "kmers"])
 
+    ends = materialize(links.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    ends = F.broadcast(ends) if ends.count() <= BROADCAST_IDS else ends
+    return materialize(texts.join(ends, "id", "left_semi").mapInArrow(kmers, "id long, kmers binary"))
+
+
+def _verified(links: DataFrame, sequences: DataFrame) -> DataFrame:
+    """The links (a, b) whose texts align by the least similarity."""
+
     def align(a: pd.Series, b: pd.Series) -> pd.Series:
         pairs = zip(a, b, strict=True)
         return pd.Series([alignment_similarity(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) for x, y in pairs], dtype=float)
 
-    ends = materialize(links.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    ends = F.broadcast(ends) if ends.count() <= BROADCAST_IDS else ends
-    sequences = materialize(texts.join(ends, "id", "left_semi").mapInArrow(kmers, "id long, kmers binary"))
     both = links.join(sequences.toDF("a", "kmers_a"), "a").join(sequences.toDF("b", "kmers_b"), "b")
     return both.filter(F.pandas_udf(align, "double")("kmers_a", "kmers_b") >= LEAST_SIMILARITY).select("a", "b")
 
 
+def _displaced(links: DataFrame, classes: DataFrame, sequences: DataFrame) -> DataFrame:
+    """Links (a, b) that join the classes (id, component) which a pool still spans, wherever two of its texts align."""
+    members = links.filter("pool <> 0").select("pool", F.explode(F.array("a", "b")).alias("id")).distinct()
+    members = members.join(classes, "id", "left").select("pool", "id", F.coalesce("component", "id").alias("class"))
+    members = materialize(members.join(sequences.select("id", F.octet_length("kmers").alias("bytes")), "id"))
+    pools = members.groupBy("pool").agg(
+        F.count(F.lit(1)).alias("count"), F.sum("bytes").alias("bytes"), F.min("class").alias("low"), F.max("class").alias("high")
+    )
+    parts = F.ceil(F.greatest(F.col("count") / POOL, F.col("bytes") / POOL_BYTES)).cast("int")
+    spread = pools.filter("low < high").select("pool", parts.alias("parts"))
+    met = members.drop("bytes").join(spread, "pool").select("pool", "id", "class", F.explode(_tiles(F.col("id"), F.col("parts"))).alias("pair"))
+
+    def join(group: pd.DataFrame) -> pd.DataFrame:
+        found = joining_links([np.frombuffer(x, np.uint32) for x in group["kmers"]], group["class"].to_numpy())
+        i, j = np.array(found, dtype=np.int64).reshape(-1, 2).T
+        ids = group["id"].to_numpy()
+        return pd.DataFrame({"a": ids[i], "b": ids[j]})
+
+    return met.join(sequences, "id").groupBy("pool", "pair").applyInPandas(join, "a long, b long")
+
+
 def classify_documents(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One row per row of ``df`` with an id: doc_id, class_id, whether it is ``kept``, and how many have its text.
 
@@ -254,12 +329,14 @@ def classify_documents(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     sizes = keyed.groupBy("key").count().filter("count > 1")
     # Large buckets are compared in tiles: every two parts of the bucket meet in one.
     parts = F.ceil(F.col("count") / TILE).cast("int")
-    own = F.pmod(F.xxhash64("id"), parts).cast("int")
-    tiles = F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.struct(F.least(own, other), F.greatest(own, other)))
-    members = keyed.join(sizes, "key").select("id", "key", F.explode(tiles).alias("pair"))
+    members = keyed.join(sizes, "key").select("id", "key", F.explode(_tiles(F.col("id"), parts)).alias("pair"))
     members = members.select("id", F.xxhash64("key", "pair").alias("tile"))
     links = materialize(_candidates(members.join(nodes.select("id", "signature"), "id")))
-    classes = components(_verified(links, texts)).toDF("id", "component")
+    sequences = _sequences(links, texts)
+    classes = components(_verified(links.select("a", "b").distinct(), sequences)).toDF("id", "component")
+    displaced = materialize(_displaced(links, classes, sequences))
+    if not displaced.isEmpty():
+        classes = components(classes.union(displaced)).toDF("id", "component")
     named = nodes.select("digest", "copies", "id").join(classes, "id", "left")
     named = named.select("digest", "copies", F.coalesce("component", "id").alias("class_id"))
     rows = features.select(F.col("id").alias("doc_id"), "digest").join(named, "digest")
