@@ -9,6 +9,10 @@ For each document these are multiplied and normalised:
   address suffix, and suffixes towards the whole corpus, so that a host with few
   documents hardly moves the result. Grouped sums over all documents give the
   priors.
+
+A text may be in none of the known languages. They compete with one more class,
+whose likelihood lies halfway between that of held-out texts in the language that
+fits best and that of the same texts with their letters in random order.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ from spendscore.sources.tables import read_table
 TRAINING_ROWS = 4000
 #: Fewest of them that a language needs.
 LANGUAGE_ROWS = 5
+#: Every so many texts one is held out of the model, and so many at most are scored for a language's least likelihood.
+HELD_OUT, SCORED = 5, 50
 BUCKETS = 1 << 16
 #: A text counts as this many independent sequences at most, since neighbours overlap.
 TEXT_WEIGHT = 100
@@ -54,20 +60,45 @@ def _sequences(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return (codes * np.uint32(2654435761)) >> np.uint32(16), counted, letters, bounds
 
 
+def _shuffled(text: str, rng: np.random.Generator) -> str:
+    """The text with its letters in random order, and all else in place."""
+    signs = np.array(list(text))
+    places = np.flatnonzero([sign.isalpha() for sign in text])
+    signs[places] = signs[rng.permutation(places)]
+    return "".join(signs)
+
+
 class TextModel:
-    """Log-probabilities of letter sequences in each language."""
+    """Log-probabilities of letter sequences in each language, and the least of a text on average (``floors``)."""
 
     def __init__(self, texts: list[str], languages: list[str]):
-        self.languages = sorted({x for x in set(languages) if languages.count(x) >= LANGUAGE_ROWS})
-        counts = np.full((len(self.languages), BUCKETS), 0.5)
+        labelled: dict[str, list[str]] = {}
         for text, language in zip(texts, languages, strict=True):
-            if language in self.languages:
+            labelled.setdefault(language, []).append(text)
+        labelled = {language: own for language, own in sorted(labelled.items()) if len(own) >= LANGUAGE_ROWS}
+        self.languages = list(labelled)
+        counts = np.full((len(self.languages), BUCKETS), 0.5)
+        for row, own in zip(counts, labelled.values(), strict=True):
+            for text in (text for i, text in enumerate(own) if i % HELD_OUT):
                 buckets, counted, *_ = _sequences([text])
-                counts[self.languages.index(language)] += np.bincount(buckets[counted], minlength=BUCKETS)
+                row += np.bincount(buckets[counted], minlength=BUCKETS)
         self.weights = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+        rng = np.random.default_rng(5)
+        self.floors = np.array([self._floor(w, own[::HELD_OUT][:SCORED], rng) for w, own in zip(self.weights, labelled.values(), strict=True)])
+
+    @staticmethod
+    def _floor(weights: np.ndarray, texts: list[str], rng: np.random.Generator) -> float:
+        def typical(texts: list[str]) -> float:
+            scored = [weights[buckets[counted]].mean() for buckets, counted, *_ in (_sequences([x]) for x in texts) if counted.any()]
+            return float(np.median(scored)) if scored else float(weights.min())
+
+        return (typical(texts) + typical([_shuffled(text, rng) for text in texts])) / 2
 
     def probabilities(self, texts: pd.Series) -> pd.Series:
-        """Each text's probability of every language, all being equally likely before; None without letters."""
+        """Each text's probability of every language and, last, of none of them, all being equally likely before.
+
+        None without letters.
+        """
         out: list[list[float] | None] = []
         for _, run in chunks(texts):
             buckets, counted, letters, bounds = _sequences(run)
@@ -76,7 +107,9 @@ class TextModel:
                 return np.diff(np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])[bounds])
 
             scores = np.stack([by_text(np.where(counted, weights[buckets], 0)) for weights in self.weights], axis=1)
-            scores *= np.minimum(1, TEXT_WEIGHT / np.maximum(by_text(counted), 1))[:, None]
+            number = by_text(counted)
+            scores = np.column_stack([scores, self.floors[scores.argmax(axis=1)] * number])
+            scores *= np.minimum(1, TEXT_WEIGHT / np.maximum(number, 1))[:, None]
             scores = np.exp(scores - scores.max(axis=1, keepdims=True))
             scores /= scores.sum(axis=1, keepdims=True)
             out += [row if n else None for row, n in zip(scores.tolist(), by_text(letters), strict=True)]
@@ -93,7 +126,7 @@ def fit_text_model(labelled: DataFrame, text_col: str, language_col: str, rows:
 
 
 def host_priors(scored: DataFrame, languages: int) -> DataFrame:
-    """The smoothed prior of every (suffix, host): column ``prior``, an array with one number per language."""
+    """The smoothed prior of every (suffix, host): column ``prior``, an array with one number per class of ``mass``."""
 
     def summed(df: DataFrame, *keys: str) -> DataFrame:
         sums = F.array(*[F.sum(F.get("mass", F.lit(i))) for i in range(languages)])
@@ -117,8 +150,8 @@ def identify_language(
 ) -> DataFrame:
     """``df`` with columns ``language``, ``probability`` and ``accepted``.
 
-    A text without any letter (NULL and empty ones too) has no language and is not
-    accepted. NULL as declared language, suffix or host is no evidence: such rows
+    A text without any letter (NULL and empty ones too) or in none of the model's
+    languages has no language and is not accepted. NULL as declared language, suffix or host is no evidence: such rows
     share one host. Columns of ``df`` with these three names are replaced.
     """
     columns = [c for c in df.columns if c not in ("language", "probability", "accepted")]
@@ -127,17 +160,18 @@ def identify_language(
     probabilities = F.pandas_udf(model.probabilities, "array<double>")
     keys = [F.coalesce(suffix, F.lit("")).alias("suffix"), F.coalesce(host, F.lit("")).alias("host")]
     scored = in_small_batches(df).select(*keys, probabilities(text).alias("mass"))
-    priors = materialize(host_priors(scored, len(model.languages)))
+    names = F.array(*[F.lit(x) for x in model.languages])
+    languages = F.array(*[F.lit(x) for x in model.languages], F.lit(None).cast("string"))  # the last stands for all others
+    priors = materialize(host_priors(scored, len(model.languages) + 1))
     small = priors.count() <= BROADCAST_HOSTS
-    languages = F.array(*[F.lit(x) for x in model.languages])
-    wrong = (1 - DECLARED_RIGHT) / max(len(model.languages) - 1, 1)
-    known = F.array_contains(languages, declared)
+    wrong = (1 - DECLARED_RIGHT) / len(model.languages)
+    known = F.array_contains(names, declared)
     stated = F.transform(languages, lambda x: F.when(known & (x == declared), DECLARED_RIGHT).when(known, wrong).otherwise(1.0))
     rows = df.select(
         F.struct(*[F.col(c) for c in columns]).alias("row"), *keys, probabilities(text).alias("mass"), stated.alias("stated")
     )
     rows = rows.join(F.broadcast(priors) if small else priors, ["suffix", "host"], "left")
-    even = F.array_repeat(F.lit(1.0), len(model.languages))
+    even = F.array_repeat(F.lit(1.0), len(model.languages) + 1)
     fused = F.zip_with(F.zip_with("mass", "stated", lambda a, b: a * b), F.coalesce("prior", even), lambda a, b: a * b)
     rows = rows.select("row", fused.alias("fused"))
     best = F.array_max("fused")
@@ -147,7 +181,7 @@ def identify_language(
         F.get(languages, (F.array_position("fused", best) - 1).cast("int")).alias("language"),
         F.coalesce(probability, F.lit(0.0)).alias("probability"),
     )
-    return rows.withColumn("accepted", F.col("probability") >= LEAST_PROBABILITY)
+    return rows.withColumn("accepted", F.col("language").isNotNull() & (F.col("probability") >= LEAST_PROBABILITY))
 
 
 def identify_documents(docs: DataFrame) -> DataFrame:
