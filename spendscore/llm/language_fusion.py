@@ -26,9 +26,10 @@ from spendscore.llm.textscan import LETTER, chunks, classes, code_points, in_sma
 from spendscore.session import materialize
 from spendscore.sources.tables import read_table
 
-#: Most labelled documents that the text model is fitted on.
+#: About how many labelled texts the model is fitted on, and how many a language gets however many languages there are.
 TRAINING_ROWS = 4000
-#: Fewest of them that a language needs.
+LANGUAGE_SHARE = 50
+#: Fewest different texts that a language needs.
 LANGUAGE_ROWS = 5
 #: Every so many texts one is held out of the model, and so many at most are scored for a language's least likelihood.
 HELD_OUT, SCORED = 5, 50
@@ -117,11 +118,21 @@ class TextModel:
 
 
 def fit_text_model(labelled: DataFrame, text_col: str, language_col: str, rows: int = TRAINING_ROWS) -> TextModel:
-    """A model fitted on at most ``rows`` rows with a language, spread evenly over the table."""
+    """A model fitted on about ``rows`` different texts with a language, as many of each language as far as there are.
+
+    Rows are counted by language first, so that a rare language is in the model however large the table is.
+    """
     known = labelled.select(F.col(text_col).alias("text"), F.col(language_col).alias("language")).dropna()
-    share = min(1.0, rows / max(known.select("language").count(), 1))
+    known = known.withColumn("hash", F.xxhash64("text"))
+    seen = known.groupBy("language").agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("hash").alias("texts"))
+    seen = seen.filter(F.col("rows") >= LANGUAGE_ROWS).collect()
+    if not seen:
+        return TextModel([], [])
+    each = max(rows // len(seen), LANGUAGE_SHARE)
     # A choice by hash is the same in every run.
-    picked = known.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1).limit(rows).collect()
+    limits = F.create_map(*[F.lit(x) for row in seen for x in (row.language, int(min(1.0, each / max(row.texts, 1)) * (1 << 20)) + 1)])
+    picked = known.filter(F.pmod("hash", F.lit(1 << 20)) < F.try_element_at(limits, F.col("language")))
+    picked = sorted(picked.dropDuplicates(["language", "hash"]).collect(), key=lambda row: (row.language, row.hash))
     return TextModel([row.text for row in picked], [row.language for row in picked])
 
 
