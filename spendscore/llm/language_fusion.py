@@ -201,7 +201,31 @@ def identify_documents(docs: DataFrame) -> DataFrame:
     return identify_language(docs, model, F.col("text"), F.col("lang"), F.lit(None).cast("string"), F.col("source"))
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every document, how sure it is, and whether the document is accepted."""
-    found = identify_documents(read_table(spark, data_dir, "documents"))
-    return found.select("doc_id", "language", "probability", "accepted")
+def page_evidence(html: Column, url: Column) -> dict[str, Column]:
+    """A web page's text, the language that its markup declares, and its host with the address suffix; NULL where missing."""
+
+    def found(column: Column, pattern: str) -> Column:
+        return F.nullif(F.lower(F.regexp_extract(column, pattern, 1)), F.lit(""))
+
+    host = found(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)")
+    return {
+        "text": F.regexp_replace(html, r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>|<[^>]*>", " "),
+        "declared": found(html, r"(?is)<html\b[^>]*?\s(?:xml:)?lang\s*=\s*[\"']?\s*([a-z]+)"),
+        "suffix": found(host, r"\.([a-z][a-z0-9-]*)\.?$"),
+        "host": host,
+    }
+
+
+def identify_pages(pages: DataFrame, model: TextModel) -> DataFrame:
+    """``identify_language`` for the columns ``html`` and ``url`` of web pages."""
+    return identify_language(pages, model, **page_evidence(F.col("html"), F.col("url")))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, how sure it is, and whether the page is accepted.
+
+    The text model is fitted on the labelled documents, so the pages' own declarations are evidence apart from it.
+    """
+    model = fit_text_model(read_table(spark, data_dir, "documents"), "text", "lang")
+    found = identify_pages(read_table(spark, data_dir, "pages"), model)
+    return found.select("page_id", "language", "probability", "accepted")
