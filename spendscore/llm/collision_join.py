@@ -7,8 +7,8 @@ projections, holds its collisions there; pairs that collide on enough lines are
 verified by their cosine. The width of the windows and the number of lines are
 set so that a pair at the threshold is missed about once in a million.
 
-Vectors are dealt out by label and in the order of the first line, in blocks of
-fixed size. Two blocks meet in one task only if a window reaches from one into
+Vectors are dealt out by label and length and in the order of the first line, in
+blocks of fixed size. Two blocks meet in one task only if a window reaches from one into
 the other. A task counts the links of its vectors and reports those that hold a
 component together, so that the pairs of a dense group are never listed.
 """
@@ -101,35 +101,32 @@ def link_vectors(df: DataFrame, id_col: str, vector_col: str, label_col: str, co
     vectors = df.select(
         F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).cast("array<double>").alias("vector")
     ).filter(F.col("id").isNotNull() & F.col("label").isNotNull() & usable(F.col("vector")))
-    size = vectors.agg(F.max(F.size("vector"))).first()[0]
-    line = F.array(*[F.lit(float(x)) for x in _lines(size or 1)[:, 0]])
+    vectors = vectors.withColumn("size", F.size("vector"))  # vectors of other lengths can't be compared
+    longest = vectors.agg(F.max("size")).first()[0]
+    # The line of a shorter vector is the beginning of that of a longer one.
+    line = F.slice(F.array(*[F.lit(float(x)) for x in _lines(longest or 1)[:, 0]]), F.lit(1), F.col("size"))
 
     def dot(a: Column | str, b: Column | str) -> Column:
         return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
 
     vectors = materialize(vectors.withColumn("at", dot("vector", line) / F.sqrt(dot("vector", "vector"))))
-    ranked = rank_within(vectors, ["label"], [F.col("at"), F.col("id")], "place")
+    ranked = rank_within(vectors, ["label", "size"], [F.col("at"), F.col("id")], "place")
     blocks = materialize(ranked.withColumn("block", ((F.col("place") - 1) / BLOCK).cast("int")).drop("place"))
-    ends = blocks.groupBy("label", "block").agg(F.min("at").alias("low"), F.max("at").alias("high"))
-    others = ends.toDF("label", "other", "other_low", "other_high")
+    ends = blocks.groupBy("label", "size", "block").agg(F.min("at").alias("low"), F.max("at").alias("high"))
+    others = ends.toDF("label", "size", "other", "other_low", "other_high")
     reach = F.col("other_low") - F.col("high") <= _half_width(cosine, FIRST_WINDOW)
-    pairs = ends.join(others, "label").filter((F.col("block") <= F.col("other")) & reach).select("label", "block", "other")
+    pairs = ends.join(others, ["label", "size"]).filter((F.col("block") <= F.col("other")) & reach).select("label", "size", "block", "other")
     sides = F.when(F.col("block") == F.col("other"), F.array(F.col("block"))).otherwise(F.array("block", "other"))
-    wanted = pairs.select("label", F.col("block").alias("left"), F.col("other").alias("right"), F.explode(sides).alias("block"))
-    meeting = blocks.join(wanted, ["label", "block"]).select("label", "left", "right", "block", "id", "vector")
+    wanted = pairs.select("label", "size", F.col("block").alias("left"), F.col("other").alias("right"), F.explode(sides).alias("block"))
+    meeting = blocks.join(wanted, ["label", "size", "block"]).select("label", "size", "left", "right", "block", "id", "vector")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         left, right = group["left"].iloc[0], group["right"].iloc[0]
-        parts = []
-        for _, rows in group.groupby(group["vector"].map(len)):  # vectors of other lengths can't be compared
-            block = rows["block"].to_numpy()
-            vectors = np.array(rows["vector"].tolist(), dtype=np.float64)
-            places = np.flatnonzero(block == left), np.flatnonzero(block == right)
-            if len(places[0]) and len(places[1]):
-                parts.append(_linked(rows["id"].to_numpy(), vectors, *places, cosine))
-        return pd.concat(parts) if parts else pd.DataFrame({"id": [], "links": [], "root": []}, dtype="int64")
-
-    return meeting.groupBy("label", "left", "right").applyInPandas(compare, "id long, links long, root long")
+        block = group["block"].to_numpy()
+        vectors = np.array(group["vector"].tolist(), dtype=np.float64)
+        return _linked(group["id"].to_numpy(), vectors, np.flatnonzero(block == left), np.flatnonzero(block == right), cosine)
+
+    return meeting.groupBy("label", "size", "left", "right").applyInPandas(compare, "id long, links long, root long")
 
 
 def near_duplicate_vectors(df: DataFrame, id_col: str, vector_col: str, label_col: str, cosine: float = LEAST_COSINE) -> DataFrame:

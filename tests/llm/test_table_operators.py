@@ -45,6 +45,13 @@ def test_vector_links_match_all_pairs(spark, monkeypatch):
     assert all(out[i].kept and out[i].n_links == 0 for i in range(len(vectors), len(vectors) + 6))
 
 
+def test_a_longer_vector_leaves_the_links_of_others(spark):
+    vectors = [[1.0, 2.0, 3.0], [1.0, 2.0, 3.01], [1.0, 2.0, 3.0, 4.0], [1.0, 2.0, 3.0], [1.0, 2.0, 3.01]]
+    df = _vectors(spark, vectors, [1, 1, 1, 2, 2])
+    out = collision_join.near_duplicate_vectors(df, "id", "vector", "label").collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in out} == {0: (1, 0), 1: (1, 0), 2: (0, 2), 3: (1, 3), 4: (1, 3)}
+
+
 def test_search_recall_and_order(spark, monkeypatch):
     monkeypatch.setattr(hnsw, "SHARD_ROWS", 400)
     rng = np.random.default_rng(2)
