@@ -6,7 +6,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendscore.plans import bronze, extracts, gold, national, quality, regions, reports, sensitivity, silver
+from spendscore.plans import (
+    bronze,
+    budget_book,
+    compare,
+    extracts,
+    gold,
+    national,
+    panel,
+    quality,
+    regions,
+    reports,
+    sensitivity,
+    silver,
+)
 from spendscore.streaming import allocation_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -19,8 +32,10 @@ JOBS: dict[str, Job] = {
     "fragment_quarantine": extracts.fragment_quarantine,
     "repeated_page_extracts": extracts.repeated_page_extracts,
     "breakdown_split": extracts.breakdown_split,
+    "unit_budget_book": budget_book.unit_budget_book,
     # layers
     "bronze_ingest": bronze.bronze_ingest,
+    "csv_source_load": bronze.csv_source_load,
     "silver_master": silver.silver_master,
     "silver_master_compact": silver.silver_master_compact,
     "budget_parsed": silver.budget_parsed,
@@ -53,6 +68,13 @@ JOBS: dict[str, Job] = {
     "quadrant_counts": reports.quadrant_counts,
     "efficiency_sensitivity": sensitivity.efficiency_sensitivity,
     "efficiency_by_region": regions.efficiency_by_region,
+    # comparisons and years
+    "frontier_benchmark": compare.frontier_benchmark,
+    "spending_inequality": compare.spending_inequality,
+    "outcome_drivers": compare.outcome_drivers,
+    "shortage_diagnosis": compare.shortage_diagnosis,
+    "efficiency_panel": panel.efficiency_panel,
+    "efficiency_forecast": panel.efficiency_forecast,
     # quality
     "distinct_key_counts": quality.distinct_key_counts,
     "approx_distinct_units": quality.approx_distinct_units,

@@ -1,4 +1,4 @@
-"""Distributed row numbering: global ranks and ranks within groups, large ones included.
+"""Work in a global order: ranks, ranks within groups, running totals and medians.
 
 ``row_number()`` over an unpartitioned window sends every row to one task. Here
 the rows are range-partitioned on the full sort order instead (Spark samples
@@ -145,6 +145,64 @@ def number_within(
     )
 
 
+# How the parts of a running value are put together, and the value before the first row.
+_COMBINE = {
+    "sum": (F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))),
+    "min": (F.min, F.least),
+    "max": (F.max, F.greatest),
+}
+
+
+def before_each(
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column],
+    values: dict[str, tuple[str, str]],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Append running values over the rows that come before each row in ``order``, within its group.
+
+    ``values`` maps a new column to ("sum", "min" or "max", column). Before a
+    group's first row a sum is 0 and the others are NULL; NULL values are skipped.
+    Groups may be of any size: rows are laid out by range, every partition runs on
+    its own, and what the partitions before it hold is added from a summary with
+    at most one row per partition and group.
+    """
+    laid = _laid_out(df, [F.col(g).asc_nulls_last() for g in groups] + list(order), partitions)
+    laid = laid.withColumn(_PART, _part_of(F.col(_POS)))
+    totals = laid.groupBy(_PART, *groups).agg(*[_COMBINE[how][0](c).alias(f"__t_{out}") for out, (how, c) in values.items()])
+    before = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = totals.select(
+        F.col(_PART).alias("__e_part"),
+        *[F.col(g).alias(f"__e_{g}") for g in groups],
+        *[_COMBINE[how][0](f"__t_{out}").over(before).alias(f"__t_{out}") for out, (how, _) in values.items()],
+    )
+    here = Window.partitionBy(_PART, *groups).orderBy(_POS).rowsBetween(Window.unboundedPreceding, -1)
+    own = laid.withColumns({f"__o_{out}": _COMBINE[how][0](c).over(here) for out, (how, c) in values.items()})
+    cond = F.col(_PART) == F.col("__e_part")
+    for g in groups:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"__e_{g}"))
+    small = earlier.count() <= BROADCAST_SUMMARY_ROWS
+    joined = own.join(F.broadcast(earlier) if small else earlier, cond)
+    found = [_COMBINE[how][1](F.col(f"__t_{out}"), F.col(f"__o_{out}")).alias(out) for out, (how, _) in values.items()]
+    return joined.select(*df.columns, *found)
+
+
+def exact_median(df: DataFrame, column: str) -> float | None:
+    """The exact median of the non-NULL values, the mean of the middle two for an even number; None without values.
+
+    Equal values are counted together first, so no partition has to hold them all.
+    """
+    counts = df.filter(F.col(column).isNotNull()).groupBy(F.col(column).cast("double").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    placed = before_each(counts, [], [F.col("value").asc()], {"before": ("sum", "n")})
+    rows = placed.agg(F.max(F.col("before") + F.col("n"))).first()[0]
+    if not rows:
+        return None
+    low, high = (rows - 1) // 2, rows // 2
+    middle = placed.filter((F.col("before") <= high) & (F.col("before") + F.col("n") > low)).agg(F.min("value"), F.max("value")).first()
+    return (middle[0] + middle[1]) / 2
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``; planned as a per-partition top-k, then a merge."""
     return df.orderBy(*order).limit(k)

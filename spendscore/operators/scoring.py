@@ -78,11 +78,11 @@ def scaled(value: Column, lo: Column, hi: Column) -> Column:
     return F.try_divide(value - lo, hi - lo)
 
 
-def min_max_scale(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Append ``out = norm(in)`` for each ``in -> out``; bounds over all of ``df``'s rows."""
+def min_max_scale(df: DataFrame, columns: dict[str, str], within: Column | None = None) -> DataFrame:
+    """Append ``out = norm(in)`` for each ``in -> out``; bounds over all of ``df``'s rows, or those ``within``."""
     exprs = {}
     for src, out in columns.items():
-        lo, hi = bounds(df, src)
+        lo, hi = bounds(df if within is None else df.filter(within), src)
         exprs[out] = scaled(F.col(src), lo, hi)
     return df.withColumns(exprs)
 
@@ -100,15 +100,17 @@ def composite(scores: Sequence[Column], weights: Sequence[float] | None = None)
     return F.try_divide(total, F.lit(float(sum(weights))))
 
 
-def score_units(df: DataFrame, spec: ScoreSpec = ScoreSpec()) -> DataFrame:
+def score_units(df: DataFrame, spec: ScoreSpec = ScoreSpec(), within: Column | None = None) -> DataFrame:
     """Append the ten score columns of ``spec`` to ``df`` (one row in, one row out).
 
     Bounds of every input come from all rows, incomplete ones included; the
-    bounds of ``cost_efficiency`` come from the rows it is defined on.
+    bounds of ``cost_efficiency`` come from the rows it is defined on. With
+    ``within``, only rows that it holds for set bounds; all others are measured by
+    them and may fall outside.
     """
     norms = {spec.cost: spec.cost_norm}
     norms.update({o.column: o.norm for o in spec.outcomes})
-    normed = min_max_scale(df, norms)
+    normed = min_max_scale(df, norms, within)
     scores = {}
     for o in spec.outcomes:
         scores[o.score] = (F.lit(1.0) - F.col(o.norm)) if o.lower_is_better else F.col(o.norm)
@@ -118,7 +120,7 @@ def score_units(df: DataFrame, spec: ScoreSpec = ScoreSpec()) -> DataFrame:
         spec.efficiency,
         F.try_divide(F.col(spec.outcome_score), F.col(spec.cost_norm) + F.lit(float(spec.epsilon))),
     )
-    lo, hi = bounds(with_outcome, spec.efficiency)
+    lo, hi = bounds(with_outcome if within is None else with_outcome.filter(within), spec.efficiency)
     return with_outcome.withColumn(spec.index, scaled(F.col(spec.efficiency), lo, hi) * F.lit(100.0))
 
 

@@ -11,6 +11,7 @@ the next), which makes them stable and meaningful. Only the centres, at most
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -23,12 +24,14 @@ from spendscore.operators.scoring import bounds
 # Number of clusters and random seed of the segmentation.
 DEFAULT_K = 4
 DEFAULT_SEED = 42
-# Lloyd rounds run until no centre moves more than the tolerance; the cap only
-# guards against a pathological input. Stopping earlier (MLlib's default is 20
-# rounds) can leave rows nearer another group's mean than their own.
-MAX_ROUNDS = 300
-# Partitions of the fit input, by key hash. Seeded starts depend on the layout, so it is the same for any session and size.
+# Rounds run until no centre moves more than the tolerance, however many that
+# takes; every round brings rows nearer their centres, so the fit always ends.
+# MLlib's default of 20 rounds can leave rows nearer another group's mean.
+MAX_ROUNDS = 2**31 - 1
+# Partitions of the fit input, by key hash: so many at least, and one for so many
+# rows. Seeded starts depend on the layout, so it depends on the data only.
 FIT_PARTITIONS = 8
+FIT_PARTITION_ROWS = 1_000_000
 
 
 def _feature_vector(df: DataFrame, features: Sequence[str], out: str) -> DataFrame:
@@ -65,26 +68,23 @@ def fit_centres(
     key: str,
     k: int = DEFAULT_K,
     seed: int = DEFAULT_SEED,
-    max_iter: int = MAX_ROUNDS,
     tol: float = 1e-4,
 ) -> list[tuple[float, ...]]:
     """K-Means centres of the rows of ``df``, sorted ascending (first feature, then the next).
 
     Every feature must be non-NULL and finite. Fewer than ``k`` centres come back
     when there are fewer distinct points; none for an empty input. The rows are
-    laid out by key hash in a fixed number of partitions and sorted by key, so the
-    seeded fit depends on the data only. A fit that is unfinished after
-    ``max_iter`` rounds is an error.
+    laid out by key hash, in as many partitions as their number calls for, and
+    sorted by key, so the seeded fit depends on the data only.
     """
     vec_col = "__features"
     points = df.select(key, *features)
-    if points.isEmpty():
+    rows = points.count()
+    if not rows:
         return []
-    fit_input = points.repartition(FIT_PARTITIONS, key).sortWithinPartitions(key)
+    fit_input = points.repartition(max(FIT_PARTITIONS, math.ceil(rows / FIT_PARTITION_ROWS)), key).sortWithinPartitions(key)
     fit_input = _feature_vector(fit_input, features, vec_col)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol=vec_col).fit(fit_input)
-    if model.summary.numIter >= max_iter:
-        raise RuntimeError(f"K-Means had not converged after {max_iter} rounds")
+    model = KMeans(k=k, seed=seed, maxIter=MAX_ROUNDS, tol=tol, featuresCol=vec_col).fit(fit_input)
     return sorted(tuple(float(v) for v in c) for c in model.clusterCenters())
 
 
@@ -94,7 +94,6 @@ def kmeans_segments(
     key: str,
     k: int = DEFAULT_K,
     seed: int = DEFAULT_SEED,
-    max_iter: int = MAX_ROUNDS,
     tol: float = 1e-4,
     prediction_col: str = "prediction",
 ) -> DataFrame:
@@ -107,7 +106,7 @@ def kmeans_segments(
     for f in features:
         ok = F.col(f).isNotNull() & ~F.isnan(F.col(f))
         cond = ok if cond is None else cond & ok
-    centres = fit_centres(df.filter(cond), features, key, k, seed, max_iter, tol)
+    centres = fit_centres(df.filter(cond), features, key, k, seed, tol)
     return df.withColumn(prediction_col, F.when(cond, nearest_centre(features, centres)))
 
 

@@ -2,21 +2,24 @@
 
 Each source becomes ``bronze.bronze_<source>`` with all its rows, repeats
 included. Column names are normalised for six sources; the allocation and
-mortality tables keep theirs. A rerun replaces every table.
+mortality tables keep theirs. A rerun replaces every table. Sources come as
+Parquet tables or as headed CSV files.
 """
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from spendscore.operators.filters import normalize_column_names
+from spendscore.operators.filters import normalize_column_names, union_by_name
 from spendscore.plans.units import BUDGET, MORTALITY, RAW_TABLES
 from spendscore.session import storage_dir
-from spendscore.sources.tables import ensure_namespace, read_table, table_overwrite
+from spendscore.sources.tables import csv_export, csv_scan, ensure_namespace, read_table, table_overwrite
 
 # Sources whose column names are stored as they are.
 KEEP_NAMES = (BUDGET, MORTALITY)
@@ -29,14 +32,16 @@ def bronze_name(source: str) -> str:
 
 
 def bronze_tables(spark: SparkSession, data_dir: str, root: str) -> dict[str, DataFrame]:
-    """Store every raw source in the bronze layer; return the stored tables by source name.
+    """Store every raw source of ``data_dir`` in the bronze layer; return the stored tables by source name."""
+    return store_bronze(spark, {source: read_table(spark, data_dir, source) for source in RAW_TABLES}, root)
+
+
+def store_bronze(spark: SparkSession, sources: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Store the given sources in the bronze layer; return the stored tables by source name.
 
     Column names are checked for collisions before anything is written.
     """
-    prepared = {}
-    for source in RAW_TABLES:
-        raw = read_table(spark, data_dir, source)
-        prepared[source] = raw if source in KEEP_NAMES else normalize_column_names(raw)
+    prepared = {s: raw if s in KEEP_NAMES else normalize_column_names(raw) for s, raw in sources.items()}
     ensure_namespace(spark, "bronze", root)
     # The eight writes are independent Spark jobs; submitting them together lets
     # small tables write while large ones still occupy the cluster.
@@ -58,6 +63,54 @@ def bronze_report(stored: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), rows)
 
 
+def column_report(stored: dict[str, DataFrame]) -> DataFrame:
+    """One row per stored table and column: its type, rows, filled and distinct values, and characters of text."""
+    reports = []
+    for source, df in stored.items():
+        measures = []
+        for i, field in enumerate(df.schema.fields):
+            c = F.col(f"`{field.name}`")
+            text = isinstance(field.dataType, T.StringType)
+            measures += [
+                F.count(c).alias(f"filled{i}"),
+                F.count_distinct(c).alias(f"distinct{i}"),
+                (F.coalesce(F.sum(F.length(c)), F.lit(0)) if text else F.lit(None).cast("bigint")).alias(f"characters{i}"),
+            ]
+        columns = [
+            F.struct(
+                F.lit(field.name).alias("column_name"),
+                F.lit(field.dataType.simpleString()).alias("column_type"),
+                F.col("rows"),
+                F.col(f"filled{i}").alias("filled"),
+                F.col(f"distinct{i}").alias("distinct_values"),
+                F.col(f"characters{i}").alias("characters"),
+            )
+            for i, field in enumerate(df.schema.fields)
+        ]
+        totals = df.agg(F.count(F.lit(1)).alias("rows"), *measures)
+        reports.append(totals.select(F.lit(bronze_name(source)).alias("bronze_table"), F.inline(F.array(*columns))))
+    return union_by_name(reports)
+
+
+def csv_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the eight sources as headed CSV files, load those into the bronze tables, and report what arrived.
+
+    The files lie under ``<storage>/incoming`` and are replaced by each run. Types
+    are the sources' own, so no value is guessed at.
+    """
+    root = storage_dir(spark)
+
+    def load(source: str) -> DataFrame:
+        raw = read_table(spark, data_dir, source)
+        path = os.path.join(root, "incoming", source)
+        csv_export(raw, path)
+        return csv_scan(spark, path, raw.schema)
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        arrived = dict(zip(RAW_TABLES, pool.map(load, RAW_TABLES)))
+    return column_report(store_bronze(spark, arrived, root))
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the eight raw sources into bronze tables and report what was stored."""
     return bronze_report(bronze_tables(spark, data_dir, storage_dir(spark)))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spendscore.operators.ranking import rank_rows
 from spendscore.operators.scoring import ScoreSpec, complete_rows, score_units
 from spendscore.operators.segments import kmeans_segments
-from spendscore.plans.silver import MASTER_COLUMNS, MASTER_CTES_SQL, build_master, master_from_dir
+from spendscore.plans.silver import MASTER_COLUMNS, MASTER_CTES_SQL, build_master, master_from_dir, store_master
 from spendscore.plans.units import BUDGET, CENSUS, HOSPITAL, KEY, MORTALITY
 from spendscore.session import materialize, storage_dir
 from spendscore.sources.tables import csv_export, table_overwrite, table_scan
@@ -114,11 +114,10 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     root = storage_dir(spark)
     bronze = bronze_tables(spark, data_dir, root)
-    master = build_master(bronze[BUDGET], bronze[CENSUS], bronze[MORTALITY], bronze[HOSPITAL])
-    silver = table_overwrite(master, root, "silver", "county_master")
+    silver = store_master(build_master(bronze[BUDGET], bronze[CENSUS], bronze[MORTALITY], bronze[HOSPITAL]), root)
     gold = store_gold(rank_efficiency(materialize(score_master(silver))), root)
     write_export(gold, root)
-    return table_scan(spark, root, "gold", "county_efficiency_export")
+    return table_scan(spark, "gold", "county_efficiency_export")
 
 
 # ---------------------------------------------------------------------------

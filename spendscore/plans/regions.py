@@ -43,11 +43,12 @@ def efficiency_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Result SQL (DuckDB): the same result stated in SQL, which the tests compare with the job.
 
-EFFICIENCY_BY_REGION_SQL = f"""WITH {SCORED_CTES_SQL},
-regions AS (
+REGION_CTES_SQL = f"""regions AS (
   SELECT {sql_unit_key('Administrative_Unit')} AS county_clean, min(lower(trim(Region, E' \\t\\n\\r'))) AS region
   FROM unit_regions WHERE trim(Region, E' \\t\\n\\r') <> '' AND Administrative_Unit IS NOT NULL GROUP BY 1
-),
+)"""
+
+EFFICIENCY_BY_REGION_SQL = f"""WITH {SCORED_CTES_SQL}, {REGION_CTES_SQL},
 by_region AS (
   SELECT coalesce(region, 'unassigned') AS region, count(*) AS units, sum(population_2019) AS population,
     sum(efficiency_score * population_2019) / sum(population_2019) AS efficiency_score,

@@ -70,7 +70,7 @@ MASTER_COLUMNS = [
 
 
 def compact_unit_key(name: Column | str) -> Column:
-    """Unit key with everything but ASCII letters and digits removed (``homa bay`` -> ``homabay``)."""
+    """Unit key with everything but letters and digits (of any script) removed (``homa bay`` -> ``homabay``)."""
     return letters_key(unit_key(name))
 
 
@@ -169,16 +169,20 @@ def silver_master_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     return master_from_dir(spark, data_dir, compact_unit_key)
 
 
-def silver_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the silver master, store it as ``silver.county_master`` (replacing it) and return it.
+def store_master(master: DataFrame, root: str) -> DataFrame:
+    """Store the master as ``silver.county_master`` (replacing it) and return the stored table.
 
     The number of NULLs in each of its columns is stored beside it, as
     ``silver.county_master_nulls``.
     """
-    root = storage_dir(spark)
-    master = table_overwrite(master_from_dir(spark, data_dir), root, "silver", "county_master")
-    table_overwrite(null_profile(master), root, "silver", "county_master_nulls")
-    return master
+    stored = table_overwrite(master, root, "silver", "county_master")
+    table_overwrite(null_profile(stored), root, "silver", "county_master_nulls")
+    return stored
+
+
+def silver_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the silver master, store it in the silver layer and return it."""
+    return store_master(master_from_dir(spark, data_dir), storage_dir(spark))
 
 
 def budget_parsed(spark: SparkSession, data_dir: str) -> DataFrame:

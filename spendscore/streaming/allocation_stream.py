@@ -114,8 +114,15 @@ def allocation_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_dir(spark: SparkSession, source: str) -> str:
-    """Stable output folder of the stream over ``source``: reruns resume instead of restarting."""
+    """Stable output folder of the stream over ``source``: reruns resume instead of restarting.
+
+    A single file that was replaced under its old name is a new source, told by
+    its length and time; a folder stays the same source as files arrive.
+    """
     full = source if "://" in source else os.path.abspath(source)
+    files = spark.read.format("binaryFile").load(source).select("path", "length", "modificationTime").limit(2).collect()
+    if len(files) == 1 and files[0].path.endswith(os.path.basename(source)):
+        full += f" {files[0].length} {files[0].modificationTime}"
     tag = hashlib.sha1(full.encode()).hexdigest()[:12]
     return os.path.join(storage_dir(spark), "streams", f"allocation_extract_{tag}")
 

@@ -25,6 +25,7 @@ RAW_TABLES = [
     "health_professionals",
     "national_expenditure",
     "unit_regions",
+    "yearly_indicators",
 ]
 
 

@@ -36,6 +36,19 @@ def test_csv_round_trip_drops_vectors(spark):
     assert inferred.columns == ["k", "amt"]
 
 
+@pytest.mark.parametrize("columns", [1, 2])
+def test_csv_keeps_every_text(spark, columns):
+    # Odd texts made up for the test: quotes, line breaks, outer white space, signs that other dialects treat apart.
+    odd = [" lead", "trail ", 'a"b', '"q"', '"', '""', "x,y", ",", "a\nb", "a\r\nb", "a\rb", "\n", "\r", "\ttab\t", " ", "#c",
+           "\\", 'a\\"b', "a\\", "NaN", "null", "é’ 漢🙂", "\x00z", "'", "\x0b", "\x85", "\ufeffb", '"\n"\n', None, None]
+    df = spark.createDataFrame([(t, i / 3) for i, t in enumerate(odd)], "t string, d double").select("t", "d").coalesce(2)
+    df = df if columns == 2 else df.select("t")
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "odd")
+    csv_export(df, path)
+    back = [tuple(r) for r in csv_scan(spark, path, df.schema).collect()]
+    assert sorted(back, key=repr) == sorted([tuple(r) for r in df.collect()], key=repr)
+
+
 def test_unions(spark):
     a = spark.createDataFrame([("x", "1")], "p string, q string")
     b = spark.createDataFrame([("y", "2", "3")], "r string, s string, t string")

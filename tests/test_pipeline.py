@@ -6,12 +6,13 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendscore.operators.aggregates import distinct_count
 from spendscore.plans import bronze, gold
 from spendscore.plans.units import RAW_TABLES
 from spendscore.session import storage_dir
-from spendscore.sources.tables import table_overwrite
+from spendscore.sources.tables import table_overwrite, table_scan
 
 
 def test_bronze_ingest_reports_every_table(spark, small_dir):
@@ -34,13 +35,33 @@ def test_table_overwrite_replaces(spark):
     assert spark.table("scratch.t").count() == 1
 
 
+def test_a_reader_and_a_failed_write_keep_the_old_table(spark):
+    root = tempfile.mkdtemp(prefix="tables-")
+    table_overwrite(spark.createDataFrame([(1,), (2,)], "x int"), root, "scratch", "kept")
+    reader = spark.table("scratch.kept")
+    failing = spark.createDataFrame([(1,), (0,)], "x int").select(F.assert_true(F.col("x") > 0).isNull().cast("int").alias("x"))
+    with pytest.raises(Exception, match="is not true"):
+        table_overwrite(failing, root, "scratch", "kept")
+    assert spark.table("scratch.kept").count() == 2
+    table_overwrite(spark.createDataFrame([(3,)], "x int"), root, "scratch", "kept")
+    assert sorted(r.x for r in reader.collect()) == [1, 2]  # a read that began before the switch
+    assert [r.x for r in table_scan(spark, "scratch", "kept").collect()] == [3]
+
+
+def test_full_refresh_stores_the_null_counts(spark, small_dir):
+    table_overwrite(spark.createDataFrame([("old", -1)], "column_name string, n long"), storage_dir(spark), "silver", "county_master_nulls")
+    gold.full_refresh_run(spark, small_dir)
+    names = [r.column_name for r in spark.table("silver.county_master_nulls").collect()]
+    assert sorted(names) == sorted(spark.table("silver.county_master").columns)
+
+
 def test_full_refresh_is_idempotent(spark, small_dir):
     first = {r.county_clean: r for r in gold.full_refresh_run(spark, small_dir).collect()}
     second = gold.full_refresh_run(spark, small_dir).collect()
     assert len(second) == len(first)
     assert {r.county_clean: r for r in second} == first
     root = storage_dir(spark)
-    stored = spark.read.parquet(os.path.join(root, "gold", "county_efficiency"))
+    stored = spark.table("gold.county_efficiency")
     assert stored.count() == len(first)
     export = spark.read.option("header", "true").csv(os.path.join(root, "export", "county_efficiency_csv"))
     assert export.count() == len(first) and "features" not in export.columns

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import run_duckdb
 from helpers import assert_same_rows
-from spendscore.plans import extracts, gold, national, quality, regions, reports, silver
+from spendscore.plans import budget_book, compare, extracts, gold, national, panel, quality, regions, reports, silver
 
 CASES = {
     "silver_master": (silver.master_from_dir, silver.SILVER_MASTER_SQL),
@@ -45,6 +45,11 @@ CASES = {
     "facility_ownership_mix": (national.facility_ownership_mix, national.FACILITY_OWNERSHIP_MIX_SQL),
     "expenditure_shares": (national.expenditure_shares, national.EXPENDITURE_SHARES_SQL),
     "efficiency_by_region": (regions.efficiency_by_region, regions.EFFICIENCY_BY_REGION_SQL),
+    "unit_budget_book": (budget_book.unit_budget_book, budget_book.UNIT_BUDGET_BOOK_SQL),
+    "frontier_benchmark": (compare.frontier_benchmark, compare.FRONTIER_BENCHMARK_SQL),
+    "spending_inequality": (compare.spending_inequality, compare.SPENDING_INEQUALITY_SQL),
+    "shortage_diagnosis": (compare.shortage_diagnosis, compare.SHORTAGE_DIAGNOSIS_SQL),
+    "efficiency_panel": (panel.efficiency_panel, panel.EFFICIENCY_PANEL_SQL),
 }
 
 

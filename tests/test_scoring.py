@@ -1,4 +1,4 @@
-"""The efficiency model on worked examples (invented rows and anchor values)."""
+"""The efficiency model on worked examples of invented rows."""
 
 from __future__ import annotations
 
@@ -35,19 +35,19 @@ def test_worked_example_with_tie_and_incomplete_row(spark):
     assert [got[k].efficiency_rank for k in "abcde"] == [1, 2, 3, 4, 5]
 
 
-def test_anchor_rows_reproduce_published_scores(spark):
-    # Six units carrying every bound of the model, with their published 0-100 scores.
+def test_scores_worked_out_by_hand(spark):
+    # Spending runs from 1,000 to 2,000, so its norms are 0, 0.09, 0.49, 0.99 and 1; each rate runs over a round range.
     rows = [
-        ("u1", 1574.8973505784415, 35.7, 326.0, 57.7, 100.0),
-        ("u2", 1547.1781057101812, 67.2, 412.0, 107.2, 29.972822362817205),
-        ("u3", 3279.7562596420858, 17.3, 182.0, 27.9, 7.11214124987885),
-        ("u4", 3363.3058653993075, 28.3, 67.0, 41.5, 6.18065317458041),
-        ("u5", 3187.095344047029, 42.1, 641.0, 64.6, 1.947294579802257),
-        ("u6", 8501.944872151194, 37.5, 306.0, 60.2, 0.0),
+        ("cheap", 1000.0, 9.0, 90.0, 18.0, 0.1, 10.0, 100.0),
+        ("good value", 1090.0, 2.0, 20.0, 4.0, 0.8, 8.0, 80.0),
+        ("middling", 1490.0, 5.0, 50.0, 10.0, 0.5, 1.0, 10.0),
+        ("best outcome", 1990.0, 0.0, 0.0, 0.0, 1.0, 1.0, 10.0),
+        ("worst", 2000.0, 10.0, 100.0, 20.0, 0.0, 0.0, 0.0),
     ]
     got = _score(spark, [r[:5] for r in rows])
-    for r in rows:
-        assert got[r[0]].efficiency_score == pytest.approx(r[5], abs=1e-9)
+    for name, *_, outcome, efficiency, score in rows:
+        found = got[name].outcome_score, got[name].cost_efficiency, got[name].efficiency_score
+        assert found == pytest.approx((outcome, efficiency, score), abs=1e-9)
 
 
 def test_constant_and_null_columns_give_null_norms(spark):

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import random
 
-import pytest
-
+from spendscore.operators import segments
 from spendscore.operators.segments import classify_quadrants, kmeans_segments, label_segments, nearest_centre
 
 
@@ -79,10 +78,11 @@ def test_groups_do_not_depend_on_the_session(spark):
     assert found[0] == found[1] == found[2]
 
 
-def test_unfinished_fit_is_an_error(spark):
+def test_larger_tables_are_fitted_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(segments, "FIT_PARTITION_ROWS", 10)
     df = spark.createDataFrame(_blobs(), "key string, x double, y double, blob int")
-    with pytest.raises(RuntimeError):
-        kmeans_segments(df, ["x", "y"], key="key", k=4, max_iter=1)
+    out = {(r.blob, r.prediction) for r in kmeans_segments(df, ["x", "y"], key="key", k=4).collect()}
+    assert out == {(0, 0), (2, 1), (1, 2), (3, 3)}
 
 
 def test_quadrants_and_labels(spark):

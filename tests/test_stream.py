@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
 from spendscore.plans.extracts import allocation_rows, with_page_kind
-from spendscore.streaming.allocation_stream import allocation_table, start_allocation_stream
+from spendscore.streaming.allocation_stream import allocation_extract_stream, allocation_table, start_allocation_stream
 
 
 def _split_into_files(spark, fragments, folder, n_files):
@@ -74,3 +74,20 @@ def test_late_and_repeated_files(spark, small_dir):
         os.utime(target, (time.time() - age,) * 2)
         start_allocation_stream(spark, landing, out_dir, schema=fragments.schema).awaitTermination()
     assert_same_rows([tuple(r) for r in allocation_table(spark, out_dir).collect()], expected)
+
+
+def test_a_replaced_table_file_gives_its_new_rows(spark, small_dir):
+    fragments = spark.read.parquet(os.path.join(small_dir, "budget_fragments.parquet"))
+    folder = tempfile.mkdtemp(prefix="stream-test-")
+
+    def put(df):
+        staged = tempfile.mkdtemp(prefix="stream-test-") + "/one"
+        df.coalesce(1).write.parquet(staged)
+        part = next(f for f in os.listdir(staged) if f.endswith(".parquet"))
+        os.replace(os.path.join(staged, part), os.path.join(folder, "budget_fragments.parquet"))
+
+    for table in (fragments.filter("page_no <= 2"), fragments.filter("page_no > 2")):
+        put(table)
+        expected = allocation_rows(with_page_kind(table).filter(~F.col("is_breakdown"))).collect()
+        for _ in range(2):
+            assert_same_rows([tuple(r) for r in allocation_extract_stream(spark, folder).collect()], [tuple(r) for r in expected])
