@@ -7,6 +7,7 @@ import hashlib
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from spendscore.llm import collision_join, components, hnsw, preference_format, shard_packing, warc_revisits
@@ -27,14 +28,19 @@ def test_components_of_chains_and_stars(spark):
     assert components.components(spark.createDataFrame([], "x long, y long")).count() == 0
 
 
-def test_vector_links_match_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(collision_join, "BLOCK", 40)
+@pytest.mark.parametrize("cell_rows, block", [(8, 1024), (1000, 20), (10, 7)])
+def test_vector_links_match_all_pairs(spark, monkeypatch, cell_rows, block):
+    monkeypatch.setattr(collision_join, "CELL_ROWS", cell_rows)
+    monkeypatch.setattr(collision_join, "BLOCK", block)
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((12, 8))
     vectors = np.concatenate([centres + 0.08 * rng.standard_normal((12, 8)) for _ in range(12)])
+    vectors[100:120] = vectors[3]  # equal vectors
+    vectors[120:124] *= 1e-200  # too short to square
     labels = [int(x) for x in rng.integers(0, 2, len(vectors))]
     df = _vectors(spark, [*vectors.tolist(), *ODD_VECTORS, vectors[0].tolist()], [*labels, 0, 0, 0, 0, 0, None])
     out = {r.vec_id: r for r in collision_join.near_duplicate_vectors(df, "id", "vector", "label").collect()}
+    vectors[120:124] *= 1e200
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     close = (units @ units.T >= 0.98) & np.equal.outer(labels, labels)
     assert [out[i].n_links for i in range(len(vectors))] == (close.sum(axis=1) - 1).tolist()
@@ -43,6 +49,7 @@ def test_vector_links_match_all_pairs(spark, monkeypatch):
         reach = (reach.astype(int) @ reach.astype(int)) > 0
     assert [out[i].component_id for i in range(len(vectors))] == reach.argmax(axis=1).tolist()
     assert all(out[i].kept and out[i].n_links == 0 for i in range(len(vectors), len(vectors) + 6))
+    assert collision_join.near_duplicate_vectors(df.limit(0), "id", "vector", "label").count() == 0
 
 
 def test_a_longer_vector_leaves_the_links_of_others(spark):
