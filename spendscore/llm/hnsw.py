@@ -1,10 +1,14 @@
 """Nearest neighbours by inner product, from navigable small-world graphs.
 
-The vectors are dealt out to shards of bounded size by a hash. Each shard has a
-hierarchical navigable small-world (HNSW) graph, stored as flat arrays of
-neighbour places, one per layer. A search descends the layers greedily and then
-keeps a beam of the best vectors on the lowest one; the shards' answers are
-merged. Both building and searching handle many vectors at once.
+The vectors are dealt out to shards by a hash. Each shard has a hierarchical
+navigable small-world (HNSW) graph, stored as flat arrays of neighbour places, one
+per layer. A search descends the layers greedily and then keeps a beam of the best
+vectors on the lowest one; the shards' answers are merged. Both building and
+searching handle many vectors at once.
+
+Every query has to ask every shard, and asking a large one hardly takes longer, so
+shards grow with the square root of the table, as far as memory allows. Queries
+come to a shard's graph in groups of bounded size, each in a task of its own.
 
 One more coordinate gives all vectors of a shard equal length, so that the
 largest inner product with a query is also the nearest place.
@@ -13,31 +17,37 @@ largest inner product with a query is also the nearest place.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendscore.llm.collision_join import usable
+from spendscore.llm.collision_join import unit_vectors, usable
 from spendscore.session import materialize
 from spendscore.sources.tables import read_table
 
 NEIGHBOURS = 20
-#: Most vectors in a shard on average.
-SHARD_ROWS = 4096
+#: Vectors in a shard for each unit of the table's square root, and numbers in the largest shard.
+SHARD_GROWTH = 64
+SHARD_NUMBERS = 1 << 24
 #: Links of a vector on upper layers; the lowest has twice as many.
 LINKS = 16
-#: Width of the beam while building and while searching.
+#: Width of the beam while building, and while searching for each unit of the square root of a shard's vectors.
 BUILD_BEAM = 64
-SEARCH_BEAM = 100
-#: Queries searched at once.
-QUERY_BLOCK = 256
+SEARCH_BEAM = 1.5
+#: Vectors whose links are mended at once, queries sent to a graph together, and marks of what queries have seen.
+MEND_BLOCK = 256
+QUERY_GROUP = 4096
+SEEN = 1 << 26
 
 
 def _beam_search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entry: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """Places and products of the ``beam`` best vectors found for each query, best first; -1 fills up."""
+    part = max(1, SEEN // (len(vectors) + 1))
+    if len(queries) > part:
+        found = [_beam_search(vectors, links, queries[a : a + part], entry[a : a + part], beam) for a in range(0, len(queries), part)]
+        return np.concatenate([places for places, _ in found]), np.concatenate([products for _, products in found])
     n, rows = len(queries), np.arange(len(queries))[:, None]
     seen = np.zeros((n, len(vectors) + 1), dtype=bool)  # the last column stands for no vector
     seen[:, -1] = True
@@ -115,8 +125,8 @@ def _layer(vectors: np.ndarray, members: np.ndarray, links: int) -> np.ndarray:
         order = np.argsort(target, kind="stable")
         source, target = source[order], target[order]
         changed, first, count = np.unique(target, return_index=True, return_counts=True)
-        for a in range(0, len(changed), QUERY_BLOCK):
-            nodes, begin, number = changed[a : a + QUERY_BLOCK], first[a : a + QUERY_BLOCK], np.minimum(count[a : a + QUERY_BLOCK], 2 * links)
+        for a in range(0, len(changed), MEND_BLOCK):
+            nodes, begin, number = changed[a : a + MEND_BLOCK], first[a : a + MEND_BLOCK], np.minimum(count[a : a + MEND_BLOCK], 2 * links)
             slots = np.arange(number.max())
             back = np.where(slots < number[:, None], source[np.minimum(begin[:, None] + slots, len(source) - 1)], -1)
             back = np.where((back[:, :, None] == graph[nodes][:, None, :]).any(axis=2), -1, back)
@@ -156,58 +166,78 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.array(vectors.tolist(), dtype=np.float64)
 
 
+def store_graphs(vectors: DataFrame) -> DataFrame:
+    """One row per shard of ``vectors`` (size, shard, id, vector): its ids, vectors and graph as flat arrays."""
+
+    def build(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("id")
+        exact = _matrix(rows["vector"])
+        layers = [{"members": m.astype(np.int64).tobytes(), "links": n.astype(np.int32).tobytes()} for m, n in build_graph(flat_vectors(exact))]
+        stored = {"ids": rows["id"].to_numpy(dtype=np.int64).tobytes(), "vectors": exact.tobytes(), "layers": layers}
+        return pd.DataFrame([{"size": rows["size"].iloc[0], "shard": rows["shard"].iloc[0], **stored}])
+
+    schema = "size int, shard int, ids binary, vectors binary, layers array<struct<members: binary, links: binary>>"
+    return vectors.groupBy("size", "shard").applyInPandas(build, schema)
+
+
+def flat_vectors(exact: np.ndarray) -> np.ndarray:
+    """The vectors with one more coordinate that makes all of them equally long, at length 1."""
+    exact = exact / np.abs(exact).max()
+    norms = np.einsum("nd,nd->n", exact, exact)
+    level = np.sqrt(np.maximum(norms.max() - norms, 0))[:, None]
+    return (np.concatenate([exact, level], axis=1) / math.sqrt(norms.max())).astype(np.float32)
+
+
 def nearest(df: DataFrame, id_col: str, vector_col: str, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """The ``k`` vectors of ``df`` with the largest inner product found for every row of ``queries``.
 
     ``queries`` has the same two columns; a vector is never its own neighbour.
     Ties go to the smaller id. Unusable vectors (NULL, zero or with a NULL or
     non-finite component) and NULL ids take no part, neither do vectors of another
-    length than the query. Columns: query_id, rank (from 1), vec_id, score.
+    length than the query. Repeated vectors count each, of repeated queries the
+    largest; empty tables give no rows. Columns: query_id, rank (from 1), vec_id, score.
     """
 
     def kept(rows: DataFrame) -> DataFrame:
         rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-        return rows.filter(F.col("id").isNotNull() & usable(F.col("vector")))
+        return rows.filter(F.col("id").isNotNull() & usable(F.col("vector"))).withColumn("size", F.size("vector"))
 
     # No more than k + 1 equal vectors can be among a query's neighbours, and those with the smallest ids come first.
     copies = Window.partitionBy("vector").orderBy("id")
-    rows = kept(df).withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1).drop("copy")
-    rows = materialize(rows)
-    shards = max(1, math.ceil(rows.count() / SHARD_ROWS))
-    rows = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).withColumn("size", F.size("vector"))
-    # Queries travel to every shard in blocks.
-    block = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(max(1, math.ceil(queries.count() / QUERY_BLOCK)))).alias("block")
-    blocks = kept(queries).select(block, F.size("vector").alias("size"), F.struct("id", "vector").alias("query"))
-    blocks = blocks.groupBy("block", "size").agg(F.collect_list("query").alias("queries"))
-    asked = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-
-    def search(vectors: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        if vectors.empty or asked.empty:
+    vectors = kept(df).withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1).drop("copy")
+    vectors = materialize(vectors)
+    rows, longest = vectors.agg(F.count(F.lit(1)), F.max("size")).first()
+    shards = max(1, math.ceil(rows / min(SHARD_GROWTH * math.sqrt(rows + 1), SHARD_NUMBERS / (longest or 1))))
+    graphs = materialize(store_graphs(vectors.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))))
+
+    asked = materialize(kept(queries).groupBy("id", "size").agg(F.max("vector").alias("vector")))
+    groups = max(1, math.ceil(asked.count() / QUERY_GROUP))
+    asked = asked.withColumn("group", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(groups)).cast("int"))
+    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    offered = graphs.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+
+    def search(stored: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        if stored.empty or asked.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        vectors = vectors.sort_values("id")
-        ids, exact = vectors["id"].to_numpy(), _matrix(vectors["vector"])
-        norms = np.einsum("nd,nd->n", exact, exact)
-        level = np.sqrt(np.maximum(norms.max() - norms, 0))[:, None]
-        scale = math.sqrt(norms.max())
-        flat = (np.concatenate([exact, level], axis=1) / scale).astype(np.float32)
-        layers = build_graph(flat)
-        parts = []
-        for queries in asked["queries"]:
-            query_ids = np.array([query["id"] for query in queries])
-            wanted = np.array([query["vector"] for query in queries], dtype=np.float64)
-            unit = wanted / np.linalg.norm(wanted, axis=1, keepdims=True)
-            places = search_graph(flat, layers, np.pad(unit, ((0, 0), (0, 1))).astype(np.float32), max(SEARCH_BEAM, 2 * k))
-            score = np.einsum("nkd,nd->nk", exact[places], wanted)
-            score[(places < 0) | (ids[places] == query_ids[:, None])] = -np.inf
-            order = np.lexsort((ids[places], -score), axis=1)[:, :k]
-            score, found = np.take_along_axis(score, order, axis=1), np.take_along_axis(ids[places], order, axis=1)
-            rows = pd.DataFrame({"query_id": np.repeat(query_ids, score.shape[1]), "vec_id": found.ravel(), "score": score.ravel()})
-            parts.append(rows[np.isfinite(rows["score"])])
-        return pd.concat(parts)
-
-    found = rows.groupBy("size", "shard").cogroup(asked.groupBy("size", "shard")).applyInPandas(
-        search, "query_id long, vec_id long, score double"
-    )
+        graph = stored.iloc[0]
+        ids = np.frombuffer(graph["ids"], dtype=np.int64)
+        exact = np.frombuffer(graph["vectors"], dtype=np.float64).reshape(len(ids), -1)
+        layers = []
+        for layer in graph["layers"]:
+            members = np.frombuffer(layer["members"], dtype=np.int64)
+            layers.append((members, np.frombuffer(layer["links"], dtype=np.int32).reshape(len(members), -1)))
+        query_ids, wanted = asked["id"].to_numpy(), _matrix(asked["vector"])
+        beam = max(2 * k, BUILD_BEAM, int(SEARCH_BEAM * math.sqrt(len(ids))))
+        places = search_graph(flat_vectors(exact), layers, np.pad(unit_vectors(wanted), ((0, 0), (0, 1))).astype(np.float32), beam)
+        score = np.stack([exact[found] @ query for found, query in zip(places, wanted, strict=True)])
+        score[(places < 0) | (ids[places] == query_ids[:, None])] = -np.inf
+        order = np.lexsort((ids[places], -score), axis=1)[:, :k]
+        score, found = np.take_along_axis(score, order, axis=1), np.take_along_axis(ids[places], order, axis=1)
+        out = pd.DataFrame({"query_id": np.repeat(query_ids, score.shape[1]), "vec_id": found.ravel(), "score": score.ravel()})
+        return out[np.isfinite(out["score"])]
+
+    keys = ["size", "shard", "group"]
+    found = offered.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -60,10 +60,12 @@ def test_a_longer_vector_leaves_the_links_of_others(spark):
 
 
 def test_search_recall_and_order(spark, monkeypatch):
-    monkeypatch.setattr(hnsw, "SHARD_ROWS", 400)
+    monkeypatch.setattr(hnsw, "SHARD_GROWTH", 12)
+    monkeypatch.setattr(hnsw, "QUERY_GROUP", 15)
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((1000, 8)) * rng.uniform(0.5, 2, (1000, 1))
     vectors[500:530] = vectors[500]  # more equal vectors than a query has neighbours
+    vectors[50] *= 1e-200  # too short to square
     df = _vectors(spark, [*vectors.tolist(), *ODD_VECTORS])
     out = hnsw.nearest(df, "id", "vector", df.filter("id % 25 = 0"), 10).collect()
     found: dict[int, dict] = {}
@@ -77,6 +79,7 @@ def test_search_recall_and_order(spark, monkeypatch):
         assert all(abs(score[i] - s) < 1e-9 for i, s in ranked.values())
         hits += len(set(order) & {i for i, _ in ranked.values()})
     assert len(found) == 40 and hits >= 0.95 * 400
+    assert hnsw.nearest(df.limit(0), "id", "vector", df).count() == 0
 
 
 def test_shards_are_balanced_and_keep_equal_texts(spark):
