@@ -8,13 +8,16 @@ sketches are candidates.
 
 A bucket of candidates may be large. Its members are compared by short
 signatures, in tiles of bounded size, and the links of a maximum spanning forest
-go on first. They are verified by an alignment of the k-mers inside the band that
+go on first. They are verified by an alignment of the words inside the band that
 the similarity allows, and the connected components of the verified links are the
 first classes. Signatures only estimate the similarity, so a link that fails may
 have taken the place of a true one. Where a tree of the forest still spans several
-classes, all pairs of its texts between different classes are therefore compared
-by their k-mers, and those that align join their classes. Equal texts are one node
-all along.
+classes, all pairs of its texts between different classes are therefore compared,
+and those that align join their classes. Equal texts are one node all along.
+
+Two texts are near-duplicates if at least 0.8 of their words align, in order. One
+changed word spoils five k-mers, so such texts may have far fewer k-mers in common;
+candidates are looked for down to that share.
 """
 
 from __future__ import annotations
@@ -35,15 +38,17 @@ from spendscore.sources.tables import read_table
 
 WORDS = 5
 LEAST_SIMILARITY = 0.8
-#: Sketches, and k-mers in each. A pair at the least similarity agrees on a sketch half of the time.
-SKETCHES = 12
-SAMPLED = 3
-#: Bytes of a signature, and how far its estimate may fall below the least similarity (over three deviations).
+#: The share of common k-mers down to which candidates are looked for. One changed word in ten leaves 0.42.
+LEAST_SHARED = 0.4
+#: Sketches, and k-mers in each. Of pairs with so few common k-mers, nine in ten agree on a sketch; of others, nearly all.
+SKETCHES = 16
+SAMPLED = 2
+#: Bytes of a signature, and how far its estimate may fall below the share of common k-mers.
 SIGNATURE = 128
 MARGIN = 0.12
 #: Most members of a bucket that are compared in one tile.
 TILE = 2048
-#: The same where whole k-mer sequences are compared, and most bytes of such sequences.
+#: The same where whole texts are compared, and most bytes of their words.
 POOL = 1024
 POOL_BYTES = 32 << 20
 #: Most ids that are sent to every task to pick out rows; more are joined by shuffle.
@@ -182,10 +187,10 @@ def _candidates(members: DataFrame) -> DataFrame:
         pairs = cuts[:-1][size == 2]
         filled = ((signatures[pairs] | signatures[pairs + 1]) != 0).sum(axis=1)
         same = ((signatures[pairs] == signatures[pairs + 1]) & (signatures[pairs] != 0)).sum(axis=1)
-        pairs = pairs[same >= (LEAST_SIMILARITY - MARGIN) * filled]
+        pairs = pairs[same >= (LEAST_SHARED - MARGIN) * filled]
         a, b, pools = [ids[pairs]], [ids[pairs + 1]], [np.zeros(len(pairs), dtype=np.int64)]
         for start, n in zip(cuts[:-1][size > 2].tolist(), size[size > 2].tolist(), strict=True):
-            found = spanning_links(signatures[start : start + n], LEAST_SIMILARITY - MARGIN)
+            found = spanning_links(signatures[start : start + n], LEAST_SHARED - MARGIN)
             if found:
                 own, forest = ids[start : start + n], np.array(found)
                 a.append(own[forest[:, 0]])
@@ -216,38 +221,98 @@ def _candidates(members: DataFrame) -> DataFrame:
     return laid.mapInPandas(run, "a long, b long, pool long").distinct()
 
 
+def _kmers_of(words: np.ndarray) -> np.ndarray:
+    """A hash of every run of k words, none for fewer words."""
+    number = max(len(words) - WORDS + 1, 0)
+    total = np.zeros(number, dtype=np.uint64)
+    for k in range(WORDS):
+        total = mix(total + words[k : k + number])
+    return total
+
+
+def common_words(a: np.ndarray, b: np.ndarray) -> int:
+    """The length of the longest common subsequence of two short sequences.
+
+    The bits of one whole number stand for the places in ``a``; each word of ``b``
+    moves them in one step.
+    """
+    at: dict[int, int] = {}
+    for i, word in enumerate(a.tolist()):
+        at[word] = at.get(word, 0) | 1 << i
+    free = every = (1 << len(a)) - 1
+    for word in b.tolist():
+        met = free & at.get(word, 0)
+        free = (free + met | free - met) & every
+    return len(a) - free.bit_count()
+
+
 def alignment_similarity(a: np.ndarray, b: np.ndarray, least: float = LEAST_SIMILARITY) -> float:
-    """Aligned k-mers as a share of all k-mers of two sequences of distinct ones; 0 where it can't reach ``least``.
+    """Aligned words as a share of all words of two texts; 0 where it can't reach ``least``.
 
-    Two sequences of the least similarity have a bounded number of k-mers that
-    don't align, so aligned ones lie within a band around the diagonal. As k-mers
-    are distinct, the longest alignment is the longest increasing run of places.
+    K-mers that both texts have once are the fixed points: the longest run of them
+    in the order of both texts, inside the band around the diagonal that the least
+    similarity allows. The words between two fixed points are aligned by themselves.
     """
     total = len(a) + len(b)
-    needed = least * total / (1 + least)
-    common, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    if len(common) < needed - 1e-9:
+    needed = least * total / (1 + least) - 1e-9
+    if min(len(a), len(b)) < needed:
         return 0.0
-    band = total - 2 * needed + 1
-    near = np.abs(in_a - in_b) <= band
-    places = in_b[near][np.argsort(in_a[near])]
-    if np.all(np.diff(places) > 0):
-        aligned = len(places)
-    else:
-        tails: list[int] = []
-        for place in places.tolist():
-            k = bisect_left(tails, place)
-            tails[k : k + 1] = [place]
-        aligned = len(tails)
+    once = [np.unique(_kmers_of(x), return_index=True, return_counts=True) for x in (a, b)]
+    (keys_a, at_a), (keys_b, at_b) = ((keys[n == 1], at[n == 1]) for keys, at, n in once)
+    _, i, j = np.intersect1d(keys_a, keys_b, assume_unique=True, return_indices=True)
+    i, j = at_a[i], at_b[j]
+    near = np.abs(i - j) <= total - 2 * needed + 1
+    order = np.argsort(i[near])
+    i, j = i[near][order], j[near][order]
+    if not np.all(np.diff(j) > 0):
+        kept = _longest_rise(j)
+        i, j = i[kept], j[kept]
+    # Fixed points one after the other on one diagonal are one stretch of equal words.
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(i) > WORDS) | (np.diff(i) != np.diff(j))])) if len(i) else np.zeros(0, dtype=int)
+    last = np.append(new[1:] - 1, len(i) - 1) if len(i) else new
+    aligned, gaps, done_a, done_b = 0, [], 0, 0
+    for x, y, end in zip(i[new].tolist(), j[new].tolist(), (i[last] + WORDS).tolist(), strict=True):
+        late = max(done_a - x, done_b - y, 0)  # words that the stretch before has taken
+        if x + late >= end:
+            continue
+        gaps.append((done_a, x + late, done_b, y + late))
+        aligned += end - x - late
+        done_a, done_b = end, y + end - x
+    gaps.append((done_a, len(a), done_b, len(b)))
+    possible = aligned + sum(min(q - p, s - r) for p, q, r, s in gaps)
+    for p, q, r, s in gaps:
+        if possible < needed:
+            return 0.0
+        if p < q and r < s:
+            found = common_words(a[p:q], b[r:s])
+            aligned += found
+            possible += found - min(q - p, s - r)
     return aligned / max(total - aligned, 1)
 
 
+def _longest_rise(places: np.ndarray) -> list[int]:
+    """Where the members of a longest rising subsequence of distinct numbers stand."""
+    tails: list[int] = []
+    ends: list[int] = []
+    before = []
+    for at, place in enumerate(places.tolist()):
+        k = bisect_left(tails, place)
+        before.append(ends[k - 1] if k else -1)
+        tails[k : k + 1], ends[k : k + 1] = [place], [at]
+    out, at = [], ends[-1] if ends else -1
+    while at >= 0:
+        out.append(at)
+        at = before[at]
+    return out[::-1]
+
+
 def joining_links(sequences: list[np.ndarray], classes: np.ndarray) -> list[tuple[int, int]]:
     """Links of aligned sequences that join all classes with such a pair between them."""
     root = np.unique(classes, return_inverse=True)[1]
-    lengths = np.array([len(x) for x in sequences])
+    kmers = [_kmers_of(x) if len(x) >= WORDS else x.astype(np.uint64) for x in sequences]
+    lengths = np.array([len(x) for x in kmers])
     starts = np.cumsum(lengths) - lengths
-    codes = np.unique(np.concatenate(sequences), return_inverse=True)[1]
+    codes = np.unique(np.concatenate(kmers), return_inverse=True)[1]
     held, links = np.zeros(codes.max() + 1, dtype=np.uint8), []
     # Of two texts in different classes, one at least is outside the largest.
     for i in np.flatnonzero(root != np.bincount(root).argmax()).tolist():
@@ -255,7 +320,7 @@ def joining_links(sequences: list[np.ndarray], classes: np.ndarray) -> list[tupl
         held[own] = 1
         common = np.add.reduceat(held[codes], starts, dtype=np.int64)
         held[own] = 0
-        enough = common >= LEAST_SIMILARITY * (lengths + lengths[i]) / (1 + LEAST_SIMILARITY) - 1e-9
+        enough = common >= (LEAST_SHARED - MARGIN) * (lengths + lengths[i]) / (1 + LEAST_SHARED - MARGIN)
         for j in np.flatnonzero(enough & (root != root[i])).tolist():
             if root[j] != root[i] and alignment_similarity(sequences[i], sequences[j]) >= LEAST_SIMILARITY:
                 links.append((i, j))
@@ -264,20 +329,20 @@ def joining_links(sequences: list[np.ndarray], classes: np.ndarray) -> list[tupl
 
 
 def _sequences(links: DataFrame, texts: DataFrame) -> DataFrame:
-    """The k-mers (id, kmers) of all texts that have a link."""
+    """The words (id, words), as 32-bit hashes, of all texts that have a link."""
 
-    def kmers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, part in chunks(values(batch.column(1))):
-                hashes, cuts = labelled_kmers(part)
-                short = (hashes >> np.uint64(32)).astype(np.uint32)
-                rows = [np.unique(short[i:j], return_index=True) for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
-                columns = [short[i:j][np.sort(at)].tobytes() for (_, at), i, j in zip(rows, cuts[:-1], cuts[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)), pa.array(columns, pa.binary())], ["id", "kmers"])
+                points, bounds = code_points(part)
+                starts, ends = spaced_words(points, bounds)
+                hashes = (run_hashes(points, starts, ends) >> np.uint64(32)).astype(np.uint32)
+                rows = [run.tobytes() for run in np.split(hashes, np.searchsorted(starts, bounds[1:-1]))]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)), pa.array(rows, pa.binary())], ["id", "words"])
 
     ends = materialize(links.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     ends = F.broadcast(ends) if ends.count() <= BROADCAST_IDS else ends
-    return materialize(texts.join(ends, "id", "left_semi").mapInArrow(kmers, "id long, kmers binary"))
+    return materialize(texts.join(ends, "id", "left_semi").mapInArrow(words, "id long, words binary"))
 
 
 def _verified(links: DataFrame, sequences: DataFrame) -> DataFrame:
@@ -287,15 +352,15 @@ def _verified(links: DataFrame, sequences: DataFrame) -> DataFrame:
         pairs = zip(a, b, strict=True)
         return pd.Series([alignment_similarity(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) for x, y in pairs], dtype=float)
 
-    both = links.join(sequences.toDF("a", "kmers_a"), "a").join(sequences.toDF("b", "kmers_b"), "b")
-    return both.filter(F.pandas_udf(align, "double")("kmers_a", "kmers_b") >= LEAST_SIMILARITY).select("a", "b")
+    both = links.join(sequences.toDF("a", "words_a"), "a").join(sequences.toDF("b", "words_b"), "b")
+    return both.filter(F.pandas_udf(align, "double")("words_a", "words_b") >= LEAST_SIMILARITY).select("a", "b")
 
 
 def _displaced(links: DataFrame, classes: DataFrame, sequences: DataFrame) -> DataFrame:
     """Links (a, b) that join the classes (id, component) which a pool still spans, wherever two of its texts align."""
     members = links.filter("pool <> 0").select("pool", F.explode(F.array("a", "b")).alias("id")).distinct()
     members = members.join(classes, "id", "left").select("pool", "id", F.coalesce("component", "id").alias("class"))
-    members = materialize(members.join(sequences.select("id", F.octet_length("kmers").alias("bytes")), "id"))
+    members = materialize(members.join(sequences.select("id", F.octet_length("words").alias("bytes")), "id"))
     pools = members.groupBy("pool").agg(
         F.count(F.lit(1)).alias("count"), F.sum("bytes").alias("bytes"), F.min("class").alias("low"), F.max("class").alias("high")
     )
@@ -304,7 +369,7 @@ def _displaced(links: DataFrame, classes: DataFrame, sequences: DataFrame) -> Da
     met = members.drop("bytes").join(spread, "pool").select("pool", "id", "class", F.explode(_tiles(F.col("id"), F.col("parts"))).alias("pair"))
 
     def join(group: pd.DataFrame) -> pd.DataFrame:
-        found = joining_links([np.frombuffer(x, np.uint32) for x in group["kmers"]], group["class"].to_numpy())
+        found = joining_links([np.frombuffer(x, np.uint32) for x in group["words"]], group["class"].to_numpy())
         i, j = np.array(found, dtype=np.int64).reshape(-1, 2).T
         ids = group["id"].to_numpy()
         return pd.DataFrame({"a": ids[i], "b": ids[j]})
@@ -344,10 +409,19 @@ def classify_documents(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def drop_near_duplicates(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``df`` with one row of every class of near-duplicates; rows with a NULL id stay."""
+    """``df`` with one row of every class of near-duplicates; rows with a NULL id stay.
+
+    Of a row that is repeated with id and text, one stays. An empty table stays empty.
+    """
     dropped = materialize(classify_documents(df, id_col, text_col).filter("not kept").select(F.col("doc_id").alias("dropped_id")))
     dropped = F.broadcast(dropped) if dropped.count() <= BROADCAST_IDS else dropped
-    return df.join(dropped, F.col(id_col) == F.col("dropped_id"), "left_anti")
+    kept = df.join(dropped, F.col(id_col) == F.col("dropped_id"), "left_anti")
+    repeated = kept.groupBy(F.col(id_col).alias("repeated_id")).count().filter("count > 1 and repeated_id is not null").select("repeated_id")
+    repeated = materialize(repeated)
+    if repeated.isEmpty():
+        return kept
+    again = F.col(id_col) == F.col("repeated_id")
+    return kept.join(repeated, again, "left_anti").union(kept.join(repeated, again, "left_semi").dropDuplicates([id_col, text_col]))
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,27 @@
 """Secrets in texts: fixed patterns, and a linear-chain conditional random field.
 
-Three patterns find secrets of known form. A conditional random field (CRF)
-learns from them what secrets look like and where they stand, and tags every
-token as outside a secret, its begin or its inside. It sees the token's shape,
-the words before it and what kind of file it is in; Viterbi decoding picks the
-best sequence of tags. Its finds add to those of the patterns.
+Three patterns find secrets of known form. A conditional random field (CRF) finds
+those that stand in other places or have other forms, such as a password in a
+sentence. It tags every token as outside a secret, its begin or its inside, from the
+token's shape, the words before it and what kind of file it is in; Viterbi decoding
+picks the best sequence of tags. Its finds add to those of the patterns.
+
+The field learns from texts of the corpus: from what the patterns find there, and
+from random secrets of many forms that are put into copies of the texts. Ordinary
+words are put behind the same cue words, so that a cue alone makes no secret, and
+names, numbers and dates around them.
 
 Tokens are runs of letters and digits, or runs of other signs, between white
-space. Viterbi runs only where a tag other than "outside" could win at all: a
-token whose score for "outside" leads by more than all transitions could make up
-for is certainly outside and parts the text, which leaves the result as it was.
+space. Viterbi runs only where a tag other than "outside" could win at all; all
+other tokens are certainly outside and part the text, which leaves the result as it was.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -35,13 +41,20 @@ KINDS = ("assign", "access", "hex", "model")
 LEAST_VALUE, LEAST_ACCESS = 8, 16
 MASK = "[SECRET]"
 #: Words after which a secret is likely.
-CUES = ("password", "passwd", "secret", "token", "apikey", "api", "key", "auth", "bearer", "credential")
+CUES = ("password", "passwd", "passphrase", "pwd", "secret", "token", "apikey", "api", "key", "auth", "bearer", "credential", "credentials")
+#: What stands around the random secrets of the training texts, and what stands before ordinary words there.
+PHRASES = (
+    "Authorization: Bearer {}", "the password is {}", "password {}", "api key {}", "the token {} expires", "a secret key: {}",
+    "--token {}", "credentials user / {}", "https://user:{}@host/", "key ({})", "{}",
+)
+PLAIN_PHRASES = ("the password is {} and", "a secret {}", "the token {} was", "api {}", "key {}, {}", "bearer of {}", "password: {}")
 #: Most texts with and without pattern finds that the model is fitted on, and tokens around a find that it sees.
 TRAINING_ROWS = 400
 CONTEXT = 8
+SAMPLE_CHARS = 10_000
 OUTSIDE, BEGIN, INSIDE = range(3)
-#: Shortest secret that the model may add, in characters.
-LEAST_MODEL = 16
+#: Shortest secret that the model may add, in characters; the patterns have the same.
+LEAST_MODEL = LEAST_VALUE
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -52,11 +65,56 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found + [(m.start(), 2, m.end()) for m in HEX.finditer(text)])
 
 
+def random_secret(rnd: random.Random, least: int = 10) -> str:
+    """A secret of one of the usual forms, in at least ``least`` characters."""
+    letters = string.ascii_letters + string.digits
+    alphabet = rnd.choice([letters, letters, letters + "-_", "0123456789abcdef", letters + "!$%&#*+?"])
+    return "".join(rnd.choices(alphabet, k=rnd.choice([least, least + 2, least + 6, 24, 32, 40])))
+
+
+def harmless_word(rnd: random.Random, words: list[str]) -> str:
+    """A word that looks a little like a secret but is none: a name in mixed capitals, a number, a version, a date."""
+    a, b = rnd.choice(words), rnd.choice(words)
+    number = str(rnd.randrange(10 ** rnd.randint(1, 13)))
+    date = f"20{rnd.randint(10, 29)}-{rnd.randint(10, 12)}-{rnd.randint(10, 28)}"
+    names = [a.capitalize() + b.capitalize(), a.lower() + b.capitalize(), a.upper(), f"{a}_{b}", f"{a}{number[:3]}"]
+    return rnd.choice([*names, number, f"v{number[:1]}.{number[-2:]}", date, f"{date}T{number[:2]}:{number[-2:]}Z", f"{a}@{b}.{number[:2]}.com"])
+
+
+def training_texts(texts: list[str], seed: int = 3) -> tuple[list[str], list[list[tuple[int, int]]]]:
+    """Training texts with the start and end of each secret: the given ones, and copies with secrets put in."""
+    rnd = random.Random(seed)
+    out, spans = [], []
+    for text in texts:
+        found = []
+        for start, kind, end in base_spans(text):
+            found.append((end - len(ASSIGN.match(text, start)[2]) if kind == 0 else start, end))
+        out.append(text)
+        spans.append(found)
+        words = text.split()[:1000]
+        plain = [w for w in words if w.isalpha()] or ["nothing"]
+        copy, found = "", []
+        for _ in range(3):
+            around = rnd.choices(words or plain, k=CONTEXT // 2) + [harmless_word(rnd, plain) for _ in range(CONTEXT // 2)]
+            rnd.shuffle(around)
+            copy += " ".join([*around, rnd.choice(PLAIN_PHRASES).replace("{}", rnd.choice(plain)), ""])
+            phrase = rnd.choice(PHRASES)
+            secret = random_secret(rnd, 24 if phrase == "{}" else 10)
+            start = len(copy) + phrase.index("{}")
+            found.append((start, start + len(secret)))
+            copy += phrase.replace("{}", secret) + rnd.choice(["", "", ".", ","]) + " "
+        # Secrets that came along with the words aren't marked, so such copies would teach the wrong thing.
+        if all(any(a < end and start < b for a, b in found) for start, _, end in base_spans(copy)):
+            out.append(copy + " ".join(rnd.choices(plain, k=CONTEXT)))
+            spans.append(found)
+    return out, spans
+
+
 class Tokens:
     """The tokens of a run of texts with their features."""
 
     #: How many values each feature has.
-    SIZES = (8, 5, 5, 3, 4, 4, 6)
+    SIZES = (8, 5, 5, 3, 4, 4, 7, 24)
 
     def __init__(self, texts: list[str]):
         points, self.bounds = code_points(texts)
@@ -101,7 +159,14 @@ class Tokens:
             touches = self.starts[1:] == self.ends[:-1]
             assigns = np.isin(points[self.ends[:-1] - 1], [ord(c) for c in ":="])
             quotes = np.isin(points[self.ends[:-1] - 1], [ord(c) for c in "\"'`"])
-            before[1:] = np.where(quotes, 1, np.where(assigns, 2, np.where(is_word[:-1], 3, 4))) + (touches & is_word[:-1] * 2 > 0)
+            before[1:] = np.where(quotes, 1, np.where(assigns, 2, np.where(is_word[:-1], 3, 4))) 
+            before[1:] += np.where(touches & (before[1:] >= 3), 2, 0).astype(np.int8)
+        # Mixed letters and digits, or mixed capitals, mean the more the nearer a cue is.
+        capitals = np.zeros(len(points), dtype=bool)
+        big = (points >= 65) & (points <= 90)
+        capitals[1:] = (kind[1:] == LETTER) & (kind[:-1] == LETTER) & (big[1:] != big[:-1])
+        mixed = (turns > 0) | (count(capitals) > 2)
+        shape = np.where(~is_word, 0, np.where(mixed, np.where(length >= 8, 5, 4), np.where(digits == length, 3, np.where(length >= 8, 2, 1))))
         self.features = np.stack(
             [
                 np.minimum(np.log2(np.maximum(length, 1)).astype(np.int8), 7),
@@ -110,7 +175,8 @@ class Tokens:
                 np.where(is_word, np.where(turns > 2, 2, 1), 0),
                 np.minimum(turns, 3),
                 near,
-                np.minimum(before, 5),
+                before,
+                shape * 4 + near,
             ]
         )
         self.file = np.minimum((symbols * 8).astype(np.int8), 3)[texts_of]  # prose has few signs, code has many
@@ -131,15 +197,13 @@ class SecretModel:
         return np.vstack([own, tokens.file + self.offsets[-1]])
 
     def fit(self, texts: list[str], steps: int = 120, rate: float = 0.5) -> SecretModel:
-        """Learns from what the patterns find in ``texts``, by gradient ascent on windows of tokens."""
+        """Learns from ``texts`` and the secrets put into their copies, by gradient ascent on windows of tokens."""
+        texts, spans = training_texts(texts)
         tokens = Tokens(texts)
         tags = np.zeros(len(tokens.starts), dtype=np.int64)
-        for i, text in enumerate(texts):
-            for start, kind, end in base_spans(text):
-                if kind == 0:
-                    start = end - len(ASSIGN.match(text, start)[2])
-                start, end = start + tokens.bounds[i], end + tokens.bounds[i]
-                a, b = np.searchsorted(tokens.starts, [start, end])
+        for i, found in enumerate(spans):
+            for start, end in found:
+                a, b = np.searchsorted(tokens.starts, [start + tokens.bounds[i], end + tokens.bounds[i]])
                 tags[a:b] = INSIDE
                 tags[a : a + 1] = BEGIN
         hits = np.flatnonzero(tags == BEGIN)
@@ -149,15 +213,26 @@ class SecretModel:
         plain = np.linspace(0, len(tags) - width, 4 * TRAINING_ROWS).astype(np.int64)
         begins = np.concatenate([np.clip(hits - CONTEXT, 0, len(tags) - width), plain])
         window = begins[:, None] + np.arange(width)
-        columns, gold = self.columns(tokens)[:, window], tags[window]
+        gold = tags[window]
         n = gold.size
-        seen = np.zeros_like(self.weights)
-        np.add.at(seen, (columns, np.broadcast_to(gold, columns.shape)), 1)
+        # Many tokens have the same features, so these are scored and counted once for all.
+        columns, kinds = np.unique(self.columns(tokens)[:, window.ravel()], axis=1, return_inverse=True)
+        kinds = kinds.reshape(window.shape)
+
+        def by_weight(counts: np.ndarray) -> np.ndarray:
+            """Sums over the windows' tokens, given as one row of three numbers per token, for every weight."""
+            by_kind = np.stack([np.bincount(kinds.ravel(), counts[..., k].ravel(), columns.shape[1]) for k in range(3)], axis=1)
+            out = np.zeros_like(self.weights)
+            for column in columns:
+                np.add.at(out, column, by_kind)
+            return out
+
+        seen = by_weight(np.eye(3)[gold])
         seen_moves = np.zeros((3, 3))
         np.add.at(seen_moves, (gold[:, :-1], gold[:, 1:]), 1)
         step, step_moves = np.full_like(self.weights, 1e-6), np.full_like(self.moves, 1e-6)
         for _ in range(steps):
-            score = self.weights[columns].sum(axis=0)
+            score = self.weights[columns].sum(axis=0)[kinds]
             ahead, behind = np.zeros_like(score), np.zeros_like(score)
             ahead[:, 0] = score[:, 0]
             for t in range(1, width):
@@ -167,10 +242,7 @@ class SecretModel:
             total = _log_sum(ahead[:, -1], 1)[:, None, None]
             share = np.exp(ahead + behind - total)
             pairs = ahead[:, :-1, :, None] + self.moves + (score[:, 1:] + behind[:, 1:])[:, :, None, :]
-            expected = np.stack(
-                [np.bincount(columns.ravel(), np.broadcast_to(share[..., k], columns.shape).ravel(), len(seen)) for k in range(3)], axis=1
-            )
-            change = (seen - expected) / n - 1e-4 * self.weights
+            change = (seen - by_weight(share)) / n - 1e-4 * self.weights
             change_moves = (seen_moves - np.exp(pairs - total[..., None]).sum(axis=(0, 1))) / n - 1e-4 * self.moves
             step, step_moves = step + change**2, step_moves + change_moves**2
             self.weights += rate * change / np.sqrt(step)
@@ -187,8 +259,13 @@ class SecretModel:
         score = self.weights[columns[0]]
         for column in columns[1:]:
             score += self.weights[column]
-        lead = score[:, OUTSIDE] - score[:, 1:].max(axis=1)
-        open_tokens = lead <= 2 * (self.moves.max() - self.moves.min())
+        # What a run of other tags could gain at most over "outside", token by token; a token is open if any run
+        # around it could gain at all.
+        gain = self.moves - self.moves[OUTSIDE, OUTSIDE]
+        most = (score[:, 1:] - score[:, OUTSIDE, None] + np.maximum(gain[:, 1:].max(axis=0), 0)).max(axis=1)
+        sums = np.concatenate([[0], np.cumsum(most)])
+        best_end = np.maximum.accumulate(sums[:0:-1])[::-1]
+        open_tokens = best_end - np.minimum.accumulate(sums[:-1]) + max(gain[1:, OUTSIDE].max(), 0) > -1e-6
         padded = np.concatenate([[False], open_tokens, [False]])
         cut = np.zeros(len(padded), dtype=bool)
         cut[tokens.first + 1] = True  # a text's first token is no neighbour of the last one before
@@ -203,7 +280,7 @@ class SecretModel:
             while i < len(tags):
                 j = i + 1
                 if tags[i] != OUTSIDE:
-                    while j < len(tags) and tags[j] == INSIDE:
+                    while j < len(tags) and tags[j] == INSIDE and tokens.starts[a + j] == tokens.ends[a + j - 1]:
                         j += 1
                     text = int(np.searchsorted(tokens.bounds, tokens.starts[a + i], side="right")) - 1
                     offset = tokens.bounds[text]
@@ -232,10 +309,17 @@ def _viterbi(score: np.ndarray, moves: np.ndarray, left: int | None, right: int
 
 
 def fit_secret_model(df: DataFrame, text_col: str, rows: int = TRAINING_ROWS) -> SecretModel:
-    """A model fitted on at most ``rows`` texts that name a secret and as many of any kind."""
+    """A model fitted on at most ``rows`` texts that name a secret and as many of any kind.
+
+    Texts are chosen by their hash, whatever their order, and of long ones only a
+    stretch of 10,000 characters is used, around the first secret where there is one.
+    """
     texts = df.select(F.col(text_col).alias("text")).dropna()
-    named = texts.filter(F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA"))
-    picked = [row.text for part in (named, texts) for row in part.limit(rows).collect()]
+    secret = r"(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA"
+    at = F.greatest(F.length(F.regexp_extract("text", rf"(?s)\A(.*?)(?:{secret})", 1)) - SAMPLE_CHARS // 2, F.lit(0)) + 1
+    named = texts.filter(F.col("text").rlike(secret)).select(F.xxhash64("text").alias("hash"), F.substring(F.col("text"), at, F.lit(SAMPLE_CHARS)).alias("text"))
+    plain = texts.select(F.xxhash64("text").alias("hash"), F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    picked = [row.text for part in (named, plain) for row in part.orderBy("hash", "text").limit(rows).collect()]
     return SecretModel().fit(picked)
 
 
