@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import base64
+import glob
+import gzip
 import hashlib
 import tempfile
+import zlib
 
 import numpy as np
 import pytest
@@ -109,6 +112,29 @@ def test_archives_round_trip(spark):
         assert rows[i].payload_bytes == len(data)
         assert rows[i].payload_digest == base64.b32encode(hashlib.sha1(data).digest()).decode()
         assert (rows[i].record_type, rows[i].refers_to) == (("response", None) if response == i else ("revisit", response))
+    # By the letter of the format: each record is a gzip member, has all mandatory headers and ends with two line breaks.
+    members = []
+    for file in glob.glob(f"{path}/part-*"):
+        rest = open(file, "rb").read()
+        while rest:
+            unpacker = zlib.decompressobj(wbits=31)
+            members.append(unpacker.decompress(rest))
+            assert unpacker.eof
+            rest = unpacker.unused_data
+    assert len(members) == len(payloads)
+    for text in members:
+        head, body = text.split(b"\r\n\r\n", 1)
+        headers = dict(line.split(b": ", 1) for line in head.split(b"\r\n")[1:])
+        assert {b"WARC-Record-ID", b"WARC-Date", b"WARC-Type", b"Content-Length"} <= set(headers) and head.startswith(b"WARC/1.1\r\n")
+        assert len(body) == int(headers[b"Content-Length"]) + 4 and body.endswith(b"\r\n\r\n") and body.startswith(b"HTTP/1.1 200")
+    empty = f"{tempfile.mkdtemp(prefix='warc-')}/out"
+    warc_revisits.write_archives(df.limit(0), "id", "url", "html", empty)
+    assert warc_revisits.read_archives(spark, empty).count() == 0
+
+
+def test_a_record_of_16_megabytes_is_whole():
+    content = b"x" * (1 << 24)
+    assert gzip.decompress(warc_revisits.member(content) + b"\0") == content
 
 
 def test_preferences_share_a_prompt_and_mask_the_rest(spark):
