@@ -89,13 +89,14 @@ def test_shards_are_balanced_and_keep_equal_texts(spark):
     rng = np.random.default_rng(3)
     texts = ["x" * int(n) for n in rng.lognormal(5, 1, 1500)] + ["hot text"] * 900 + [None, ""]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, text string")
+    df = df.withColumns({c: F.lit("clashing name") for c in ("hash", "cell", "own", "cell_shard", "rows")})
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 8
     out = shard_packing.assign_shards(df, F.col("text"), {"bytes": size}, F.col("id"), 4).withColumn("size", size)
     sums = out.groupBy("shard").agg(F.sum("size").alias("b"), F.count(F.lit(1)).alias("n")).collect()
     assert len(sums) == 4 and max(r.b for r in sums) < 1.05 * min(r.b for r in sums)
     split = out.filter("text <> 'hot text'").groupBy("text").agg(F.count_distinct("shard").alias("n"))
     assert split.agg(F.max("n")).first()[0] == 1
-    assert out.columns[:3] == ["id", "text", "shard"]
+    assert out.columns[:-1] == [*df.columns, "shard"]
     assert shard_packing.assign_shards(df.limit(0), F.col("text"), {"bytes": size}, F.col("id"), 4).count() == 0
 
 
