@@ -319,7 +319,10 @@ def fit_secret_model(df: DataFrame, text_col: str, rows: int = TRAINING_ROWS) ->
     at = F.greatest(F.length(F.regexp_extract("text", rf"(?s)\A(.*?)(?:{secret})", 1)) - SAMPLE_CHARS // 2, F.lit(0)) + 1
     named = texts.filter(F.col("text").rlike(secret)).select(F.xxhash64("text").alias("hash"), F.substring(F.col("text"), at, F.lit(SAMPLE_CHARS)).alias("text"))
     plain = texts.select(F.xxhash64("text").alias("hash"), F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-    picked = [row.text for part in (named, plain) for row in part.orderBy("hash", "text").limit(rows).collect()]
+    picked = []
+    for part in (named, plain):  # the hashes are small, so every task may send its own; the texts come after
+        hashes = [row.hash for row in part.select("hash").distinct().orderBy("hash").limit(rows).collect()]
+        picked += sorted(row.text for row in part.filter(F.col("hash").isin(hashes)).limit(2 * rows).collect()) if hashes else []
     return SecretModel().fit(picked)
 
 
