@@ -306,22 +306,38 @@ def _longest_rise(places: np.ndarray) -> list[int]:
     return out[::-1]
 
 
+class _Shared:
+    """How many items each of several sequences shares with one of them."""
+
+    def __init__(self, sequences: list[np.ndarray]):
+        self.lengths = np.array([len(x) for x in sequences])
+        self.ends = np.cumsum(self.lengths)
+        self.codes = np.unique(np.concatenate(sequences), return_inverse=True)[1]
+        self.held = np.zeros(self.codes.max(initial=0) + 1, dtype=np.uint8)
+
+    def with_one(self, i: int) -> np.ndarray:
+        own = self.codes[self.ends[i] - self.lengths[i] : self.ends[i]]
+        self.held[own] = 1
+        sums = np.concatenate([[0], np.cumsum(self.held[self.codes], dtype=np.int64)])
+        self.held[own] = 0
+        return sums[self.ends] - sums[self.ends - self.lengths]
+
+
 def joining_links(sequences: list[np.ndarray], classes: np.ndarray) -> list[tuple[int, int]]:
-    """Links of aligned sequences that join all classes with such a pair between them."""
+    """Links of aligned sequences that join all classes with such a pair between them.
+
+    Only pairs are aligned that have enough words in common, in whatever order, and enough k-mers.
+    """
     root = np.unique(classes, return_inverse=True)[1]
-    kmers = [_kmers_of(x) if len(x) >= WORDS else x.astype(np.uint64) for x in sequences]
-    lengths = np.array([len(x) for x in kmers])
-    starts = np.cumsum(lengths) - lengths
-    codes = np.unique(np.concatenate(kmers), return_inverse=True)[1]
-    held, links = np.zeros(codes.max() + 1, dtype=np.uint8), []
+    words = _Shared(sequences)
+    kmers = _Shared([_kmers_of(x) if len(x) >= WORDS else x.astype(np.uint64) for x in sequences])
+    links = []
     # Of two texts in different classes, one at least is outside the largest.
     for i in np.flatnonzero(root != np.bincount(root).argmax()).tolist():
-        own = codes[starts[i] : starts[i] + lengths[i]]
-        held[own] = 1
-        common = np.add.reduceat(held[codes], starts, dtype=np.int64)
-        held[own] = 0
-        enough = common >= (LEAST_SHARED - MARGIN) * (lengths + lengths[i]) / (1 + LEAST_SHARED - MARGIN)
-        for j in np.flatnonzero(enough & (root != root[i])).tolist():
+        enough = root != root[i]
+        for shared, least in ((words, LEAST_SIMILARITY), (kmers, LEAST_SHARED)):
+            enough &= shared.with_one(i) >= least * (shared.lengths + shared.lengths[i]) / (1 + least) - 1e-9
+        for j in np.flatnonzero(enough).tolist():
             if root[j] != root[i] and alignment_similarity(sequences[i], sequences[j]) >= LEAST_SIMILARITY:
                 links.append((i, j))
                 root[root == root[j]] = root[i]
