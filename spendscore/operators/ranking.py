@@ -108,41 +108,46 @@ def rank_within(
     return joined.select(*df.columns, rank.cast("bigint").alias(rank_col))
 
 
-def number_within(
-    df: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[Column],
-    rank_col: str = "rank",
-    hot_rows: int = HOT_GROUP_ROWS,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Append ``rank_col`` = 1.. within each group of ``groups`` in ``order``, for groups of any size.
+def split_hot_groups(df: DataFrame, groups: Sequence[str], hot_rows: int = HOT_GROUP_ROWS) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, and those of groups with more than ``hot_rows`` rows (None without such groups).
 
-    Same result as ``row_number().over(Window.partitionBy(*groups).orderBy(*order))``.
     Group sizes are counted first (combined map-side, so a huge group costs one
-    row per partition). Groups of at most ``hot_rows`` rows keep the window
-    partitioned by group, where a task holds whole small groups; the few larger
-    ones, which a window would put in one task, go through ``rank_within`` and
-    spread over range partitions. The list of large groups is at most
-    ``rows / hot_rows`` long; it is broadcast when small and shuffle-joined otherwise.
+    row per partition). The list of large groups is at most ``rows / hot_rows``
+    long; it is broadcast when small and shuffle-joined otherwise.
     """
     sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("__group_rows"))
     hot = materialize(sizes.filter(F.col("__group_rows") > hot_rows).select(*groups))
-    window = Window.partitionBy(*groups).orderBy(*order)
     n_hot = hot.count()
     if n_hot == 0:
-        return df.withColumn(rank_col, F.row_number().over(window).cast("bigint"))
+        return df, None
     marks = hot.select(*[F.col(g).alias(f"__h_{g}") for g in groups], F.lit(True).alias("__hot"))
     cond = None
     for g in groups:
         eq = df[g].eqNullSafe(marks[f"__h_{g}"])
         cond = eq if cond is None else cond & eq
     tagged = df.join(F.broadcast(marks) if n_hot <= BROADCAST_SUMMARY_ROWS else marks, cond, "left")
-    cold = tagged.filter(F.col("__hot").isNull()).select(*df.columns)
-    warm = tagged.filter(F.col("__hot")).select(*df.columns)
-    return cold.withColumn(rank_col, F.row_number().over(window).cast("bigint")).unionByName(
-        rank_within(warm, groups, order, rank_col, partitions)
-    )
+    return tagged.filter(F.col("__hot").isNull()).select(*df.columns), tagged.filter(F.col("__hot")).select(*df.columns)
+
+
+def number_within(
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column],
+    rank_col: str = "rank",
+    hot_rows: int = HOT_GROUP_ROWS,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Append ``rank_col`` = 1.. within each group of ``groups`` in ``order``, for groups of any size.
+
+    Same result as ``row_number().over(Window.partitionBy(*groups).orderBy(*order))``.
+    Groups of at most ``hot_rows`` rows keep the window partitioned by group, where
+    a task holds whole small groups; the few larger ones, which a window would put
+    in one task, go through ``rank_within`` and spread over range partitions.
+    """
+    ordinary, hot = split_hot_groups(df, groups, hot_rows)
+    window = Window.partitionBy(*groups).orderBy(*order)
+    numbered = ordinary.withColumn(rank_col, F.row_number().over(window).cast("bigint"))
+    return numbered if hot is None else numbered.unionByName(rank_within(hot, groups, order, rank_col, partitions))
 
 
 # How the parts of a running value are put together, and the value before the first row.

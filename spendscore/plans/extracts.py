@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendscore.functions import parse_amount, split_first_space, strip_space
-from spendscore.operators.filters import all_blank, any_cell_contains
 from spendscore.functions.amounts import is_grouped_number
+from spendscore.operators.filters import all_blank, any_cell_contains
+from spendscore.operators.ranking import HOT_GROUP_ROWS, before_each, split_hot_groups
 from spendscore.plans.units import BREAKDOWN, FRAGMENTS, sql_strip
 from spendscore.session import materialize, storage_dir
 from spendscore.sources.tables import csv_export, read_table, table_overwrite
@@ -149,7 +150,29 @@ def fragment_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_overwrite(rows, storage_dir(spark), "extracts", "quarantined_fragments")
 
 
-def page_extractions(fragments: DataFrame) -> DataFrame:
+def _with_extraction(fragments: DataFrame, hot_rows: int) -> DataFrame:
+    """Every fragment with ``extraction``, the number of its page's extraction that it belongs to.
+
+    Pages of more than ``hot_rows`` fragments are spread over range partitions;
+    a window would sort each of them in one task.
+    """
+    order = ["extracted_at", "fragment_id"]
+    ordinary, hot = split_hot_groups(fragments, PAGE, hot_rows)
+    in_time = Window.partitionBy(*PAGE).orderBy(*order)
+    starts = F.coalesce(F.col("line_no") <= F.lag("line_no").over(in_time), F.lit(True)).cast("int")
+    numbered = ordinary.withColumn("starts", starts).withColumn("extraction", F.sum("starts").over(in_time).cast("int"))
+    if hot is None:
+        return numbered
+    by = [F.col(c).asc() for c in order]
+    # The latest of all fragments before one is the fragment just before it.
+    placed = before_each(hot.withColumn("place", F.struct(*order, "line_no")), PAGE, by, {"previous": ("max", "place")})
+    starts = F.coalesce(F.col("line_no") <= F.col("previous.line_no"), F.lit(True)).cast("int")
+    placed = placed.withColumn("starts", starts).drop("place", "previous")
+    counted = before_each(placed, PAGE, by, {"extraction": ("sum", "starts")})
+    return numbered.unionByName(counted.withColumn("extraction", (F.col("extraction") + F.col("starts")).cast("int")))
+
+
+def page_extractions(fragments: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """One row per extraction of a page that was extracted more than once.
 
     Within a page, in order of extraction time and then id, a new extraction
@@ -157,11 +180,10 @@ def page_extractions(fragments: DataFrame) -> DataFrame:
     count, id and time span, and an order-independent content hash (XOR of
     per-line hashes). The extraction to trust is the most complete one, and
     among equally complete ones the latest, since a re-extraction is usually
-    made to replace a faulty one.
+    made to replace a faulty one. Pages of more than ``hot_rows`` fragments are
+    handled by many tasks, with the same result.
     """
-    in_time = Window.partitionBy(*PAGE).orderBy("extracted_at", "fragment_id")
-    starts = F.coalesce(F.col("line_no") <= F.lag("line_no").over(in_time), F.lit(True)).cast("int")
-    numbered = fragments.withColumn("starts", starts).withColumn("extraction", F.sum("starts").over(in_time).cast("int"))
+    numbered = _with_extraction(fragments, hot_rows)
     line_hash = F.xxhash64(F.col("line_no"), *[F.col(c) for c in CELLS])
     # Read twice below (page figures, then the rows), so written once.
     per_extraction = materialize(numbered.groupBy(*PAGE, "extraction").agg(

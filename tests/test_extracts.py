@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -91,6 +92,35 @@ def test_complete_second_extraction_is_trusted(spark):
         ("a.pdf", 1, 3, False), ("a.pdf", 2, 5, True)]
 
 
+def test_large_pages_are_spread_with_the_same_result(spark):
+    # Invented rows: one page with many extractions, some of its lines, times and cells missing, and small pages.
+    rnd = random.Random(5)
+    rows, ident = [], 0
+    for page, runs in ((1, 40), (2, 2), (3, 1), (None, 3)):
+        for run in range(runs):
+            for line in range(1, 9):
+                if rnd.random() < 0.8:
+                    ident += 1
+                    rows.append(_frag(ident, "big.pdf", page, line, ["Alpha", str(line)], later=run // 2))
+    rows += [(ident + 1, "big.pdf", 1, None, T0, *[None] * 7), (ident + 2, "big.pdf", 1, 4, None, *[None] * 7)]
+    rnd.shuffle(rows)
+
+    # Worked out row by row: NULL times come first, and a line that can't be compared starts an extraction.
+    want: dict[tuple[int, int], int] = {}
+    page = sorted((r for r in rows if r[2] == 1), key=lambda r: (r[4] is not None, r[4] or T0, r[0]))
+    extraction, last = 0, None
+    for r in page:
+        extraction += last is None or r[3] is None or r[3] <= last
+        last = r[3]
+        want[1, extraction] = want.get((1, extraction), 0) + 1
+
+    df = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    whole = sorted(map(tuple, page_extractions(df).collect()))
+    for hot_rows in (50, 0):  # the large page is split off, then every page
+        assert sorted(map(tuple, page_extractions(df, hot_rows).collect())) == whole
+    assert {(r[1], r[2]): r[4] for r in whole if r[1] == 1} == want
+
+
 def test_amounts_with_line_breaks_are_no_numbers(spark):
     df = spark.createDataFrame([("123\n",), ("1,000\r\n",), ("1,000",)], "t string")
     assert [r[0] for r in df.select(parse_amount("t")).collect()] == [None, None, 1000.0]
