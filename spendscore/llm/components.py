@@ -17,7 +17,7 @@ def _stars(links: DataFrame, large: bool) -> DataFrame:
     if large:
         around = links.union(links.select("b", "a")).toDF("node", "other")
     else:
-        around = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
+        around = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).repartition("node")
     smallest = around.groupBy("node").agg(F.min("other").alias("least"))
     joined = around.join(smallest, "node").withColumn("least", F.least("least", "node"))
     if large:
@@ -25,7 +25,14 @@ def _stars(links: DataFrame, large: bool) -> DataFrame:
     else:
         own = smallest.select(F.col("node").alias("a"), F.col("least").alias("b"))
         moved = joined.select(F.col("other").alias("a"), F.col("least").alias("b")).union(own)
-    return moved.filter("a <> b").distinct()
+    return moved.filter("a <> b")
+
+
+def _unfinished(links: DataFrame) -> int:
+    """How many nodes keep links (a, b), a > b, from being stars around their smallest nodes."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.union(links.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up + down > 1 and up > 0").count()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -37,11 +44,8 @@ def components(links: DataFrame) -> DataFrame:
     alternate until every component is one star; each round is written to the
     checkpoint folder.
     """
-    current = materialize(links.toDF("a", "b").filter("a <> b").distinct())
-    state = None
-    while True:
-        seen = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == state or not seen[0]:
-            return current.toDF("node", "component")
-        state = seen
-        current = materialize(_stars(_stars(current, large=True), large=False))
+    links = links.toDF("a", "b").filter("a <> b")
+    current = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    while _unfinished(current):
+        current = materialize(_stars(_stars(current, large=True), large=False).distinct())
+    return current.toDF("node", "component")

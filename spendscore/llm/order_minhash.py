@@ -23,7 +23,7 @@ candidates are looked for down to that share.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -51,6 +51,10 @@ TILE = 2048
 #: The same where whole texts are compared, and most bytes of their words.
 POOL = 1024
 POOL_BYTES = 32 << 20
+#: Most pools that a text remembers, so that no pair is aligned in each of them.
+FIRST_POOLS = 64
+#: Columns of a matrix of texts and their k-mers.
+BLOCK = 4096
 #: Most ids that are sent to every task to pick out rows; more are joined by shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -117,9 +121,12 @@ def sketch(kmers: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _resemblance(one: np.ndarray, many: np.ndarray) -> np.ndarray:
-    """The estimated similarity of one signature and each of many."""
-    filled = ((one | many) != 0).sum(axis=1)
-    return ((one == many) & (many != 0)).sum(axis=1) / np.maximum(filled, 1)
+    """The estimated similarity of one signature and each of many, the columns of ``many``."""
+    has = one != 0
+    own, others = (many, many[:0]) if has.all() else (many[has], many[~has])
+    same = (own == one[has, None]).sum(axis=0, dtype=np.uint8)  # a signature has fewer than 256 bytes
+    filled = len(own) + (others != 0).sum(axis=0, dtype=np.uint8).astype(np.int64)
+    return same / np.maximum(filled, 1)
 
 
 def spanning_links(signatures: np.ndarray, least: float) -> list[tuple[int, int, int]]:
@@ -128,19 +135,22 @@ def spanning_links(signatures: np.ndarray, least: float) -> list[tuple[int, int,
     Each is the place of a text in the tree, that of the text it adds, and the
     tree's number. Links of a tree follow each other.
     """
-    left = np.arange(1, len(signatures))
-    best, nearest, at, tree, links = np.full(len(left), -1.0), np.zeros(len(left), dtype=np.int64), 0, 0, []
-    while len(left):
-        now = _resemblance(signatures[at], signatures[left])
+    columns = np.ascontiguousarray(signatures.T)
+    best, nearest = np.full(len(signatures), -1.0), np.zeros(len(signatures), dtype=np.int64)
+    at, tree, links = 0, 0, []
+    done = np.zeros(len(signatures), dtype=bool)
+    for _ in range(len(signatures) - 1):
+        done[at] = True
+        now = _resemblance(signatures[at], columns)
         nearer = now > best
         best[nearer], nearest[nearer] = now[nearer], at
+        best[done] = -2.0
         k = int(best.argmax())
         if best[k] >= least:
-            links.append((int(nearest[k]), int(left[k]), tree))
+            links.append((int(nearest[k]), k, tree))
         else:
             tree += 1
-        at = int(left[k])
-        left, best, nearest = np.delete(left, k), np.delete(best, k), np.delete(nearest, k)
+        at = k
     return links
 
 
@@ -246,19 +256,25 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - free.bit_count()
 
 
-def alignment_similarity(a: np.ndarray, b: np.ndarray, least: float = LEAST_SIMILARITY) -> float:
+def single_kmers(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The k-mers that a text has once, sorted, and where they stand."""
+    kmers, at, number = np.unique(_kmers_of(words), return_index=True, return_counts=True)
+    return kmers[number == 1], at[number == 1]
+
+
+def alignment_similarity(a: np.ndarray, b: np.ndarray, least: float = LEAST_SIMILARITY, single: Callable = single_kmers) -> float:
     """Aligned words as a share of all words of two texts; 0 where it can't reach ``least``.
 
     K-mers that both texts have once are the fixed points: the longest run of them
     in the order of both texts, inside the band around the diagonal that the least
     similarity allows. The words between two fixed points are aligned by themselves.
+    ``single`` gives a text's ``single_kmers``, for callers that keep them.
     """
     total = len(a) + len(b)
     needed = least * total / (1 + least) - 1e-9
     if min(len(a), len(b)) < needed:
         return 0.0
-    once = [np.unique(_kmers_of(x), return_index=True, return_counts=True) for x in (a, b)]
-    (keys_a, at_a), (keys_b, at_b) = ((keys[n == 1], at[n == 1]) for keys, at, n in once)
+    (keys_a, at_a), (keys_b, at_b) = single(a), single(b)
     _, i, j = np.intersect1d(keys_a, keys_b, assume_unique=True, return_indices=True)
     i, j = at_a[i], at_b[j]
     near = np.abs(i - j) <= total - 2 * needed + 1
@@ -306,39 +322,66 @@ def _longest_rise(places: np.ndarray) -> list[int]:
     return out[::-1]
 
 
-class _Shared:
-    """How many items each of several sequences shares with one of them."""
-
-    def __init__(self, sequences: list[np.ndarray]):
-        self.lengths = np.array([len(x) for x in sequences])
-        self.ends = np.cumsum(self.lengths)
-        self.codes = np.unique(np.concatenate(sequences), return_inverse=True)[1]
-        self.held = np.zeros(self.codes.max(initial=0) + 1, dtype=np.uint8)
+def shared_items(sequences: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
+    """How many items of every sequence (columns) are in each of those at ``rows``, too.
 
-    def with_one(self, i: int) -> np.ndarray:
-        own = self.codes[self.ends[i] - self.lengths[i] : self.ends[i]]
-        self.held[own] = 1
-        sums = np.concatenate([[0], np.cumsum(self.held[self.codes], dtype=np.int64)])
-        self.held[own] = 0
-        return sums[self.ends] - sums[self.ends - self.lengths]
-
-
-def joining_links(sequences: list[np.ndarray], classes: np.ndarray) -> list[tuple[int, int]]:
+    Items that many sequences have are counted by products of matrices, a block of items at a time,
+    the others by lists of who has them.
+    """
+    n = len(sequences)
+    owners = np.repeat(np.arange(n), [len(x) for x in sequences])
+    codes = np.unique(np.concatenate(sequences), return_inverse=True)[1]
+    held, times = np.unique(codes * n + owners, return_counts=True)
+    codes, owners = held // n, held % n
+    holders = np.bincount(codes)
+    shared = np.zeros((len(rows), n), dtype=np.float32)
+    common = np.flatnonzero(holders > max(n // 16, 1))
+    starts = np.concatenate([[0], np.cumsum(holders)])
+    for first in range(0, len(common), BLOCK):
+        block = common[first : first + BLOCK]
+        count = holders[block]
+        places = np.repeat(starts[block] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        table = np.zeros((n, len(block)), dtype=np.float32)
+        table[owners[places], np.repeat(np.arange(len(block)), count)] = times[places]
+        shared += (table[rows] > 0).astype(np.float32) @ table.T
+    rare = np.flatnonzero((holders[codes] > 1) & (holders[codes] <= max(n // 16, 1)))
+    rare = rare[np.argsort(owners[rare], kind="stable")]
+    cuts = np.searchsorted(owners[rare], np.arange(n + 1))
+    for row, i in enumerate(rows.tolist()):
+        own = codes[rare[cuts[i] : cuts[i + 1]]]
+        count = holders[own]
+        places = np.repeat(starts[own] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        shared[row] += np.bincount(owners[places], times[places], minlength=n)
+    return shared
+
+
+def joining_links(sequences: list[np.ndarray], classes: np.ndarray, elsewhere: list[set]) -> list[tuple[int, int]]:
     """Links of aligned sequences that join all classes with such a pair between them.
 
     Only pairs are aligned that have enough words in common, in whatever order, and enough k-mers.
+    Two sequences with a common entry in ``elsewhere`` are left to another call.
     """
+    kept: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def single(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if id(words) not in kept:
+            kept[id(words)] = single_kmers(words)
+        return kept[id(words)]
+
     root = np.unique(classes, return_inverse=True)[1]
-    words = _Shared(sequences)
-    kmers = _Shared([_kmers_of(x) if len(x) >= WORDS else x.astype(np.uint64) for x in sequences])
-    links = []
+    kmers = [_kmers_of(x) if len(x) >= WORDS else x.astype(np.uint64) for x in sequences]
+    lengths, numbers = (np.array([len(x) for x in items]) for items in (sequences, kmers))
     # Of two texts in different classes, one at least is outside the largest.
-    for i in np.flatnonzero(root != np.bincount(root).argmax()).tolist():
-        enough = root != root[i]
-        for shared, least in ((words, LEAST_SIMILARITY), (kmers, LEAST_SHARED)):
-            enough &= shared.with_one(i) >= least * (shared.lengths + shared.lengths[i]) / (1 + least) - 1e-9
+    outside, links = np.flatnonzero(root != np.bincount(root).argmax()), []
+    for i, shared in zip(outside.tolist(), shared_items(kmers, outside), strict=True):
+        words, least = (share * (x + x[i]) / (1 + share) - 1e-9 for share, x in ((LEAST_SIMILARITY, lengths), (LEAST_SHARED, numbers)))
+        enough = (root != root[i]) & (np.minimum(lengths, lengths[i]) >= words) & (shared >= least)
         for j in np.flatnonzero(enough).tolist():
-            if root[j] != root[i] and alignment_similarity(sequences[i], sequences[j]) >= LEAST_SIMILARITY:
+            if root[j] == root[i] or not elsewhere[i].isdisjoint(elsewhere[j]):
+                continue
+            if np.isin(sequences[j], sequences[i]).sum() < words[j]:
+                continue
+            if alignment_similarity(sequences[i], sequences[j], single=single) >= LEAST_SIMILARITY:
                 links.append((i, j))
                 root[root == root[j]] = root[i]
     return links
@@ -373,7 +416,12 @@ def _verified(links: DataFrame, sequences: DataFrame) -> DataFrame:
 
 
 def _displaced(links: DataFrame, classes: DataFrame, sequences: DataFrame) -> DataFrame:
-    """Links (a, b) that join the classes (id, component) which a pool still spans, wherever two of its texts align."""
+    """Links (a, b) that join the classes (id, component) which a pool still spans, wherever two of its texts align.
+
+    Pools overlap, since similar texts agree on several sketches. A pair is aligned in the first of the pools that
+    it shares, and there in one tile. A text carries the numbers of its first pools only, so some pairs are aligned
+    again, but none is left out: in the first pool that two texts share, neither has an earlier one in common.
+    """
     members = links.filter("pool <> 0").select("pool", F.explode(F.array("a", "b")).alias("id")).distinct()
     members = members.join(classes, "id", "left").select("pool", "id", F.coalesce("component", "id").alias("class"))
     members = materialize(members.join(sequences.select("id", F.octet_length("words").alias("bytes")), "id"))
@@ -382,15 +430,24 @@ def _displaced(links: DataFrame, classes: DataFrame, sequences: DataFrame) -> Da
     )
     parts = F.ceil(F.greatest(F.col("count") / POOL, F.col("bytes") / POOL_BYTES)).cast("int")
     spread = pools.filter("low < high").select("pool", parts.alias("parts"))
-    met = members.drop("bytes").join(spread, "pool").select("pool", "id", "class", F.explode(_tiles(F.col("id"), F.col("parts"))).alias("pair"))
+    met = materialize(members.drop("bytes").join(spread, "pool"))
+    first = met.groupBy("id").agg(F.slice(F.sort_array(F.collect_set("pool")), 1, FIRST_POOLS).alias("pools"))
+    part = F.pmod(F.xxhash64("id"), F.col("parts")).alias("part")
+    met = met.select("pool", "id", "class", part, F.explode(_tiles(F.col("id"), F.col("parts"))).alias("pair"))
+    met = met.select("*", (F.col("pair.col1") < F.col("pair.col2")).alias("across"))
 
     def join(group: pd.DataFrame) -> pd.DataFrame:
-        found = joining_links([np.frombuffer(x, np.uint32) for x in group["words"]], group["class"].to_numpy())
+        pool = group["pool"].iloc[0]
+        elsewhere = [{p for p in pools if p < pool} for pools in group["pools"]]
+        if group["across"].iloc[0]:  # the pairs within either part have a tile of their own
+            for entries, own in zip(elsewhere, group["part"], strict=True):
+                entries.add(("part", own))
+        found = joining_links([np.frombuffer(x, np.uint32) for x in group["words"]], group["class"].to_numpy(), elsewhere)
         i, j = np.array(found, dtype=np.int64).reshape(-1, 2).T
         ids = group["id"].to_numpy()
         return pd.DataFrame({"a": ids[i], "b": ids[j]})
 
-    return met.join(sequences, "id").groupBy("pool", "pair").applyInPandas(join, "a long, b long")
+    return met.join(sequences.join(first, "id"), "id").groupBy("pool", "pair").applyInPandas(join, "a long, b long")
 
 
 def classify_documents(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
