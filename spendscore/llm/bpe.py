@@ -18,6 +18,7 @@ import json
 import os
 from collections.abc import Callable
 from heapq import heapify, heappop, heappush
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -76,15 +77,20 @@ class WordEncoder:
         self.starts = np.zeros(1 << 16, dtype=np.int64)
         self.filled = 0
 
-    def _remember(self, codes: list[int], words: list[str]) -> None:
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one after the other, and how many each word has."""
         found = [self.encode_word(word) for word in words]
-        known, ids = len(self.place), [i for word in found for i in word]
+        return np.array([i for word in found for i in word], dtype=np.uint32), np.array([len(word) for word in found])
+
+    def _remember(self, codes: list[int], words: list[str]) -> None:
+        ids, counts = self.encode_words(words)
+        known = len(self.place)
         while self.filled + len(ids) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         while known + len(words) >= len(self.starts):
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
         self.ids[self.filled : self.filled + len(ids)] = ids
-        self.starts[known + 1 : known + 1 + len(words)] = self.filled + np.cumsum([len(word) for word in found])
+        self.starts[known + 1 : known + 1 + len(words)] = self.filled + np.cumsum(counts)
         self.filled += len(ids)
         self.place.update(zip(codes, range(known, known + len(codes)), strict=True))
 
@@ -99,12 +105,14 @@ class WordEncoder:
         if len(self.place) > REMEMBERED_WORDS:
             self._forget()
         codes = codes.tolist()
-        new = [i for i, code in enumerate(codes) if code not in self.place]
-        if new:
+        place = np.fromiter(map(self.place.get, codes, repeat(-1)), dtype=np.int64, count=len(codes))
+        new = np.flatnonzero(place < 0)
+        if len(new):
             joined = "".join(texts)
+            place[new] = len(self.place) + np.arange(len(new))
             spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
-            self._remember([codes[i] for i in new], [joined[a:b] for a, b in spans])
-        place = np.fromiter(map(self.place.__getitem__, codes), dtype=np.int64, count=len(codes))[which]
+            self._remember([codes[i] for i in new.tolist()], [joined[a:b] for a, b in spans])
+        place = place[which]
         begin = self.starts[place]
         count = self.starts[place + 1] - begin
         total = np.concatenate([[0], np.cumsum(count)])

@@ -21,6 +21,7 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,30 @@ END_ID = 2
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+class LibraryEncoder(WordEncoder):
+    """Token ids by the tokenizer library, which is called once for all new words of a run.
+
+    Line feeds keep the words apart: the split pattern never joins one to a word
+    that has other signs than white space, nor is it part of such a word.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        library = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        super().__init__(library.encode_ordinary)
+        self.line_feed = ranks[b"\n"]
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        solid = np.array([not word.isspace() for word in words])
+        ids = np.array(self.encode_word("".join(f"{word}\n" for word in compress(words, solid))), dtype=np.uint32)
+        ends = np.flatnonzero(ids == self.line_feed)
+        ids, counts = np.delete(ids, ends), np.zeros(len(words), dtype=np.int64)
+        counts[solid] = np.diff(ends, prepend=-1) - 1
+        if not solid.all():  # white space would merge with the line feeds
+            blank, own = super().encode_words(list(compress(words, ~solid)))
+            ids = np.insert(ids, np.repeat(np.cumsum(counts)[~solid], own), blank)
+            counts[~solid] = own
+        return ids, counts
+
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
     """Start and length of a document's pieces: whole sequences, but the first may be shorter."""
@@ -131,8 +156,7 @@ def document_pieces(df: DataFrame, id_col: str, text_col: str, vocabulary: str,
     """Every document's pieces, numbered within their length by each task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=read_ranks(vocabulary), special_tokens={})
-        encoder, part = WordEncoder(library.encode_ordinary), TaskContext.get().partitionId()
+        encoder, part = LibraryEncoder(read_ranks(vocabulary)), TaskContext.get().partitionId()
         seen: dict[int, int] = defaultdict(int)
         for batch in batches:
             ids = batch.column(0).to_pylist()
