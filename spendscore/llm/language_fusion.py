@@ -147,7 +147,9 @@ def host_priors(scored: DataFrame, languages: int) -> DataFrame:
         total = F.aggregate("mass", F.lit(0.0), lambda a, x: a + x)
         return F.zip_with("mass", parent, lambda own, above: (own + SMOOTHING * above) / (total + SMOOTHING))
 
-    hosts = materialize(summed(scored.filter("mass is not null"), "suffix", "host"))
+    # Texts without any mass add nothing. Hosts that have no others go after the sums: a filter on the texts would be
+    # pushed below the model, which would then score every text twice, by two Python workers for each task.
+    hosts = materialize(summed(scored, "suffix", "host").filter(F.get("mass", F.lit(0)).isNotNull()))
     suffixes = summed(hosts, "suffix")
     corpus = summed(suffixes).first()
     mass = np.array([x or 0.0 for x in corpus["mass"]]) + 1

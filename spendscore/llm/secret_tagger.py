@@ -52,6 +52,8 @@ PLAIN_PHRASES = ("the password is {} and", "a secret {}", "the token {} was", "a
 TRAINING_ROWS = 400
 CONTEXT = 8
 SAMPLE_CHARS = 10_000
+#: Tokens whose hashes are made at once; these take much memory for each character, and the training texts are one run.
+HASHED_TOKENS = 50_000
 OUTSIDE, BEGIN, INSIDE = range(3)
 #: Shortest secret that the model may add, in characters; the patterns have the same.
 LEAST_MODEL = LEAST_VALUE
@@ -120,7 +122,7 @@ class Tokens:
         points, self.bounds = code_points(texts)
         kind = classes()[points]
         word = (kind == LETTER) | (kind == NUMBER)
-        group = np.where(kind == SPACE, 0, np.where(word, 1, 2)).astype(np.int8)
+        group = np.where(kind == SPACE, np.int8(0), np.where(word, np.int8(1), np.int8(2)))
         edge = np.ones(len(points) + 1, dtype=bool)
         edge[1:-1] = group[1:] != group[:-1]
         edge[self.bounds] = True
@@ -131,7 +133,8 @@ class Tokens:
         length = self.ends - self.starts
 
         def count(flags: np.ndarray) -> np.ndarray:
-            sums = np.concatenate([[0], np.cumsum(flags, dtype=np.int32)])
+            sums = np.zeros(len(flags) + 1, dtype=np.int32)
+            np.cumsum(flags, out=sums[1:])
             return sums[self.ends] - sums[self.starts]
 
         def share(number: np.ndarray) -> np.ndarray:
@@ -142,12 +145,15 @@ class Tokens:
         changes = np.zeros(len(points), dtype=bool)  # from letter to digit or back, which words don't have
         changes[1:] = word[1:] & word[:-1] & (kind[1:] != kind[:-1])
         turns = count(changes)
-        lowered = points | np.where((points >= 65) & (points <= 90), 32, 0).astype(np.uint32)
+        lowered = points | np.where((points >= 65) & (points <= 90), np.uint32(32), np.uint32(0))
         cue_points, cue_bounds = code_points(CUES)
         cue_codes = run_hashes(cue_points, cue_bounds[:-1], cue_bounds[1:])
-        short = length <= max(map(len, CUES))
+        short = np.flatnonzero(length <= max(map(len, CUES)))
         cue = np.zeros(len(length), dtype=bool)
-        cue[short] = np.isin(run_hashes(lowered, self.starts[short], self.ends[short]), cue_codes)
+        for i in range(0, len(short), HASHED_TOKENS):
+            some = short[i : i + HASHED_TOKENS]
+            begin, end = self.starts[some[0]], self.ends[some[-1]]
+            cue[some] = np.isin(run_hashes(lowered[begin:end], self.starts[some] - begin, self.ends[some] - begin), cue_codes)
         near = np.zeros(len(length), dtype=np.int8)  # 1 to 3: how near before it a cue stands
         for back in (3, 2, 1):
             near[back:][cue[:-back]] = 4 - back

@@ -194,9 +194,10 @@ def pack_documents(
     totals = {row["length"]: row["n"] for row in counts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("part", "length", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
-    slots = spark.createDataFrame(
-        places(pack(totals, capacity)), "length long, first long, last long, sequence long, offset long"
-    )  # its size is bounded by the number of lengths, not by the corpus
+    # The slots' number is bounded by that of the lengths, not by the corpus. As an Arrow table they need no Python
+    # workers, where rows would start further ones beside those of the tokenizer.
+    columns = np.array(places(pack(totals, capacity)), dtype=np.int64).reshape(-1, 5).T
+    slots = spark.createDataFrame(pa.table(list(map(pa.array, columns)), ["length", "first", "last", "sequence", "offset"]))
     numbered = pieces.join(offsets, ["part", "length"]).withColumn("nth", F.col("earlier") + F.col("nth"))
     placed = numbered.join(F.broadcast(slots), "length").filter(F.col("nth").between(F.col("first"), F.col("last")))
     sequence = (F.col("sequence") + F.col("nth") - F.col("first")).alias("sequence_id")
