csv_source_load: count the values of all tables in one aggregate

Symptom: the report on the loaded tables cost more CPU than writing and loading the CSV files, and filled the tasks' memory.
Evidence: distinct counts of every column made a copy of each row per column, plus one more, each with every other column and two counters a column, in a plan with two shuffles for each of the eight tables.
Fix: each value becomes one narrow row; equal values are counted once, for all tables together, and rows, filled and distinct values and characters follow from these counts. The source, the CSV files and the stored tables are still read once each, as all three are part of the job.
Effect: at 1 GB of input CPU 1003 -> 797 s, shuffle 1.13 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 4.87 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 503 -> 403 MB; at 6 GB of input CPU 5325 -> 3643 s, shuffle 4.37 -> 5.04 GB, spill 5.40 -> 0.91 GB, read 29.20 -> 29.20 GB, longest task 74 -> 55 s, peak JVM execution memory of a task 1174 -> 885 MB; with hot keys, at 1 GB of input CPU 939 -> 886 s, shuffle 1.13 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 4.92 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 503 -> 403 MB.

@@ -12,11 +12,11 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendscore.operators.filters import normalize_column_names, union_by_name
+from spendscore.operators.filters import all_blank, normalize_column_names, union_by_name
 from spendscore.plans.units import BUDGET, MORTALITY, RAW_TABLES
 from spendscore.session import storage_dir
 from spendscore.sources.tables import csv_export, csv_scan, ensure_namespace, read_table, table_overwrite
@@ -64,32 +64,41 @@ def bronze_report(stored: dict[str, DataFrame]) -> DataFrame:
 
 
 def column_report(stored: dict[str, DataFrame]) -> DataFrame:
-    """One row per stored table and column: its type, rows, filled and distinct values, and characters of text."""
-    reports = []
-    for source, df in stored.items():
-        measures = []
-        for i, field in enumerate(df.schema.fields):
-            c = F.col(f"`{field.name}`")
-            text = isinstance(field.dataType, T.StringType)
-            measures += [
-                F.count(c).alias(f"filled{i}"),
-                F.count_distinct(c).alias(f"distinct{i}"),
-                (F.coalesce(F.sum(F.length(c)), F.lit(0)) if text else F.lit(None).cast("bigint")).alias(f"characters{i}"),
-            ]
-        columns = [
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.lit(field.dataType.simpleString()).alias("column_type"),
-                F.col("rows"),
-                F.col(f"filled{i}").alias("filled"),
-                F.col(f"distinct{i}").alias("distinct_values"),
-                F.col(f"characters{i}").alias("characters"),
-            )
-            for i, field in enumerate(df.schema.fields)
-        ]
-        totals = df.agg(F.count(F.lit(1)).alias("rows"), *measures)
-        reports.append(totals.select(F.lit(bronze_name(source)).alias("bronze_table"), F.inline(F.array(*columns))))
-    return union_by_name(reports)
+    """One row per stored table and column: its type, rows, filled and distinct values, and characters of text.
+
+    Every row becomes one narrow row per column, with the column's place in the
+    report and its value in the field of its type. Equal values are counted first,
+    those of all tables in one aggregate, and every measure follows from the counts.
+    """
+    columns = [(source, field) for source, df in stored.items() for field in df.schema.fields]
+    types = list(dict.fromkeys([T.StringType(), *[field.dataType for _, field in columns]]))
+    values = [f"value{i}" for i in range(len(types))]
+    cells: dict[str, list[Column]] = {source: [] for source in stored}
+    titles = []
+    for place, (source, field) in enumerate(columns):
+        typed = [F.col(f"`{field.name}`") if field.dataType == t else F.lit(None).cast(t) for t in types]
+        cells[source].append(F.struct(F.lit(place).alias("place"), *[c.alias(v) for c, v in zip(typed, values)]))
+        titles.append(F.struct(
+            F.lit(place).alias("place"),
+            F.lit(bronze_name(source)).alias("bronze_table"),
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.dataType.simpleString()).alias("column_type"),
+            F.lit(isinstance(field.dataType, T.StringType)).alias("is_text"),
+        ))
+    narrow = union_by_name([df.select(F.inline(F.array(*cells[source]))) for source, df in stored.items()])
+    counts = narrow.groupBy("place", *values).agg(F.count(F.lit(1)).alias("n"))
+    filled = ~all_blank(values)
+    measures = counts.groupBy("place").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(filled, F.col("n"))).alias("filled"),
+        F.count_if(filled).alias("distinct_values"),
+        F.sum(F.length(values[0]) * F.col("n")).alias("characters"),
+    )
+    # Columns of a table without rows have no counts, but are reported too. Both sides have one row per column.
+    report = narrow.sparkSession.range(1).select(F.inline(F.array(*titles))).join(F.broadcast(measures), "place", "left")
+    found = {c: F.coalesce(c, F.lit(0)) for c in measures.columns[1:]}
+    found["characters"] = F.when(F.col("is_text"), found["characters"])
+    return report.select("bronze_table", "column_name", "column_type", *[c.alias(name) for name, c in found.items()])
 
 
 def csv_source_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,3 +185,15 @@ def test_sources_survive_the_way_through_csv(spark, small_dir):
     mortality = spark.read.parquet(os.path.join(small_dir, "mortality_indicators.parquet"))
     assert spark.table("bronze.bronze_mortality_indicators").exceptAll(mortality).count() == 0
     assert report["bronze_mortality_indicators", "Y2019"].characters is None
+
+
+def test_column_report_of_odd_values_and_empty_tables(spark):
+    rows = [("é ", 1, 0.0), ("é ", None, -0.0), ("", 2, float("nan")), (None, 2, float("nan")), (None, None, None)]
+    odd = spark.createDataFrame(rows, "a string, `b.c` long, d double")
+    stored = {"odd": odd, "empty": odd.limit(0), "numbers": odd.select("d", "d").toDF("x", "y")}
+    report = bronze.column_report(stored)
+    assert {tuple(r) for r in report.collect()} == {
+        ("bronze_odd", "a", "string", 5, 3, 2, 4), ("bronze_odd", "b.c", "bigint", 5, 3, 2, None), ("bronze_odd", "d", "double", 5, 4, 2, None),
+        ("bronze_empty", "a", "string", 0, 0, 0, 0), ("bronze_empty", "b.c", "bigint", 0, 0, 0, None), ("bronze_empty", "d", "double", 0, 0, 0, None),
+        ("bronze_numbers", "x", "double", 5, 4, 2, None), ("bronze_numbers", "y", "double", 5, 4, 2, None),
+    }

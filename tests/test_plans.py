@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from spendscore.plans import gold, quality, reports, silver
+from spendscore.plans import bronze, gold, quality, reports, silver
+from spendscore.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -38,3 +39,10 @@ def test_rank_has_no_single_partition_window_over_units(spark, small_dir):
     # The only unpartitioned window runs over the per-partition counts (one row per partition).
     assert plan.count("windowspecdefinition(__part") <= 1
     assert "row_number()" not in plan
+
+
+def test_column_report_counts_all_tables_in_one_aggregate(spark, small_dir):
+    plan = _plan(bronze.column_report({source: read_table(spark, small_dir, source) for source in bronze.RAW_TABLES}))
+    assert plan.count("FileScan parquet") == len(bronze.RAW_TABLES)
+    # One exchange of counted values, one of the sums of each column.
+    assert plan.count("Exchange hashpartitioning") == 2 and "Expand" not in plan
