efficiency_panel: rank and compare years with the result's columns only

Symptom: the yearly panel shuffled 310 MB for a table of 0.02 GB.
Evidence: 185 MB of that was the exchange that ranks units within a year; each row carried eight columns of intermediate norms and scores, which the result doesn't have.
Fix: these columns are dropped once the scores are computed, before rows are stored and ranked.
Effect: at 1 GB of input CPU 816 -> 732 s, shuffle 3.07 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2824 -> 2561 s, shuffle 18.66 -> 12.58 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 27 -> 37 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 719 -> 764 s, shuffle 3.07 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -59,16 +59,16 @@ def score_years(units: DataFrame) -> DataFrame:
     """
     rows = units.select(KEY, F.posexplode(F.arrays_zip(*MEASURES)))
     rows = rows.select(KEY, (F.col("pos") + YEARS[0]).alias("year"), *[F.col(f"col.{m}") for m in MEASURES])
-    scored = materialize(score_units(materialize(rows), SPEC))
+    # Ranking and comparing years move every row twice, so only columns of the result go along.
+    kept = [KEY, "year", *MEASURES, SPEC.outcome_score, SPEC.index]
+    scored = materialize(score_units(materialize(rows), SPEC).select(*kept))
     ranked = rank_within(scored, ["year"], efficiency_order(), "place")
     rank = F.when(F.col(SPEC.index).isNotNull(), F.col("place"))
     of_unit = Window.partitionBy(KEY)
     trend = F.when(F.count(SPEC.index).over(of_unit) >= 2, F.regr_slope(F.col(SPEC.index), F.col("year")).over(of_unit))
     ranked = ranked.withColumns({"efficiency_rank": rank, "score_trend": trend})
     change = F.lag("efficiency_rank").over(of_unit.orderBy("year")) - F.col("efficiency_rank")
-    return ranked.withColumn("rank_change", change).select(
-        KEY, "year", *MEASURES, SPEC.outcome_score, SPEC.index, "efficiency_rank", "rank_change", "score_trend"
-    )
+    return ranked.withColumn("rank_change", change).select(*kept, "efficiency_rank", "rank_change", "score_trend")
 
 
 def efficiency_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,6 +123,22 @@ def test_panel_has_every_year_and_one_trend(spark, odd_dir):
             assert years[2016].score_trend == pytest.approx(np.polyfit(*zip(*known), 1)[0], abs=1e-6)
 
 
+def test_panel_keeps_units_without_values_and_repeated_rows_once(spark):
+    spend, *rates = panel.SCORED
+    rows = [(unit, text, *[value + year for year in range(6)]) for unit, value in (("Low County", 10.0), ("high", 20.0)) for text in panel.SCORED]
+    rows += [*rows, (" LOW", spend, *[1.0] * 6), ("blank", spend, *[None] * 6), ("other", "Unknown", *[5.0] * 6)]
+    rows += [(None, spend, *[99.0] * 6), ("Nadora", rates[0], *[99.0] * 6), ("unnamed", None, *[99.0] * 6)]
+    df = spark.createDataFrame(rows, "Administrative_Unit string, Indicator string, " + ", ".join(f"Y{y} double" for y in panel.YEARS))
+    found = {(r.county_clean, r.year): r for r in panel.score_years(panel.unit_years(df, panel.SCORED)).collect()}
+    assert set(found) == set(itertools.product(("low", "high", "blank", "other", "unnamed"), panel.YEARS))
+    for (unit, year), r in found.items():
+        if unit in ("low", "high"):
+            assert r.health_spend_per_capita == {"low": 10, "high": 20}[unit] + year - 2016
+            assert (r.efficiency_rank, r.rank_change) == ({"low": 1, "high": 2}[unit], None if year == 2016 else 0)
+        else:
+            assert [*r][2:] == [None] * 9
+
+
 def test_forecast_beats_the_last_score_and_knows_nothing_of_its_year(spark, small_dir):
     yearly = _yearly(spark, small_dir)
     first = panel.forecast_scores(panel.unit_years(yearly, panel.SCORED))

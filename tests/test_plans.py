@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from spendscore.plans import bronze, gold, quality, reports, silver
+from spendscore.plans import bronze, gold, panel, quality, reports, silver
 from spendscore.sources.tables import read_table
 
 
@@ -46,3 +46,9 @@ def test_column_report_counts_all_tables_in_one_aggregate(spark, small_dir):
     assert plan.count("FileScan parquet") == len(bronze.RAW_TABLES)
     # One exchange of counted values, one of the sums of each column.
     assert plan.count("Exchange hashpartitioning") == 2 and "Expand" not in plan
+
+
+def test_panel_ranks_rows_without_the_steps_of_the_score(spark, small_dir):
+    plan = _plan(panel.efficiency_panel(spark, small_dir))
+    assert "outcome_score" in plan
+    assert not [c for c in panel.SPEC.score_columns if c in plan and c not in ("outcome_score", "efficiency_score")]
